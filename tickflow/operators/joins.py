@@ -1,0 +1,26 @@
+"""Joins against small dimension tables, broadcast only behind a size check."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest row count of a side that is broadcast to every task.
+BROADCAST_MAX_ROWS = 1_000_000
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it is small.
+
+    The small side is counted first (a cheap job on a dimension table).  At
+    or below ``max_rows`` it is broadcast, so ``big`` is not shuffled; above
+    it the join is left to Spark, which shuffles both sides.
+    ``how="right"`` keeps every row of ``small``.
+    """
+    fits = small.count() <= max_rows
+    if how == "right":
+        side = F.broadcast(small) if fits else small
+        # A broadcast side must be the one whose rows are not all kept.
+        return side.join(big, on, "left") if fits else big.join(small, on, "right")
+    return big.join(F.broadcast(small) if fits else small, on, how)
