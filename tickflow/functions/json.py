@@ -59,3 +59,19 @@ def number_literal(text: Column, key: str) -> Column:
 def parse_iso_time(text: Column) -> Column:
     """ISO-8601 text, with or without an offset, as a UTC timestamp; null if invalid."""
     return F.try_to_timestamp(text)
+
+
+def parse_once(df, text: str, schema: T.StructType, fields: dict):
+    """Parse ``text`` once and add ``fields``, built from the parse, as columns.
+
+    ``fields`` maps output names to functions of ``(parsed, ok)`` where
+    ``parsed`` is the parsed struct and ``ok`` tells whether the text is one
+    JSON object.  The new columns come out of a generator, which Spark does
+    not push filters through, so a later filter on them cannot copy the JSON
+    parse into itself and run it once per reference.
+    """
+    staged = df.withColumn("_json", parse_object(F.col(text), schema))
+    staged = staged.withColumn("_json_ok", is_object(F.col(text), F.col("_json")))
+    parsed, ok = F.col("_json"), F.col("_json_ok")
+    row = F.struct(*[build(parsed, ok).alias(name) for name, build in fields.items()])
+    return staged.select(*df.columns, F.inline(F.array(row)))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow import schemas
-from tickflow.functions.json import is_object, parse_object
+from tickflow.functions.json import parse_once
 from tickflow.functions.time import day_of
 from tickflow.operators.joins import join_small
 from tickflow.operators.sequence import consecutive_pairs
@@ -26,25 +26,29 @@ _DATA_SIZE = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
 
 def frame_report(frames: DataFrame) -> DataFrame:
     """Per frame: whether it parses, its type when it is a string, and its element count."""
-    env = parse_object(F.col("raw"), _ENVELOPE)
-    parsed = is_object(F.col("raw"), env)
-    type_is_string = F.regexp_extract(F.col("raw"), r'"type"\s*:\s*(.)', 1) == '"'
-    frame_type = F.when(parsed & type_is_string, env["type"])
-    data = F.from_json(F.col("raw"), _DATA_SIZE)["data"]
-    n = F.when(parsed, F.size(data)).cast("int")
-    return frames.select("frame_no", "received_at", parsed.alias("parsed"),
-                         frame_type.alias("frame_type"),
-                         F.when(n >= 0, n).alias("n_elements"))
+    def frame_type(env, ok):
+        type_is_string = F.regexp_extract(F.col("raw"), r'"type"\s*:\s*(.)', 1) == '"'
+        return F.when(ok & type_is_string, env["type"])
+
+    def n_elements(env, ok):
+        n = F.when(ok, F.size(F.from_json(F.col("raw"), _DATA_SIZE)["data"])).cast("int")
+        return F.when(n >= 0, n)
+
+    report = parse_once(frames, "raw", _ENVELOPE, {
+        "parsed": lambda env, ok: ok,
+        "frame_type": frame_type,
+        "n_elements": n_elements,
+    })
+    return report.select("frame_no", "received_at", "parsed", "frame_type", "n_elements")
 
 
 def flatten_frames(frames: DataFrame) -> DataFrame:
     """One typed row per element of every trade frame, stamped with the arrival time."""
-    f = parse_object(F.col("raw"), schemas.FRAME)
-    ok = is_object(F.col("raw"), f) & (f["type"] == "trade") & f["data"].isNotNull()
-    trade_frames = frames.select("frame_no", "received_at", F.when(ok, f["data"]).alias("data")) \
-        .where(F.col("data").isNotNull())
-    elems = trade_frames.select("frame_no", "received_at",
-                                F.posexplode("data").alias("elem_index", "e"))
+    staged = parse_once(frames.select("frame_no", "received_at", "raw"), "raw", schemas.FRAME, {
+        "data": lambda f, ok: F.when(ok & (f["type"] == "trade"), f["data"]),
+    })
+    elems = staged.where(F.col("data").isNotNull()).select(
+        "frame_no", "received_at", F.posexplode("data").alias("elem_index", "e"))
     return elems.select(
         "frame_no", F.col("elem_index").cast("int"),
         F.col("e.s").alias("symbol"), F.col("e.p").alias("price"), F.col("e.v").alias("volume"),
@@ -75,8 +79,8 @@ def publish_feed_trades(frames: DataFrame, watchlist: DataFrame) -> DataFrame:
 
 def unparsed_frames(frames: DataFrame) -> DataFrame:
     """Frames whose text is not a JSON object."""
-    env = parse_object(F.col("raw"), _ENVELOPE)
-    return frames.where(~is_object(F.col("raw"), env))
+    checked = parse_once(frames, "raw", _ENVELOPE, {"_parsed": lambda env, ok: ok})
+    return checked.where(~F.col("_parsed")).drop("_parsed")
 
 
 def feed_silences(frames: DataFrame, gap_seconds: int = 300, bucket_seconds: int = 3_600) -> DataFrame:

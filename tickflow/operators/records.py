@@ -9,11 +9,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickflow import schemas
-from tickflow.functions.json import is_object, number_literal, parse_iso_time, parse_object
+from tickflow.functions.json import number_literal, parse_iso_time, parse_once
 from tickflow.functions.numbers import fixed, json_number_text
 from tickflow.functions.time import day_of, utc
 from tickflow.operators.sequence import consecutive_pairs
@@ -34,24 +34,19 @@ def parse_messages(records: DataFrame) -> DataFrame:
     when missing or not a time), ``ingested_text`` and ``volume_literal``
     (the number as written, for printing).  Fields of corrupt records are null.
     """
-    m = parse_object(F.col("value"), schemas.TRADE_MESSAGE)
-    ok = is_object(F.col("value"), m)
-    with_m = records.withColumn("_m", m).withColumn("_ok", ok)
-
-    def field(name: str) -> Column:
-        return F.when(F.col("_ok"), F.col(f"_m.{name}"))
-
-    return with_m.select(
-        *records.columns,
-        (~F.col("_ok")).alias("corrupt"),
-        field("symbol").alias("symbol"),
-        field("price").alias("price"),
-        field("volume").alias("volume"),
-        field("timestamp").alias("vendor_ts"),
-        parse_iso_time(field("ingested_at")).alias("ingested_at"),
-        field("ingested_at").alias("ingested_text"),
-        F.when(F.col("_ok"), number_literal(F.col("value"), "volume")).alias("volume_literal"),
-    )
+    def field(name: str):
+        return lambda m, ok: F.when(ok, m[name])
+
+    return parse_once(records, "value", schemas.TRADE_MESSAGE, {
+        "corrupt": lambda m, ok: ~ok,
+        "symbol": field("symbol"),
+        "price": field("price"),
+        "volume": field("volume"),
+        "vendor_ts": field("timestamp"),
+        "ingested_at": lambda m, ok: parse_iso_time(F.when(ok, m["ingested_at"])),
+        "ingested_text": field("ingested_at"),
+        "volume_literal": lambda m, ok: F.when(ok, number_literal(F.col("value"), "volume")),
+    })
 
 
 def parse_trade_records(records: DataFrame) -> DataFrame:
