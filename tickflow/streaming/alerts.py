@@ -108,7 +108,10 @@ def alert_stream(records: DataFrame, path: str, checkpoint: str,
                  window_seconds: int = al.WINDOW_SECONDS, pct: float = al.PRICE_CHANGE_PCT,
                  mult: float = al.VOLUME_SPIKE_MULT, trigger: dict | None = None) -> StreamingQuery:
     """Run the spike rules continuously and append alerts to the table at ``path``."""
-    from tickflow.plans.batch import store_alerts
+    from tickflow.plans.batch import _with_batch, store_alerts
+    from tickflow import schemas
+    from tickflow.sources import tables as tb
+    tb.ensure_table(records.sparkSession, path, _with_batch(schemas.ALERTS), ["batch"])
     feats = window_features_stream(records, window_seconds)
     alerts = al.alerts_from_features(feats, window_seconds, pct, mult, time_col="clock")
 
