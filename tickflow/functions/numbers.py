@@ -26,6 +26,23 @@ def _strip_zeros_right(digits: Column) -> Column:
     return F.regexp_replace(digits, "0+$", "")
 
 
+def _shortest_text(ax: Column) -> Column:
+    """Java-style text of a non-negative double with the shortest round-trip digits.
+
+    Java 17 sometimes prints one digit more than needed (``8.3996778051254144E16``).
+    When its text carries two or more digits, the precisions 0..16 are tried
+    in turn and the first that parses back to the same double is used.
+    """
+    java = ax.cast("string")
+    mantissa = F.regexp_replace(F.regexp_replace(java, "E.*$", ""), "[.]", "")
+    digits = F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
+    tries = []
+    for k in range(17):
+        text = F.format_string(f"%.{k}e", ax)
+        tries.append(F.when(text.cast("double") == ax, F.upper(F.regexp_replace(text, r"e\+", "e"))))
+    return F.when(digits >= 2, F.coalesce(*tries, java)).otherwise(java)
+
+
 def python_float_text(x: Column) -> Column:
     """Shortest round-trip text of a double, in Python's ``repr`` notation.
 
@@ -34,7 +51,7 @@ def python_float_text(x: Column) -> Column:
     digits and exponent are taken from Spark's text and laid out again:
     plain notation for exponents -4 to 15, otherwise ``d.ddde+XX``.
     """
-    a = F.abs(x).cast("string")
+    a = _shortest_text(F.abs(x))
     sci = F.instr(a, "E") > 0
     mant = F.substring_index(a, "E", 1)
     int_part = F.substring_index(a, ".", 1)
@@ -64,7 +81,8 @@ def python_float_text(x: Column) -> Column:
         F.when(n > 1, F.concat(F.lit("."), F.right(digits, n - 1))).otherwise(F.lit("")),
         F.lit("e"),
         F.when(exp10 < 0, F.lit("-")).otherwise(F.lit("+")),
-        F.lpad(F.abs(exp10).cast("string"), 2, "0"),
+        F.when(F.abs(exp10) < 10, F.concat(F.lit("0"), F.abs(exp10).cast("string")))
+        .otherwise(F.abs(exp10).cast("string")),
     )
     body = (
         F.when(digits == "", F.lit("0.0"))
