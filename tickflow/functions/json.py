@@ -70,8 +70,8 @@ def parse_once(df, text: str, schema: T.StructType, fields: dict):
     not push filters through, so a later filter on them cannot copy the JSON
     parse into itself and run it once per reference.
     """
-    staged = df.withColumn("_json", parse_object(F.col(text), schema))
-    staged = staged.withColumn("_json_ok", is_object(F.col(text), F.col("_json")))
+    staged = df.select("*", parse_object(F.col(text), schema).alias("_json"))
+    staged = staged.select("*", is_object(F.col(text), F.col("_json")).alias("_json_ok"))
     parsed, ok = F.col("_json"), F.col("_json_ok")
     row = F.struct(*[build(parsed, ok).alias(name) for name, build in fields.items()])
     return staged.select(*df.columns, F.inline(F.array(row)))

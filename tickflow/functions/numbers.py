@@ -22,53 +22,57 @@ def fixed(x: Column, places: int) -> Column:
     return F.call_function("format_number", x, F.lit(pattern))
 
 
-def _strip_zeros_right(digits: Column) -> Column:
-    return F.regexp_replace(digits, "0+$", "")
+def _let(value: Column, body) -> Column:
+    """Evaluate ``value`` once and pass it to ``body`` as a lambda variable.
+
+    Each intermediate of the number layout below is used many times;
+    binding it keeps the expression tree small instead of copying the
+    subtree into every use.
+    """
+    return F.element_at(F.transform(F.array(value), body), 1)
 
 
 def _shortest_text(ax: Column) -> Column:
     """Java-style text of a non-negative double with the shortest round-trip digits.
 
-    Java 17 sometimes prints one digit more than needed (``8.3996778051254144E16``).
+    Java 17 sometimes prints a digit more than needed (``8.3996778051254144E16``).
     When its text carries two or more digits, the precisions 0..16 are tried
     in turn and the first that parses back to the same double is used.
     """
-    java = ax.cast("string")
-    mantissa = F.regexp_replace(F.regexp_replace(java, "E.*$", ""), "[.]", "")
-    digits = F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
-    tries = []
-    for k in range(17):
-        text = F.format_string(f"%.{k}e", ax)
-        tries.append(F.when(text.cast("double") == ax, F.upper(F.regexp_replace(text, r"e\+", "e"))))
-    return F.when(digits >= 2, F.coalesce(*tries, java)).otherwise(java)
-
-
-def python_float_text(x: Column) -> Column:
-    """Shortest round-trip text of a double, in Python's ``repr`` notation.
-
-    Spark prints doubles like Java (``3.0E9``, ``5.0E-5``); Python writes
-    ``3000000000.0`` and ``5e-05``.  Both use the shortest digits, so the
-    digits and exponent are taken from Spark's text and laid out again:
-    plain notation for exponents -4 to 15, otherwise ``d.ddde+XX``.
-    """
-    a = _shortest_text(F.abs(x))
+    def body(java):
+        mantissa = F.regexp_replace(F.regexp_replace(java, "E.*$", ""), "[.]", "")
+        digits = F.length(F.regexp_replace(F.regexp_replace(mantissa, "^0+", ""), "0+$", ""))
+        tries = []
+        for k in range(17):
+            text = F.format_string(f"%.{k}e", ax)
+            tries.append(F.when(text.cast("double") == ax, F.upper(F.regexp_replace(text, r"e\+", "e"))))
+        return F.when(digits >= 2, F.coalesce(*tries, java)).otherwise(java)
+    return _let(ax.cast("string"), body)
+
+
+def _digits_and_exponent(a: Column) -> Column:
+    """Significant digits (no trailing zeros) and decimal exponent of Java-style text."""
     sci = F.instr(a, "E") > 0
     mant = F.substring_index(a, "E", 1)
     int_part = F.substring_index(a, ".", 1)
     frac_part = F.substring_index(a, ".", -1)
     frac_nz = F.regexp_replace(frac_part, "^0+", "")
     lead_zeros = F.length(frac_part) - F.length(frac_nz)
-    digits = _strip_zeros_right(
+    digits = F.regexp_replace(
         F.when(sci, F.regexp_replace(mant, r"\.", ""))
         .when(int_part != "0", F.concat(int_part, frac_part))
-        .otherwise(frac_nz)
-    )
+        .otherwise(frac_nz), "0+$", "")
     exp10 = (
         F.when(sci, F.substring_index(a, "E", -1).cast("int"))
         .when(int_part != "0", F.length(int_part) - 1)
         .otherwise(-(lead_zeros + 1))
     )
-    n = F.length(digits)
+    return F.struct(digits.alias("d"), exp10.alias("e"), F.length(digits).alias("n"))
+
+
+def _layout(p: Column) -> Column:
+    """Python ``repr`` layout of digits ``p.d`` (``p.n`` of them) at exponent ``p.e``."""
+    digits, exp10, n = p["d"], p["e"], p["n"]
     plain_pos = F.when(
         n <= exp10 + 1,
         F.concat(digits, F.repeat(F.lit("0"), exp10 + 1 - n), F.lit(".0")),
@@ -84,21 +88,33 @@ def python_float_text(x: Column) -> Column:
         F.when(F.abs(exp10) < 10, F.concat(F.lit("0"), F.abs(exp10).cast("string")))
         .otherwise(F.abs(exp10).cast("string")),
     )
-    body = (
+    return (
         F.when(digits == "", F.lit("0.0"))
         .when((exp10 >= -4) & (exp10 < 16),
               F.when(exp10 >= 0, plain_pos).otherwise(plain_neg))
         .otherwise(scientific)
     )
-    negative = x.cast("string").startswith("-")
-    text = F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), body)
-    return (
-        F.when(x.isNull(), F.lit(None).cast("string"))
-        .when(F.isnan(x), F.lit("nan"))
-        .when(x == float("inf"), F.lit("inf"))
-        .when(x == float("-inf"), F.lit("-inf"))
-        .otherwise(text)
-    )
+
+
+def python_float_text(x: Column) -> Column:
+    """Shortest round-trip text of a double, in Python's ``repr`` notation.
+
+    Spark prints doubles like Java (``3.0E9``, ``5.0E-5``); Python writes
+    ``3000000000.0`` and ``5e-05``.  Both use the shortest digits, so the
+    digits and exponent are taken from Spark's text and laid out again:
+    plain notation for exponents -4 to 15, otherwise ``d.ddde+XX``.
+    """
+    def body(v):
+        text = _let(_shortest_text(F.abs(v)), lambda a: _let(_digits_and_exponent(a), _layout))
+        negative = v.cast("string").startswith("-")
+        return (
+            F.when(v.isNull(), F.lit(None).cast("string"))
+            .when(F.isnan(v), F.lit("nan"))
+            .when(v == float("inf"), F.lit("inf"))
+            .when(v == float("-inf"), F.lit("-inf"))
+            .otherwise(F.concat(F.when(negative, F.lit("-")).otherwise(F.lit("")), text))
+        )
+    return _let(x.cast("double"), body)
 
 
 def json_number_text(literal: Column, value: Column) -> Column:
