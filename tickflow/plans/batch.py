@@ -33,12 +33,12 @@ def _alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 def _topic(spark: SparkSession, folder: str) -> DataFrame:
     require_utc(spark)
-    return tb.spread(tb.read_topic(spark, folder))
+    return tb.spread(tb.read_topic(spark, folder), "partition", "offset")
 
 
 def _frames(spark: SparkSession, folder: str) -> DataFrame:
     require_utc(spark)
-    return tb.spread(tb.read_frames(spark, folder))
+    return tb.spread(tb.read_frames(spark, folder), "frame_no")
 
 
 # ---- stored trades -------------------------------------------------------

@@ -88,16 +88,19 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType,
     return spark.read.schema(full).parquet(path).drop(batch_column)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over the cluster when it has fewer partitions than cores.
 
     A small table stored as one Parquet row group is read by one task, and
     everything before the first shuffle (JSON parsing above all) would run
-    there.  Large inputs already arrive in many splits and are returned
-    unchanged, so no shuffle is added where the scan is parallel.
+    there.  Rows are hashed on ``keys``, which is deterministic on retry and
+    leaves them partitioned for a later grouping on the same keys (the
+    record key of a topic, for instance).  Large inputs already arrive in
+    many splits and are returned unchanged, so no shuffle is added where the
+    scan is parallel.
     """
     spark = df.sparkSession
     target = min_partitions or spark.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
         return df
-    return df.repartition(target)
+    return df.repartition(target, *keys) if keys else df.repartition(target)

@@ -17,76 +17,24 @@ order is the point of the operator.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from decimal import ROUND_HALF_UP, Decimal
-
-import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.streaming.state import GroupStateTimeout
 
 from tickflow.operators import alerts as al
 from tickflow.operators.records import parse_messages
 from tickflow.operators.window import VOLUME_SUM_TYPE
+from tickflow.streaming import window_state
 from tickflow.streaming.records import distinct_record_stream
 
-STATE_SCHEMA = ("clock array<bigint>, price array<double>, volume array<string>, "
-                "newest bigint")
-FEATURE_SCHEMA = ("partition int, offset bigint, symbol string, price double, volume double, "
-                  "volume_literal string, clock_us bigint, window_trades bigint, oldest_price double, "
-                  "prior_volumes bigint, prior_sum string")
-_QUANTUM = Decimal("1e-12")
-
-
-def _exact(volume: float) -> Decimal:
-    """The volume as the exact decimal Spark uses for ``decimal(38,12)`` sums."""
-    return Decimal(repr(float(volume))).quantize(_QUANTUM, rounding=ROUND_HALF_UP)
-
-
-def window_state_function(window_seconds: int):
-    """The per-symbol state function for ``applyInPandasWithState``."""
-    w_us = int(window_seconds) * 1_000_000
-
-    def step(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        pdf = pd.concat(list(chunks), ignore_index=True)
-        pdf = pdf.sort_values(["appended_us", "partition", "offset"], kind="mergesort")
-        if state.exists:
-            clocks, prices, vols, newest = state.get
-            clocks, prices = list(clocks), list(prices)
-            vols = [None if v is None else Decimal(v) for v in vols]
-        else:
-            clocks, prices, vols, newest = [], [], [], None
-        head = 0
-        nz_count = sum(1 for v in vols if v is not None)
-        nz_sum = sum((v for v in vols if v is not None), Decimal(0))
-        out = []
-        for row in pdf.itertuples(index=False):
-            clock = int(row.us) if newest is None else max(int(row.us), int(newest))
-            newest = clock
-            while head < len(clocks) and clocks[head] < clock - w_us:
-                if vols[head] is not None:
-                    nz_count -= 1
-                    nz_sum -= vols[head]
-                head += 1
-            n = len(clocks) - head
-            oldest = prices[head] if n else row.price
-            out.append((row.partition, row.offset, row.symbol, row.price, row.volume,
-                        row.volume_literal, clock, n + 1, oldest, nz_count, str(nz_sum)))
-            volume = row.volume
-            v = _exact(volume) if volume is not None and not pd.isna(volume) and volume != 0 else None
-            clocks.append(clock)
-            prices.append(row.price)
-            vols.append(v)
-            if v is not None:
-                nz_count += 1
-                nz_sum += v
-        clocks, prices, vols = clocks[head:], prices[head:], vols[head:]
-        state.update((clocks, prices, [None if v is None else str(v) for v in vols], newest))
-        cols = [c.split()[0] for c in FEATURE_SCHEMA.split(", ")]
-        yield pd.DataFrame(out, columns=cols)
+STATE_SCHEMA = window_state.STATE_SCHEMA
+FEATURE_SCHEMA = window_state.FEATURE_SCHEMA
 
-    return step
+# Ship the state function's module by value, so Python workers run it
+# without the package being installed on the executors.
+cloudpickle.register_pickle_by_value(window_state)
 
 
 def window_features_stream(records: DataFrame, window_seconds: int = al.WINDOW_SECONDS) -> DataFrame:
@@ -96,7 +44,7 @@ def window_features_stream(records: DataFrame, window_seconds: int = al.WINDOW_S
                          F.unix_micros("appended_at").alias("appended_us"),
                          F.unix_micros("ingested_at").alias("us"))
     feats = slim.groupBy("symbol").applyInPandasWithState(
-        window_state_function(window_seconds), FEATURE_SCHEMA, STATE_SCHEMA, "append",
+        window_state.state_function(window_seconds), FEATURE_SCHEMA, STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
     prior_sum = F.col("prior_sum").cast(VOLUME_SUM_TYPE)
     return (feats.withColumn("clock", F.timestamp_micros("clock_us"))

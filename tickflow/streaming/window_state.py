@@ -1,0 +1,73 @@
+"""Per-symbol trailing-window state for the streaming detector.
+
+Self-contained (standard library and pandas only) because its code is
+shipped to the Python workers by value.  For each symbol the state holds
+the window's clock times, prices and exact non-zero volumes, and the
+symbol's newest clock.  Each trade, in arrival order, is evaluated at
+``max(ingested_at, newest clock)``; the features emitted match the batch
+detector's, and Spark applies the same rule expressions to them.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from decimal import ROUND_HALF_UP, Decimal
+
+import pandas as pd
+
+STATE_SCHEMA = ("clock array<bigint>, price array<double>, volume array<string>, "
+                "newest bigint")
+FEATURE_SCHEMA = ("partition int, offset bigint, symbol string, price double, volume double, "
+                  "volume_literal string, clock_us bigint, window_trades bigint, oldest_price double, "
+                  "prior_volumes bigint, prior_sum string")
+FEATURE_COLUMNS = [c.split()[0] for c in FEATURE_SCHEMA.split(", ")]
+_QUANTUM = Decimal("1e-12")
+
+
+def exact_volume(volume: float) -> Decimal:
+    """The volume as the exact decimal Spark uses for ``decimal(38,12)`` sums."""
+    return Decimal(repr(float(volume))).quantize(_QUANTUM, rounding=ROUND_HALF_UP)
+
+
+def state_function(window_seconds: int):
+    """The ``applyInPandasWithState`` function for a window of ``window_seconds``."""
+    w_us = int(window_seconds) * 1_000_000
+
+    def step(key, chunks: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+        pdf = pd.concat(list(chunks), ignore_index=True)
+        pdf = pdf.sort_values(["appended_us", "partition", "offset"], kind="mergesort")
+        if state.exists:
+            clocks, prices, vols, newest = state.get
+            clocks, prices = list(clocks), list(prices)
+            vols = [None if v is None else Decimal(v) for v in vols]
+        else:
+            clocks, prices, vols, newest = [], [], [], None
+        head = 0
+        nz_count = sum(1 for v in vols if v is not None)
+        nz_sum = sum((v for v in vols if v is not None), Decimal(0))
+        out = []
+        for row in pdf.itertuples(index=False):
+            clock = int(row.us) if newest is None else max(int(row.us), int(newest))
+            newest = clock
+            while head < len(clocks) and clocks[head] < clock - w_us:
+                if vols[head] is not None:
+                    nz_count -= 1
+                    nz_sum -= vols[head]
+                head += 1
+            n = len(clocks) - head
+            oldest = prices[head] if n else row.price
+            out.append((row.partition, row.offset, row.symbol, row.price, row.volume,
+                        row.volume_literal, clock, n + 1, oldest, nz_count, str(nz_sum)))
+            volume = row.volume
+            v = exact_volume(volume) if volume is not None and not pd.isna(volume) and volume != 0 else None
+            clocks.append(clock)
+            prices.append(row.price)
+            vols.append(v)
+            if v is not None:
+                nz_count += 1
+                nz_sum += v
+        clocks, prices, vols = clocks[head:], prices[head:], vols[head:]
+        state.update((clocks, prices, [None if v is None else str(v) for v in vols], newest))
+        yield pd.DataFrame(out, columns=FEATURE_COLUMNS)
+
+    return step
