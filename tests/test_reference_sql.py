@@ -56,3 +56,17 @@ def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
     df = job(spark, folder)
     expected = duck(folder).execute(sql).fetchall()
     assert_same_rows(rows_of(df), expected)
+
+
+def test_as_floats(spark, sf_dir):
+    df = tr.as_floats(b.price_range(spark, sf_dir))
+    assert [f.dataType.simpleString() for f in df.schema.fields] == ["string", "double", "double", "double"]
+
+
+@pytest.mark.parametrize("bucket", [60, 3_600, 86_400 * 30])
+def test_as_of_lookup_bucket_sizes_agree(spark, odd_dir, bucket):
+    from tickflow.operators import alert_history
+    from tickflow.sources import tables as tb
+    df = alert_history.price_as_of_alerts(tb.read_alerts(spark, odd_dir), tb.read_trades(spark, odd_dir), bucket)
+    expected = duck(odd_dir).execute(ah.PRICE_AS_OF_ALERTS_SQL).fetchall()
+    assert_same_rows(rows_of(df), expected)

@@ -96,3 +96,56 @@ def test_sliding_vwap_windows(spark, odd_dir):
     assert got.where("second(window_start) != 0").count() == 0
     bars = tr.ohlc_minute_bars(trades)
     assert bars.agg({"trades": "sum"}).first()[0] == trades.count()
+
+
+def test_live_tail_matches_python(spark, odd_dir):
+    import datetime as dt
+    import json
+    from tickflow.plans import streams as st
+    since = dt.datetime(2026, 3, 20)
+    expected, seen = set(), set()
+    for r in tb.read_topic(spark, odd_dir).collect():
+        if r.appended_at < since or (r.partition, r.offset) in seen:
+            continue
+        seen.add((r.partition, r.offset))
+        try:
+            m = json.loads(r.value)
+        except (TypeError, ValueError):
+            continue
+        if isinstance(m, dict):
+            expected.add((r.partition, r.offset, m.get("symbol")))
+    got = {(r.partition, r.offset, r.symbol) for r in st.live_trade_tail(spark, odd_dir).collect()}
+    assert got == expected
+
+
+def test_frames_stream_equals_publish(spark, sf_dir, tmp_path):
+    from tickflow.operators import frames as fr
+    from tickflow.streaming.frames import frames_to_topic
+    src = tb.table_path(sf_dir, "feed_frames")
+    landing, out = str(tmp_path / "frames"), str(tmp_path / "topic")
+    watch = tb.read_watchlist(spark, sf_dir)
+
+    def start():
+        stream = file_stream(spark, landing, schemas.FEED_FRAMES, max_files_per_trigger=1)
+        return frames_to_topic(stream, watch, out, str(tmp_path / "ck"))
+
+    run_in_two_rounds(src, landing, 4, start)
+    got = spark.read.parquet(out).drop("partition")
+    expected = fr.publish_feed_trades(tb.read_frames(spark, sf_dir), watch)
+    cols = ["frame_no", "elem_index", "key", "symbol", "price", "volume", "vendor_ts", "ingested_at", "value"]
+    assert_same_rows(rows_of(got, cols), rows_of(expected, cols))
+
+
+def test_sliding_vwap_matches_python(spark, odd_dir):
+    import datetime as dt
+    from decimal import Decimal
+    sums = {}
+    for r in tb.read_trades(spark, odd_dir).collect():
+        minute = r.ingested_at.replace(second=0, microsecond=0)
+        for k in range(5):
+            key = (r.symbol, minute - dt.timedelta(minutes=k))
+            n, v, c = sums.get(key, (Decimal(0), 0, 0))
+            sums[key] = (n + r.price * r.volume, v + r.volume, c + 1)
+    expected = [(s, w, None if v == 0 else float(n) / v, v, c) for (s, w), (n, v, c) in sums.items()]
+    got = rows_of(live.sliding_vwap(tb.read_trades(spark, odd_dir)))
+    assert_same_rows(got, expected)

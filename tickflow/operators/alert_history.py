@@ -116,7 +116,7 @@ FROM t FULL OUTER JOIN a ON t.symbol = a.symbol
 """
 
 
-def price_as_of_alerts(alerts: DataFrame, trades: DataFrame, bucket_seconds: int = 86_400) -> DataFrame:
+def price_as_of_alerts(alerts: DataFrame, trades: DataFrame, bucket_seconds: int = 3_600) -> DataFrame:
     """Each alert with its symbol's latest stored trade at or before the alert time."""
     right = trades.select("symbol", F.col("id").alias("trade_id"),
                           F.col("price").alias("trade_price"), F.col("ingested_at").alias("trade_at"))

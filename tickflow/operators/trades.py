@@ -414,3 +414,10 @@ SELECT symbol, count(*) AS trades, CAST(sum(volume) AS BIGINT) AS volume
 FROM trades WHERE symbol NOT IN (SELECT symbol FROM watchlist WHERE symbol IS NOT NULL)
 GROUP BY symbol
 """
+
+
+def as_floats(df: DataFrame) -> DataFrame:
+    """Every DECIMAL column cast to DOUBLE, as API clients receive numbers."""
+    from pyspark.sql.types import DecimalType
+    return df.select(*[F.col(f.name).cast("double").alias(f.name) if isinstance(f.dataType, DecimalType)
+                       else F.col(f.name) for f in df.schema.fields])
