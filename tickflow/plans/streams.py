@@ -18,7 +18,7 @@ from tickflow import schemas
 from tickflow.session import fresh_dir, require_utc
 from tickflow.sources import tables as tb
 from tickflow.streaming import live
-from tickflow.streaming.alerts import alert_stream as start_alert_stream
+from tickflow.streaming.tail_alerts import alert_stream as start_alert_stream
 from tickflow.streaming.frames import frames_to_topic
 from tickflow.streaming.records import dedup_records, ingest_stream, tail
 from tickflow.streaming.sources import file_stream
