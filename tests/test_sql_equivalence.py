@@ -1,4 +1,4 @@
-"""Every query with reference SQL returns what DuckDB computes from the same tables."""
+"""Every query with an SQL statement of its result returns what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -50,7 +50,7 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 @pytest.mark.parametrize("which", ["sf", "odd"])
-def test_matches_reference_sql(spark, sf_dir, odd_dir, name, which):
+def test_matches_sql_statement(spark, sf_dir, odd_dir, name, which):
     folder = sf_dir if which == "sf" else odd_dir
     job, sql = CASES[name]
     df = job(spark, folder)

@@ -68,7 +68,7 @@ def parse_once(df, text: str, schema: T.StructType, fields: dict):
     ``parsed`` is the parsed struct and ``ok`` tells whether the text is one
     JSON object.  The new columns come out of a generator, which Spark does
     not push filters through, so a later filter on them cannot copy the JSON
-    parse into itself and run it once per reference.
+    parse into itself and run it once for every use.
     """
     staged = df.select("*", parse_object(F.col(text), schema).alias("_json"))
     staged = staged.select("*", is_object(F.col(text), F.col("_json")).alias("_json_ok"))
