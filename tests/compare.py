@@ -24,6 +24,8 @@ def _close(a, b, rel=1e-9):
     if a is None or b is None:
         return a is None and b is None
     if isinstance(a, float) or isinstance(b, float):
+        if rel == 0.0:
+            return float(a) == float(b)
         return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=1e-9)
     if isinstance(a, Decimal) or isinstance(b, Decimal):
         return Decimal(a) == Decimal(b)

@@ -71,3 +71,15 @@ def test_rounded_quotient_is_exact(spark):
         exact = Decimal(q.numerator) / Decimal(q.denominator)
         want = (abs(Fraction(n) / d) * 10000 + Fraction(1, 2)).__floor__() * (1 if q >= 0 else -1)
         assert g == Decimal(want) / 10000, (n, d, g, exact.quantize(Decimal("0.0001"), ROUND_HALF_UP))
+
+
+def test_nearest_double_quotient_is_correctly_rounded(spark):
+    from tickflow.functions.numbers import nearest_double_quotient
+    rnd = random.Random(11)
+    for scale, span, dens in [(4, 10 ** 30, [1, 3, 7, 10 ** 15 + 7]), (12, 10 ** 20, [1, 3, 9, 13, 10 ** 6 + 3])]:
+        rows = [(Decimal(rnd.randint(-span, span)) / Decimal(10 ** scale), rnd.choice(dens)) for _ in range(1500)]
+        rows += [(Decimal(0), 5), (Decimal(7), -2), (Decimal(1), 0)]
+        df = spark.createDataFrame(rows, f"s decimal(38,{scale}), n bigint")
+        got = [r[0] for r in df.select(nearest_double_quotient(F.col("s"), F.col("n"), scale)).collect()]
+        for (s, n), g in zip(rows, got):
+            assert g == (None if n == 0 else float(Fraction(s) / n)), (s, n, g)

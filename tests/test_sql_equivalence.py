@@ -55,7 +55,8 @@ def test_matches_sql_statement(spark, sf_dir, odd_dir, name, which):
     job, sql = CASES[name]
     df = job(spark, folder)
     expected = duck(folder).execute(sql).fetchall()
-    assert_same_rows(rows_of(df), expected)
+    # Doubles must match exactly: every double here is a correctly rounded result.
+    assert_same_rows(rows_of(df), expected, rel=0.0)
 
 
 def test_as_floats(spark, sf_dir):

@@ -127,11 +127,47 @@ def json_number_text(literal: Column, value: Column) -> Column:
         .otherwise(python_float_text(value))
 
 
-def nearest_double_quotient(numerator: Column, denominator: Column) -> Column:
-    """``numerator / denominator`` as a double; null when the denominator is 0."""
-    return F.when(denominator == 0, F.lit(None).cast("double")).otherwise(
-        numerator.cast("double") / denominator.cast("double")
-    )
+def nearest_double_quotient(numerator: Column, denominator: Column, scale: int = 4) -> Column:
+    """The double nearest to the exact ``numerator / denominator``; null when the denominator is 0.
+
+    ``numerator`` is an exact decimal with at most ``scale`` decimals (a
+    notional or volume sum), ``denominator`` an integer below 10^20.
+    Dividing the two as doubles rounds up to three times and is off by one
+    unit in the last place for about a quarter of inputs, and Spark's
+    decimal division keeps too few digits.  So the quotient is written out
+    exactly by long division, its whole part and at least 32 fraction
+    digits, and that text is parsed as a double, which rounds once.
+    """
+    num_type = f"decimal(38,{scale})"
+    rem_digits = min(38 - scale, 20) + scale
+    group = 38 - rem_digits - 1
+    groups = -(-32 // group)
+    step = F.lit(10 ** group).cast(f"decimal({group + 1},0)")
+
+    def next_group(rem, d):
+        t = (rem * step).cast(num_type)
+        r = t % d
+        return F.struct(((t - r) / d).cast("decimal(20,0)").alias("x"), r.alias("r"))
+
+    def fraction(rem, d, left):
+        if left == 0:
+            return F.lit("")
+        return _let(next_group(rem, d), lambda b: F.concat(
+            F.lpad(b["x"].cast("string"), group, "0"), fraction(b["r"], d, left - 1)))
+
+    def body(p):
+        n, d = p["n"], p["d"]
+        r0 = n % d
+        whole = ((n - r0) / d).cast("decimal(38,0)")
+        return _let(F.struct(whole.alias("w"), r0.alias("r")), lambda a: F.concat(
+            F.when(p["neg"], F.lit("-")).otherwise(F.lit("")), a["w"].cast("string"), F.lit("."),
+            fraction(a["r"], d, groups)).cast("double"))
+
+    parts = F.struct(
+        F.abs(numerator.cast(num_type)).alias("n"),
+        F.abs(denominator.cast("decimal(20,0)")).alias("d"),
+        ((numerator < 0) != (denominator < 0)).alias("neg"))
+    return F.when(denominator == 0, F.lit(None).cast("double")).otherwise(_let(parts, body))
 
 
 def rounded_quotient(numerator: Column, denominator: Column, places: int = 4) -> Column:

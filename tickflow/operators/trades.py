@@ -24,6 +24,22 @@ from tickflow.functions.time import day_of, millis_between, minute_of, utc
 
 DEFAULT_AS_OF = "2026-03-27 20:00:00"
 
+def exact_quotient_sql(num: str, den: str) -> str:
+    """DuckDB: the double nearest to the exact ``num / den`` of two HUGEINT expressions.
+
+    The quotient is written out to 20 decimals by long division and parsed once.
+    """
+    an, ad = f"abs({num})", f"abs({den})"
+    return (f"CASE WHEN {den} = 0 THEN NULL ELSE CAST("
+            f"(CASE WHEN ({num} < 0) <> ({den} < 0) THEN '-' ELSE '' END) || CAST({an} // {ad} AS VARCHAR)"
+            f" || '.' || lpad(CAST(({an} % {ad}) * CAST('100000000000000000000' AS HUGEINT) // {ad} AS VARCHAR),"
+            f" 20, '0') AS DOUBLE) END")
+
+
+# DuckDB: the double nearest to sum(price * volume) / sum(volume).
+EXACT_VWAP_SQL = exact_quotient_sql("CAST(sum(price * volume) * 10000 AS HUGEINT)",
+                                    "(CAST(sum(volume) AS HUGEINT) * 10000)")
+
 
 def _notional() -> Column:
     return F.sum(F.col("price") * F.col("volume"))
@@ -61,10 +77,9 @@ def vwap(trades: DataFrame) -> DataFrame:
         "total_volume", "trade_count").orderBy("symbol"))
 
 
-VWAP_SQL = """
+VWAP_SQL = f"""
 SELECT symbol,
-       CASE WHEN sum(volume) = 0 THEN NULL
-            ELSE CAST(sum(price * volume) AS DOUBLE) / CAST(sum(volume) AS DOUBLE) END AS vwap,
+       {EXACT_VWAP_SQL} AS vwap,
        CAST(sum(volume) AS BIGINT) AS total_volume, count(*) AS trade_count
 FROM trades GROUP BY symbol
 """
@@ -225,11 +240,10 @@ def daily_symbol_stats(trades: DataFrame) -> DataFrame:
         "low", "high", "first_at", "last_at")
 
 
-DAILY_SYMBOL_STATS_SQL = """
+DAILY_SYMBOL_STATS_SQL = f"""
 SELECT symbol, CAST(ingested_at AS DATE) AS day, count(*) AS trades,
        CAST(sum(volume) AS BIGINT) AS volume,
-       CASE WHEN sum(volume) = 0 THEN NULL
-            ELSE CAST(sum(price * volume) AS DOUBLE) / CAST(sum(volume) AS DOUBLE) END AS vwap,
+       {EXACT_VWAP_SQL} AS vwap,
        min(price) AS low, max(price) AS high, min(ingested_at) AS first_at, max(ingested_at) AS last_at
 FROM trades GROUP BY 1, 2
 """
@@ -241,10 +255,9 @@ def vwap_since(trades: DataFrame, lookback: dt.timedelta = dt.timedelta(hours=24
     return vwap(since(trades, lookback, as_of, upper_bound=True))
 
 
-VWAP_SINCE_SQL = """
+VWAP_SINCE_SQL = f"""
 SELECT symbol,
-       CASE WHEN sum(volume) = 0 THEN NULL
-            ELSE CAST(sum(price * volume) AS DOUBLE) / CAST(sum(volume) AS DOUBLE) END AS vwap,
+       {EXACT_VWAP_SQL} AS vwap,
        CAST(sum(volume) AS BIGINT) AS total_volume, count(*) AS trade_count
 FROM trades
 WHERE ingested_at > TIMESTAMPTZ '2026-03-27 20:00:00+00' - INTERVAL 24 HOUR
@@ -278,7 +291,9 @@ def top_movers_daily(trades: DataFrame, k: int = 5) -> DataFrame:
         F.min_by("price", order).alias("first_price"),
         F.max_by("price", order).alias("last_price"),
     ).where((F.col("n") >= 2) & (F.col("first_price") != 0))
-    pct = ((F.col("last_price") - F.col("first_price")) / F.col("first_price") * 100).cast("double")
+    # Exact (last - first) * 100 / first, as integers in units of 0.0001, rounded once.
+    pct = nearest_double_quotient((F.col("last_price") - F.col("first_price")) * F.lit(1_000_000),
+                                  F.col("first_price") * F.lit(10_000))
     moves = per_day.withColumn("pct_change", pct)
     rank = F.row_number().over(
         Window.partitionBy("day").orderBy(F.desc(F.abs("pct_change")), F.asc("symbol")))
@@ -286,7 +301,7 @@ def top_movers_daily(trades: DataFrame, k: int = 5) -> DataFrame:
             .select("day", "rank", "symbol", "first_price", "last_price", "pct_change"))
 
 
-TOP_MOVERS_DAILY_SQL = """
+TOP_MOVERS_DAILY_SQL = f"""
 WITH d AS (
   SELECT symbol, CAST(ingested_at AS DATE) AS day, count(*) AS n,
          arg_min(price, (ingested_at, id)) AS first_price,
@@ -294,7 +309,8 @@ WITH d AS (
   FROM trades GROUP BY 1, 2),
 m AS (
   SELECT day, symbol, first_price, last_price,
-         CAST((last_price - first_price) / first_price * 100 AS DOUBLE) AS pct_change
+         {exact_quotient_sql("CAST((last_price - first_price) * 1000000 AS HUGEINT)",
+                             "CAST(first_price * 10000 AS HUGEINT)")} AS pct_change
   FROM d WHERE n >= 2 AND first_price <> 0),
 r AS (
   SELECT *, CAST(row_number() OVER (PARTITION BY day ORDER BY abs(pct_change) DESC, symbol) AS INTEGER) AS rank
