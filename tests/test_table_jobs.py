@@ -37,9 +37,12 @@ def test_merge_latest_in_any_order_and_twice(spark, odd_dir, tmp_path):
 def test_rewrite_by_day_keeps_every_row_and_reruns(spark, odd_dir, tmp_path):
     trades = tb.read_trades(spark, odd_dir)
     out = str(tmp_path / "by_day")
-    b.rewrite_by_day(trades, out)
-    b.rewrite_by_day(trades, out)
-    got = spark.read.schema(b.TRADES_BY_DAY).parquet(out)
+    first = b.rewrite_by_day(trades, out)
+    second = b.rewrite_by_day(trades, out)
+    assert first != second
+    assert_same_rows(rows_of(spark.read.schema(b.TRADES_BY_DAY).parquet(first)),
+                     rows_of(spark.read.schema(b.TRADES_BY_DAY).parquet(second)))
+    got = spark.read.schema(b.TRADES_BY_DAY).parquet(second)
     assert_same_rows(rows_of(got.drop("day")), rows_of(trades))
     assert got.where(F.col("day") != F.to_date("ingested_at")).count() == 0
     plan = got.where(F.col("day") == "2026-03-10")._jdf.queryExecution().executedPlan().toString()

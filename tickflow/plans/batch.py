@@ -216,7 +216,7 @@ def retained_records(spark, folder):
     """Rewrite the topic without records older than the 168-hour retention."""
     kept = rec.retained_records(_topic(spark, folder), "2026-03-30 00:00:00", dt.timedelta(hours=168))
     out = os.path.join(fresh_dir(spark, "retained_records"), "topic_records")
-    kept.write.mode("overwrite").partitionBy("partition").parquet(out)
+    kept.write.mode("errorifexists").partitionBy("partition").parquet(out)
     return spark.read.schema(schemas.TOPIC_RECORDS).parquet(out) \
         .select("partition", "offset", "key", "value", "appended_at")
 
@@ -323,9 +323,9 @@ def publish_feed_trades(spark, folder):
     msgs = fr.publish_feed_trades(frames, tb.read_watchlist(spark, folder))
     out = os.path.join(root, "topic")
     msgs.withColumn("partition", topic_partition(F.col("key"))) \
-        .write.mode("overwrite").partitionBy("partition").parquet(out)
+        .write.mode("errorifexists").partitionBy("partition").parquet(out)
     fr.unparsed_frames(frames).agg(F.count(F.lit(1)).alias("invalid_frames")) \
-        .write.mode("overwrite").parquet(os.path.join(root, "invalid_frames"))
+        .write.mode("errorifexists").parquet(os.path.join(root, "invalid_frames"))
     return spark.read.parquet(out).select("frame_no", "elem_index", "key", "symbol", "price",
                                           "volume", "vendor_ts", "ingested_at", "value")
 
@@ -336,18 +336,31 @@ TRADES_BY_DAY = T.StructType(list(schemas.TRADES.fields) + [T.StructField("day",
 
 
 def partition_trades_by_day(spark, folder):
-    """Rewrite trades partitioned by UTC day of ingest; a rerun overwrites."""
+    """Rewrite trades partitioned by UTC day of ingest; each run is a complete new version."""
     out = os.path.join(fresh_dir(spark, "partition_trades_by_day"), "trades")
-    rewrite_by_day(_trades(spark, folder), out)
-    return spark.read.schema(TRADES_BY_DAY).parquet(out)
+    return spark.read.schema(TRADES_BY_DAY).parquet(rewrite_by_day(_trades(spark, folder), out))
 
 
-def rewrite_by_day(trades: DataFrame, out: str) -> None:
+def rewrite_by_day(trades: DataFrame, out: str) -> str:
+    """Write ``trades`` partitioned by UTC day as a new version under ``out``.
+
+    Every run writes a complete table to ``out/version=<n>`` (n one above
+    the newest version present) and returns its path, so a rerun never adds
+    to an earlier version and nothing already stored is removed.  Rows are
+    sorted by symbol and time within each day so Parquet statistics prune
+    symbol and time filters too.
+    """
+    spark = trades.sparkSession
+    n = 0
+    while tb.table_exists(spark, os.path.join(out, f"version={n}")):
+        n += 1
+    target = os.path.join(out, f"version={n}")
     (trades.withColumn("day", F.to_date("ingested_at"))
      .repartition("day")
      .sortWithinPartitions("symbol", "ingested_at")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("day").parquet(out))
+     .write.mode("errorifexists")
+     .partitionBy("day").parquet(target))
+    return target
 
 
 def upsert_latest_prices(spark, folder):
@@ -366,7 +379,7 @@ def upsert_latest_prices(spark, folder):
         batch = trades.where(F.col("_week") == F.lit(week)).drop("_week")
         merged = merge_latest(current, batch)
         path = os.path.join(root, f"v{version:05d}")
-        merged.write.mode("overwrite").parquet(path)
+        merged.write.mode("errorifexists").parquet(path)
         current = spark.read.parquet(path)
     if current is None:
         return merge_latest(None, trades.drop("_week"))

@@ -68,17 +68,22 @@ def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
     writer.parquet(path)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, batch_column: str = "batch") -> None:
-    """Write one batch so that writing it again replaces it instead of adding rows.
+def write_batch(df: DataFrame, path: str, batch_id: int, batch_column: str = "batch") -> bool:
+    """Write one batch so that writing it again adds nothing.
 
-    Each batch lands in its own ``batch=<id>`` partition, and only that
-    partition is overwritten.
+    Each batch lands in its own ``batch=<id>`` partition.  The partition only
+    appears when the write commits, so if it is already there the batch was
+    written before and is skipped; nothing is ever deleted or replaced.
+    Returns whether the batch was written.
     """
+    target = os.path.join(path, f"{batch_column}={int(batch_id)}")
+    if table_exists(df.sparkSession, target):
+        return False
     (df.withColumn(batch_column, F.lit(int(batch_id)).cast("long"))
-       .write.mode("overwrite")
-       .option("partitionOverwriteMode", "dynamic")
+       .write.mode("append")
        .partitionBy(batch_column)
        .parquet(path))
+    return True
 
 
 def read_batches(spark: SparkSession, path: str, schema: T.StructType,

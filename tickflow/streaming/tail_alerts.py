@@ -7,8 +7,9 @@ maximum of ingested_at over arrival order (appended_at, partition,
 offset), seeded by the tail; the trailing-window features then come from
 the same operator as batch detection, partitioned by (symbol, time
 bucket), so a busy symbol is spread over many tasks instead of holding
-one.  The new tail is written under the batch's id, so a rerun batch
-reads the same input and writes the same output.
+one.  The new tail is written under the batch's id once; a rerun batch reads
+the same input, finds its alerts and tail already committed, and adds
+nothing.
 """
 
 from __future__ import annotations
@@ -96,7 +97,9 @@ def alert_stream(records: DataFrame, path: str, checkpoint: str,
         alerts, next_tail, cached = detect_batch(batch, tail, window_seconds, pct, mult)
         try:
             store_alerts(alerts, path, batch_id)
-            next_tail.write.mode("overwrite").parquet(_tail_path(tails, batch_id))
+            target = _tail_path(tails, batch_id)
+            if not tb.table_exists(spark, target):
+                next_tail.write.mode("errorifexists").parquet(target)
         finally:
             cached.unpersist()
 
