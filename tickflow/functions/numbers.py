@@ -163,11 +163,14 @@ def nearest_double_quotient(numerator: Column, denominator: Column, scale: int =
             F.when(p["neg"], F.lit("-")).otherwise(F.lit("")), a["w"].cast("string"), F.lit("."),
             fraction(a["r"], d, groups)).cast("double"))
 
-    parts = F.struct(
-        F.abs(numerator.cast(num_type)).alias("n"),
-        F.abs(denominator.cast("decimal(20,0)")).alias("d"),
-        ((numerator < 0) != (denominator < 0)).alias("neg"))
-    return F.when(denominator == 0, F.lit(None).cast("double")).otherwise(_let(parts, body))
+    def signed(v):
+        return F.struct(
+            F.abs(v["n"]).alias("n"), F.abs(v["d"]).alias("d"),
+            ((v["n"] < 0) != (v["d"] < 0)).alias("neg"))
+
+    exact = F.struct(numerator.cast(num_type).alias("n"), denominator.cast("decimal(20,0)").alias("d"))
+    return F.when(denominator.cast("decimal(20,0)") == 0, F.lit(None).cast("double")) \
+        .otherwise(_let(exact, lambda v: _let(signed(v), body)))
 
 
 def rounded_quotient(numerator: Column, denominator: Column, places: int = 4) -> Column:

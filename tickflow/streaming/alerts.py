@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from tickflow.functions.numbers import nearest_double_quotient
 from tickflow.operators import alerts as al
 from tickflow.operators.records import parse_messages
 from tickflow.operators.window import VOLUME_SUM_TYPE
@@ -49,8 +48,9 @@ def window_features_stream(records: DataFrame, window_seconds: int = al.WINDOW_S
         GroupStateTimeout.NoTimeout)
     prior_sum = F.col("prior_sum").cast(VOLUME_SUM_TYPE)
     return (feats.withColumn("clock", F.timestamp_micros("clock_us"))
+            .withColumn("prior_sum", prior_sum)
             .withColumn("prior_mean", F.when(F.col("prior_volumes") > 0,
-                                             nearest_double_quotient(prior_sum, F.col("prior_volumes"), 12))))
+                                             prior_sum.cast("double") / F.col("prior_volumes").cast("double"))))
 
 
 def alert_stream(records: DataFrame, path: str, checkpoint: str,
