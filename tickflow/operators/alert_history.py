@@ -28,7 +28,7 @@ def alert_counts_daily(alerts: DataFrame) -> DataFrame:
 
 
 ALERT_COUNTS_DAILY_SQL = """
-SELECT symbol, CAST(created_at AS DATE) AS day, alert_type, count(*) AS alerts
+SELECT symbol, CAST(timezone('UTC', created_at) AS DATE) AS day, alert_type, count(*) AS alerts
 FROM alerts GROUP BY 1, 2, 3
 """
 

@@ -164,7 +164,7 @@ def volume_per_minute(trades: DataFrame, lookback: dt.timedelta = dt.timedelta(m
 
 
 VOLUME_PER_MINUTE_SQL = """
-SELECT symbol, date_trunc('minute', ingested_at) AS minute,
+SELECT symbol, date_trunc('minute', timezone('UTC', ingested_at)) AS minute,
        CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trade_count
 FROM trades
 WHERE ingested_at > TIMESTAMPTZ '2026-03-27 20:00:00+00' - INTERVAL 30 MINUTE
@@ -182,7 +182,7 @@ def volume_series(trades: DataFrame, lookback: dt.timedelta = dt.timedelta(minut
 
 
 VOLUME_SERIES_SQL = """
-SELECT symbol, date_trunc('minute', ingested_at) AS minute, CAST(sum(volume) AS INTEGER) AS volume
+SELECT symbol, date_trunc('minute', timezone('UTC', ingested_at)) AS minute, CAST(sum(volume) AS INTEGER) AS volume
 FROM trades
 WHERE ingested_at > TIMESTAMPTZ '2026-03-27 20:00:00+00' - INTERVAL 30 MINUTE
 GROUP BY 1, 2
@@ -215,7 +215,7 @@ def ohlc_minute_bars(trades: DataFrame) -> DataFrame:
 
 
 OHLC_MINUTE_BARS_SQL = """
-SELECT symbol, date_trunc('minute', ingested_at) AS minute,
+SELECT symbol, date_trunc('minute', timezone('UTC', ingested_at)) AS minute,
        arg_min(price, (ingested_at, id)) AS open, max(price) AS high, min(price) AS low,
        arg_max(price, (ingested_at, id)) AS close,
        CAST(sum(volume) AS BIGINT) AS volume, count(*) AS trades
@@ -241,7 +241,7 @@ def daily_symbol_stats(trades: DataFrame) -> DataFrame:
 
 
 DAILY_SYMBOL_STATS_SQL = f"""
-SELECT symbol, CAST(ingested_at AS DATE) AS day, count(*) AS trades,
+SELECT symbol, CAST(timezone('UTC', ingested_at) AS DATE) AS day, count(*) AS trades,
        CAST(sum(volume) AS BIGINT) AS volume,
        {EXACT_VWAP_SQL} AS vwap,
        min(price) AS low, max(price) AS high, min(ingested_at) AS first_at, max(ingested_at) AS last_at
@@ -303,7 +303,7 @@ def top_movers_daily(trades: DataFrame, k: int = 5) -> DataFrame:
 
 TOP_MOVERS_DAILY_SQL = f"""
 WITH d AS (
-  SELECT symbol, CAST(ingested_at AS DATE) AS day, count(*) AS n,
+  SELECT symbol, CAST(timezone('UTC', ingested_at) AS DATE) AS day, count(*) AS n,
          arg_min(price, (ingested_at, id)) AS first_price,
          arg_max(price, (ingested_at, id)) AS last_price
   FROM trades GROUP BY 1, 2),
@@ -370,7 +370,7 @@ def hourly_activity_profile(trades: DataFrame) -> DataFrame:
 
 
 HOURLY_ACTIVITY_PROFILE_SQL = """
-SELECT CAST(isodow(ingested_at) AS INTEGER) AS weekday, CAST(hour(ingested_at) AS INTEGER) AS hour,
+SELECT CAST(isodow(timezone('UTC', ingested_at)) AS INTEGER) AS weekday, CAST(hour(timezone('UTC', ingested_at)) AS INTEGER) AS hour,
        count(*) AS trades, CAST(sum(volume) AS BIGINT) AS volume, count(DISTINCT symbol) AS symbols
 FROM trades GROUP BY 1, 2
 """
