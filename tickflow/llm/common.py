@@ -80,36 +80,61 @@ def _forests(batches):
     yield groups.forest()
 
 
+def _stars(edges: DataFrame) -> bool:
+    """Whether every node on the left has one link only, and none of them stands on the right."""
+    ends = edges.select(F.explode(F.expr("array(struct(a as x, 1 as left), struct(b as x, 0 as left))")).alias("e"))
+    return (ends.groupBy("e.x").agg(F.sum("e.left").alias("left"), F.min("e.left").alias("least"))
+            .where("left > 1 or (left = 1 and least = 0)").isEmpty())
+
+
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the undirected links ``(a, b)``: one ``(node, component_id)`` per node.
 
-    ``component_id`` is the smallest node that can be reached.  Each pass
-    first shrinks the links to forests by union-find inside the tasks (small
-    inputs are done after one), then
-    contracts every node into the neighbour that comes first in a random
-    order, which removes a constant share of the nodes.  The number of passes
-    grows with the logarithm of the largest component; no pass gathers links
-    outside the cluster.  Nodes without links are not in the result.
+    ``component_id`` is the smallest node that can be reached.  Links are
+    shrunk to forests by union-find inside the tasks, which solves small
+    inputs at once.  Larger ones then go through passes that contract every
+    node into the neighbour that comes first in a random order and so remove
+    a constant share of the nodes: the number of passes grows with the
+    logarithm of the largest component, and no pass gathers links outside the
+    cluster.  Nodes without links are not in the result.
     """
     edges = stored(links.select("a", "b").where("a <> b").hint("rebalance").mapInPandas(_forests, "a long, b long"), "links")
     labels = edges.selectExpr("a as node").union(edges.selectExpr("b")).distinct().withColumn("root", F.col("node"))
+
+    def moved(labels: DataFrame, to: DataFrame) -> DataFrame:
+        return labels.join(to.toDF("root", "to"), "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+
     turn = 0
-    while not edges.isEmpty():
+    while not _stars(edges):
         turn += 1
         rank = F.struct(F.xxhash64("b", F.lit(turn)), F.col("b"))
         both = edges.union(edges.selectExpr("b", "a")).union(edges.selectExpr("a", "a")).union(edges.selectExpr("b", "b"))
         hooks = stored(both.groupBy("a").agg(F.min(rank).alias("m")).select("a", F.col("m.b").alias("to")), "hooks")
-        labels = stored(
-            labels.join(hooks, labels["root"] == hooks["a"], "left")
-            .select("node", F.coalesce("to", "root").alias("root")), "labels")
-        left, right = hooks.toDF("a", "x"), hooks.toDF("b", "y")
+        labels = stored(moved(labels, hooks), "labels")
         edges = stored(
-            edges.join(left, "a").join(right, "b").where("x <> y").selectExpr("x as a", "y as b")
-            .hint("rebalance").mapInPandas(_forests, "a long, b long"), "links")
+            edges.join(hooks.toDF("a", "x"), "a").join(hooks.toDF("b", "y"), "b").where("x <> y")
+            .selectExpr("x as a", "y as b").hint("rebalance").mapInPandas(_forests, "a long, b long"), "links")
+    labels = stored(moved(labels, edges), "labels")
     smallest = stored(labels.groupBy("root").agg(F.min("node").alias("component_id")), "roots")
     return labels.join(smallest, "root").select("node", "component_id")
 
 
+def tiles(rows: DataFrame, group: str, member: str, block: int) -> DataFrame:
+    """Deal the members of every group of two or more into blocks, and pair up the blocks.
+
+    Adds ``own``, ``i`` and ``j``: the row's block and the two that meet in
+    its tile.  A tile holds at most about ``2 * block`` rows, so all pairs of a
+    group of any size are compared without gathering the group in one task.
+    """
+    sizes = rows.groupBy(group).agg(F.count("*").alias("n")).where("n > 1").select(
+        group, F.ceil(F.col("n") / block).cast("int").alias("blocks"))
+    dealt = rows.join(stored(sizes, "sizes"), group).withColumn(
+        "own", F.pmod(F.xxhash64(member), F.col("blocks")).cast("int"))
+    return (dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("i", F.least("own", "other")).withColumn("j", F.greatest("own", "other")).drop("blocks", "other")
+            .repartition(group, "i", "j").sortWithinPartitions(group, "i", "j"))
+
+
 def runs(batches, keys: list[str]):
     """Yield each run of rows with equal ``keys`` as one frame, from batches that are sorted by them."""
     held: list[pd.DataFrame] = []

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.common import Groups, components, runs, stored
+from tickflow.llm.common import Groups, components, runs, stored, tiles
 
 #: Independent projections; more find more pairs.
 TABLES = 12
@@ -79,18 +79,9 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 def _tiled(rows: DataFrame, found, schema: str) -> DataFrame:
     """Apply ``found(ids_x, ids_y, weights_x, weights_y, cosines, same)`` to all tiles of every group.
 
-    ``rows`` has ``grp``, ``vec_id``, ``weight`` and ``vector``.  A group of
-    more than ``BLOCK`` rows is dealt into blocks by id, and each pair of
-    blocks is one tile; ``same`` says that a tile holds a block against itself.
+    ``rows`` has ``grp``, ``vec_id``, ``weight`` and ``vector``; ``same`` says
+    that a tile holds a block against itself.
     """
-    sizes = rows.groupBy("grp").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"),
-                                    F.count("*").alias("n")).where("n > 1").drop("n")
-    blocked = rows.join(stored(sizes, "sizes"), "grp").withColumn(
-        "own", F.pmod(F.xxhash64("vec_id"), F.col("blocks")).cast("int"))
-    tiles = blocked.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
-        "grp", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"),
-        "own", "vec_id", "weight", "vector")
-
     def compared(batches):
         for tile in runs(batches, ["grp", "i", "j"]):
             x, y = tile[tile["own"] == tile["i"].iat[0]], tile[tile["own"] == tile["j"].iat[0]]
@@ -98,8 +89,7 @@ def _tiled(rows: DataFrame, found, schema: str) -> DataFrame:
                 yield found(*(side[c].to_numpy() for c in ("vec_id", "weight") for side in (x, y)),
                             _unit(x["vector"]) @ _unit(y["vector"]).T, tile["i"].iat[0] == tile["j"].iat[0])
 
-    return (tiles.repartition("grp", "i", "j").sortWithinPartitions("grp", "i", "j")
-            .mapInPandas(compared, schema))
+    return tiles(rows, "grp", "vec_id", BLOCK).mapInPandas(compared, schema)
 
 
 def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",

@@ -5,11 +5,11 @@ folded into one representative first, so copies cost nothing further on.
 Representatives that share a band of their signature are candidates; a link
 is confirmed on the full sets only.
 
-Candidates are never all pairs of a bucket.  Each bucket first compares its
-members with a few leaders, which joins nearly all of a large group of near
-copies.  Only members that are still apart from their bucket's leader are then
-compared with the bucket's members of other groups, so no link between groups
-is missed.
+A bucket of a few documents gives its pairs.  Documents that meet in larger
+buckets are put together as families, and each family is compared in square
+tiles: a task holds two blocks of it and returns only what joins them.  So the
+rows in between stay in proportion to the documents, and no link is missed
+for want of comparing.
 """
 
 from __future__ import annotations
@@ -23,15 +23,16 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickflow.llm.common import components, stored
+from tickflow.llm.common import Groups, components, runs, stored, tiles
 
 WORDS = 5
 SLOTS = 128
 #: Slots in a band.  With 32 bands of 4, a pair at 0.75 is missed with a chance of about 5e-6.
 ROWS = 4
-#: Candidates whose signatures agree in fewer slots are dropped unread; at 0.75, 96 are expected
-#: and 64 lie more than eight standard deviations below.
-MIN_AGREE = 64
+#: Largest bucket that gives its pairs; members of larger ones form families.
+PAIRED = 8
+#: Documents in a block of a family.
+BLOCK = 256
 #: Elements that are drawn at once, which bounds memory for very long texts.
 CHUNK = 1 << 16
 #: Odd increment of the splitmix64 sequence.
@@ -125,44 +126,44 @@ def _banded(reps: DataFrame, rows: int = ROWS) -> DataFrame:
         lambda i: F.xxhash64(i, F.substring("signature", i * (4 * rows) + 1, F.lit(4 * rows))))).alias("bucket"))
 
 
-def _likely(pairs: DataFrame, reps: DataFrame) -> DataFrame:
-    """Keep the distinct pairs ``(a, b)`` whose signatures agree in enough slots."""
-    def agreeing(batches):
-        for batch in batches:
-            x, y = (np.frombuffer(b"".join(batch[c]), "<u4").reshape(-1, SLOTS) for c in ("x", "y"))
-            yield batch.loc[(x == y).sum(axis=1) >= MIN_AGREE, ["a", "b"]]
-
-    signature = reps.select("doc_id", "signature")
-    return (pairs.join(signature.toDF("a", "x"), "a").join(signature.toDF("b", "y"), "b")
-            .select("a", "b", "x", "y").mapInPandas(agreeing, "a long, b long"))
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
-    """Keep the pairs whose full sets have 100 * intersection >= percent * union."""
-    def sets(batches):
-        hashes = WordHashes()
-        for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "own": [shingles(t, hashes).tobytes() for t in batch["text"]]})
-
+def _confirmed_pairs(percent: int):
+    """Keep the pairs ``(a, b)`` whose sets ``x`` and ``y`` overlap enough."""
     def confirmed(batches):
         for batch in batches:
             keep = []
             for x, y in zip(batch["x"], batch["y"]):
-                x, y = np.frombuffer(x, "u8"), np.frombuffer(y, "u8")
-                both = np.concatenate([x, y])
+                both = np.concatenate([np.frombuffer(x, "u8"), np.frombuffer(y, "u8")])
                 both.sort()
                 common = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * common >= percent * (len(both) - common))
             yield batch.loc[keep, ["a", "b"]]
-
-    involved = pairs.selectExpr("a as doc_id").union(pairs.selectExpr("b")).distinct()
-    full = stored(texts.join(involved, "doc_id", "left_semi").mapInPandas(sets, "doc_id long, own binary"), "sets")
-    return (pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b")
-            .select("a", "b", "x", "y").mapInPandas(confirmed, "a long, b long"))
-
-
-def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75,
-                    leaders: int = 4) -> DataFrame:
+    return confirmed
+
+
+def _family_links(percent: int):
+    """Compare all pairs of a tile by their full sets; yields the forest of the links found."""
+    def linked(batches):
+        for tile in runs(batches, ["family", "i", "j"]):
+            i, j = tile["i"].iat[0], tile["j"].iat[0]
+            ids, own = tile["doc_id"].to_numpy(), tile["own"].to_numpy()
+            sizes = tile["elements"].map(len).to_numpy() // 8
+            starts = np.cumsum(sizes) - sizes
+            # Elements by number, so that one look-up counts what a set shares with all others.
+            values, numbers = np.unique(np.frombuffer(b"".join(tile["elements"]), "u8"), return_inverse=True)
+            groups, marks = Groups(), np.zeros(len(values), bool)
+            for k in np.flatnonzero(own == i):
+                mine = numbers[starts[k]:starts[k] + sizes[k]]
+                marks[mine] = True
+                common = np.add.reduceat(marks[numbers], starts, dtype="i8")
+                marks[mine] = False
+                near = (100 * common >= percent * (sizes + sizes[k] - common)) & (own == j)
+                for other in ids[near].tolist():
+                    groups.link(int(ids[k]), other)
+            yield groups.forest()
+    return linked
+
+
+def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = 75) -> DataFrame:
     """Link documents whose shingle sets overlap by ``percent`` of their union.
 
     Returns one row per input row: ``doc_id``, ``n_shingles`` (set size),
@@ -175,33 +176,34 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text"))
     signed = stored(signatures(texts), "signatures")
     linkable = signed.where("n_shingles > 0 and doc_id is not null")
-    first = stored(linkable.groupBy("same").agg(F.min(F.struct("doc_id", "signature")).alias("m"))
-                   .select("same", "m.doc_id", "m.signature"), "representatives")
-    reps = first.select("doc_id", "signature")
+    reps = stored(linkable.groupBy("same").agg(F.min(F.struct("doc_id", "signature")).alias("m"))
+                  .select("same", "m.doc_id", "m.signature"), "representatives")
 
     banded = _banded(reps)
-    bucket_leaders = stored(
-        banded.groupBy("bucket").agg(
-            F.min(F.struct(F.xxhash64("doc_id", F.pmod("bucket", F.lit(leaders))), "doc_id")).alias("m"),
-            F.count("*").alias("n"))
-        .where("n > 1").select("bucket", F.col("m.doc_id").alias("leader")), "leaders")
-    members = stored(banded.join(bucket_leaders, "bucket"), "members")
-    ordered = [F.least("leader", "doc_id").alias("a"), F.greatest("leader", "doc_id").alias("b")]
-    pairs = members.where("leader <> doc_id").select(*ordered).distinct()
-    links = stored(_verified(stored(_likely(pairs, reps), "pairs"), texts, percent), "links")
-
-    groups = stored(components(links), "groups")
-    own = members.join(groups.toDF("doc_id", "g"), "doc_id", "left").select(
-        "bucket", "doc_id", "leader", F.coalesce("g", "doc_id").alias("own"))
-    lead = groups.toDF("leader", "h")
-    placed = stored(own.join(lead, "leader", "left").withColumn("lead", F.coalesce("h", "leader")).drop("h"), "placed")
-    apart = placed.where("own <> lead").selectExpr("bucket", "doc_id as x", "own as x_own")
-    rest = (placed.join(apart, "bucket").where("own <> x_own and leader <> x")
-            .select(F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct())
-    more = _verified(stored(_likely(rest, reps), "pairs"), texts, percent)
-
-    same = linkable.join(first.selectExpr("same", "doc_id as rep"), "same").where("doc_id <> rep").selectExpr("rep as a", "doc_id as b")
-    found = components(links.union(more).union(same))
+    buckets = stored(banded.groupBy("bucket").agg(F.count("*").alias("n"), F.min("doc_id").alias("first")).where("n > 1"), "buckets")
+    members = stored(banded.join(buckets, "bucket"), "members")
+    together = members.where(f"n <= {PAIRED}").groupBy("bucket").agg(F.sort_array(F.collect_set("doc_id")).alias("d"))
+    pairs = stored(together.select(F.explode(F.expr(
+        "flatten(transform(d, (a, i) -> transform(slice(d, i + 2, size(d)), b -> struct(a, b))))")).alias("p"))
+        .select("p.a", "p.b").distinct(), "pairs")
+    families = stored(components(members.where(f"n > {PAIRED}").selectExpr("first as a", "doc_id as b"))
+                      .toDF("doc_id", "family"), "families")
+
+    def sets(batches):
+        hashes = WordHashes()
+        for batch in batches:
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "elements": [shingles(t, hashes).tobytes() for t in batch["text"]]})
+
+    involved = pairs.selectExpr("a as doc_id").union(pairs.selectExpr("b")).union(families.select("doc_id")).distinct()
+    full = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+                  .mapInPandas(sets, "doc_id long, elements binary"), "sets")
+    paired = (pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").select("a", "b", "x", "y")
+              .mapInPandas(_confirmed_pairs(percent), "a long, b long"))
+    grouped = tiles(families.join(full, "doc_id"), "family", "doc_id", BLOCK).mapInPandas(
+        _family_links(percent), "a long, b long")
+    same = linkable.join(reps.selectExpr("same", "doc_id as rep"), "same").where("doc_id <> rep").selectExpr("rep as a", "doc_id as b")
+
+    found = components(paired.union(grouped).union(same))
     return (signed.join(found.toDF("doc_id", "c"), "doc_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("c", "doc_id").alias("component_id"))
             .withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True))))
