@@ -11,6 +11,8 @@ from tickflow.session import fresh_dir
 
 #: ASCII white space: blank, tab, line feed, vertical tab, form feed, carriage return.
 BLANKS = r"\x20\x09-\x0D"
+#: Links that one task joins by union-find, in about 200 MB.
+TASK_LINKS = 1_000_000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -27,10 +29,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 def word_count(text: Column) -> Column:
     """Number of words between ASCII white space; 0 for null."""
-    parts = F.split(F.coalesce(text, F.lit("")), f"[{BLANKS}]+")
-    # Only the first and last part can be empty.
-    return (F.size(parts) - (F.element_at(parts, 1) == "").cast("int")
-            - ((F.size(parts) > 1) & (F.element_at(parts, -1) == "")).cast("int")).cast("long")
+    return F.coalesce(F.regexp_count(text, F.lit(f"[^{BLANKS}]+")), F.lit(0)).cast("long")
 
 
 def gather(flat: np.ndarray, offsets: np.ndarray, picks: np.ndarray) -> np.ndarray:
@@ -66,59 +65,54 @@ class Groups:
 
 
 def _forests(batches):
-    """Union-find over a partition's links; yields every node that is not its group's smallest, with that one.
-
-    The forest is handed on and begun anew once it holds a million nodes.
-    """
+    """Union-find over a partition's links; yields every node that is not its group's smallest, with that one."""
     groups = Groups()
     for batch in batches:
         for a, b in zip(batch["a"].tolist(), batch["b"].tolist()):
             groups.link(a, b)
-        if len(groups.parent) > 1_000_000:
-            yield groups.forest()
-            groups = Groups()
     yield groups.forest()
 
 
-def _stars(edges: DataFrame) -> bool:
-    """Whether every node on the left has one link only, and none of them stands on the right."""
-    ends = edges.select(F.explode(F.expr("array(struct(a as x, 1 as left), struct(b as x, 0 as left))")).alias("e"))
-    return (ends.groupBy("e.x").agg(F.sum("e.left").alias("left"), F.min("e.left").alias("least"))
-            .where("left > 1 or (left = 1 and least = 0)").isEmpty())
-
-
 def components(links: DataFrame) -> DataFrame:
     """Connected components of the undirected links ``(a, b)``: one ``(node, component_id)`` per node.
 
-    ``component_id`` is the smallest node that can be reached.  Links are
-    shrunk to forests by union-find inside the tasks, which solves small
-    inputs at once.  Larger ones then go through passes that contract every
-    node into the neighbour that comes first in a random order and so remove
-    a constant share of the nodes: the number of passes grows with the
-    logarithm of the largest component, and no pass gathers links outside the
-    cluster.  Nodes without links are not in the result.
+    ``component_id`` is the smallest node that can be reached.  Tasks of up to
+    ``TASK_LINKS`` links shrink them to forests by union-find; one such task
+    solves a small input.  Larger ones go through passes that also contract
+    every node into the neighbour that comes first in a random order, which
+    removes a constant share of the nodes each time, until one task can take
+    the rest.  No pass gathers links outside the cluster.  Nodes without links
+    are not in the result.
     """
-    edges = stored(links.select("a", "b").where("a <> b").hint("rebalance").mapInPandas(_forests, "a long, b long"), "links")
-    labels = edges.selectExpr("a as node").union(edges.selectExpr("b")).distinct().withColumn("root", F.col("node"))
-
-    def moved(labels: DataFrame, to: DataFrame) -> DataFrame:
-        return labels.join(to.toDF("root", "to"), "root", "left").select("node", F.coalesce("to", "root").alias("root"))
-
-    turn = 0
-    while not _stars(edges):
+    edges = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    labels, turn = None, 0
+    while True:
+        tasks = edges.count() // TASK_LINKS + 1
+        edges = stored(edges.repartition(tasks).mapInPandas(_forests, "a long, b long"), "forest")
+        if labels is None:
+            labels = edges.selectExpr("a as node").union(edges.selectExpr("b")).distinct().withColumn("root", F.col("node"))
+        if tasks == 1:
+            break
         turn += 1
         rank = F.struct(F.xxhash64("b", F.lit(turn)), F.col("b"))
         both = edges.union(edges.selectExpr("b", "a")).union(edges.selectExpr("a", "a")).union(edges.selectExpr("b", "b"))
         hooks = stored(both.groupBy("a").agg(F.min(rank).alias("m")).select("a", F.col("m.b").alias("to")), "hooks")
-        labels = stored(moved(labels, hooks), "labels")
-        edges = stored(
-            edges.join(hooks.toDF("a", "x"), "a").join(hooks.toDF("b", "y"), "b").where("x <> y")
-            .selectExpr("x as a", "y as b").hint("rebalance").mapInPandas(_forests, "a long, b long"), "links")
-    labels = stored(moved(labels, edges), "labels")
+        labels = stored(_moved(labels, hooks), "labels")
+        edges = stored(edges.join(hooks.toDF("a", "x"), "a").join(hooks.toDF("b", "y"), "b").where("x <> y")
+                       .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "links")
+    labels = _moved(labels, edges)
+    if turn == 0:
+        return labels.withColumnRenamed("root", "component_id")
+    labels = stored(labels, "labels")
     smallest = stored(labels.groupBy("root").agg(F.min("node").alias("component_id")), "roots")
     return labels.join(smallest, "root").select("node", "component_id")
 
 
+def _moved(labels: DataFrame, to: DataFrame) -> DataFrame:
+    """Labels with every root replaced by the node that ``to`` names for it, if any."""
+    return labels.join(to.toDF("root", "to"), "root", "left").select("node", F.coalesce("to", "root").alias("root"))
+
+
 def tiles(rows: DataFrame, group: str, member: str, block: int) -> DataFrame:
     """Deal the members of every group of two or more into blocks, and pair up the blocks.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickflow.llm import blocks, bpe, lattice, minhash, mixing, quality, rules, secrets, urls, warc
-from tickflow.llm.common import word_count
+from tickflow.llm.common import stored, word_count
 from tickflow.session import fresh_dir
 from tickflow.sources.tables import read_parquet, table_path
 
@@ -66,7 +66,7 @@ def link_similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix takes of every document, so that each source meets its share."""
     sizes = read(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
-    return mixing.mix(sizes).select("row.doc_id", "size", "source_size", "target",
+    return mixing.mix(stored(sizes, "sizes")).select("row.doc_id", "size", "source_size", "target",
                                     (F.col("size") * F.col("copies")).alias("taken"), "copies")
 
 
