@@ -218,5 +218,6 @@ def read(manifest: DataFrame, folder: str) -> DataFrame:
         columns = zip(*out) if out else [[] for _ in fields]
         return pa.RecordBatch.from_arrays([pa.array(c, t) for c, (_, t) in zip(columns, fields)], [n for n, _ in fields])
 
-    return manifest.select("file").repartition("file").mapInArrow(
+    # One task for each file; the list itself is so short that Spark would put it into one.
+    return manifest.select("file").repartition(max(1, manifest.count())).mapInArrow(
         rows, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long, url string, payload binary")
