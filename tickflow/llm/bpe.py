@@ -28,7 +28,7 @@ _WS = r"\t-\r\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          rf"| ?[^{_WS}\p{{L}}\p{{N}}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
 #: Words that every task holds; all others are joined.
-HEAD_WORDS = 131_072
+HEAD_WORDS = 65_536
 #: Position of the row that carries a text's frame of frequent words; it sorts after all positions.
 _FRAME = 2**31 - 1
 
