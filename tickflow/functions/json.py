@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 CORRUPT = "_corrupt_record"
+ISO_TIME = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\d{2}(:?\d{2})?)$"
 
 # Parser options: reject single-quoted strings, which JSON does not allow,
 # and keep the text of anything that does not parse.
@@ -27,38 +28,46 @@ def parse_object(text: Column, schema: T.StructType) -> Column:
 
 
 def is_object(text: Column, parsed: Column) -> Column:
-    """True when ``text`` is one complete JSON object.
-
-    ``parsed`` is ``parse_object(text, ...)``.  A clean parse settles it;
-    when the parse flagged the text (possibly only because a field's type
-    did not fit the schema) the object's keys are read to decide.  The
-    reader accepts a valid object followed by trailing text, so the trimmed
-    text must also start with ``{`` and end with ``}``.
+    """True when ``text`` is exactly one complete JSON object, with any JSON white space around it.
+
+    The reader stops after the first complete value and ignores what follows.
+    So the text is read as one field of a larger object that ends in a field
+    named after the text's own hash: only if nothing but white space follows
+    the value are these two the fields found.  ``parsed`` is
+    ``parse_object(text, ...)``; a clean parse also rules out single quotes,
+    and where it was flagged, maybe only because a field's type did not fit,
+    a parse without typed fields decides on those.
     """
-    trimmed = F.trim(text)
-    well_formed = F.when(parsed[CORRUPT].isNull(), F.lit(True)) \
-        .otherwise(F.json_object_keys(text).isNotNull())
-    return (
-        text.isNotNull()
-        & trimmed.startswith("{")
-        & trimmed.endswith("}")
-        & F.coalesce(well_formed, F.lit(False))
-    )
+    last = F.concat(F.lit("k"), F.xxhash64(text).cast("string"))
+    whole = F.json_object_keys(F.concat(F.lit('{"value":'), text, F.lit(',"'), last, F.lit('":0}')))
+    untyped = parse_object(text, T.StructType([T.StructField("value", T.StringType())]))
+    strict = parsed[CORRUPT].isNull() | untyped[CORRUPT].isNull()
+    return F.coalesce(text.rlike(r"^[ \t\r\n]*\{") & (whole == F.array(F.lit("value"), last)) & strict, F.lit(False))
 
 
 def number_literal(text: Column, key: str) -> Column:
-    """The literal text of a top-level number field, as written in the JSON.
+    """The text of a top-level number field, as written in the JSON; empty if there is none.
 
     Used only to tell integer literals (``10``) from decimal ones (``10.0``)
     when a number is printed back; the value itself comes from the parser.
     """
-    pattern = '"' + key + r'"\s*:\s*(-?[0-9][0-9.eE+\-]*)'
-    return F.regexp_extract(text, pattern, 1)
+    field = parse_object(text, T.StructType([T.StructField(key, T.StringType())]))[key]
+    return F.coalesce(F.regexp_extract(field, r"^-?[0-9][0-9.eE+\-]*$", 0), F.lit(""))
+
+
+def string_field(text: Column, key: str) -> Column:
+    """A top-level field's value if it is a string, else null."""
+    value = F.try_variant_get(F.try_parse_json(text), f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def parse_iso_time(text: Column) -> Column:
-    """ISO-8601 text, with or without an offset, as a UTC timestamp; null if invalid."""
-    return F.try_to_timestamp(text)
+    """A full ISO-8601 date and time with its offset, as a UTC timestamp; null for anything else.
+
+    The cast alone would also take ``2026``, ``12:30`` (as of today), times
+    without an offset and region names.
+    """
+    return F.when(text.rlike(ISO_TIME), F.try_to_timestamp(text))
 
 
 def parse_once(df, text: str, schema: T.StructType, fields: dict):

@@ -13,22 +13,21 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow import schemas
-from tickflow.functions.json import parse_once
+from tickflow.functions.json import PARSE_OPTIONS, parse_once, string_field
 from tickflow.functions.time import day_of
-from tickflow.operators.joins import join_small
 from tickflow.operators.sequence import consecutive_pairs
 
 # Envelope read only to validate the text and find its type: a string
 # field accepts any JSON value, so no frame is rejected for its shape.
 _ENVELOPE = T.StructType([T.StructField("type", T.StringType())])
+_ELEMENTS = T.StructType([*_ENVELOPE.fields, T.StructField("data", T.ArrayType(T.StringType()))])
 _DATA_SIZE = T.StructType([T.StructField("data", T.ArrayType(T.StringType()))])
 
 
 def frame_report(frames: DataFrame) -> DataFrame:
     """Per frame: whether it parses, its type when it is a string, and its element count."""
     def frame_type(env, ok):
-        type_is_string = F.regexp_extract(F.col("raw"), r'"type"\s*:\s*(.)', 1) == '"'
-        return F.when(ok & type_is_string, env["type"])
+        return F.when(ok, string_field(F.col("raw"), "type"))
 
     def n_elements(env, ok):
         n = F.when(ok, F.size(F.from_json(F.col("raw"), _DATA_SIZE)["data"])).cast("int")
@@ -44,11 +43,13 @@ def frame_report(frames: DataFrame) -> DataFrame:
 
 def flatten_frames(frames: DataFrame) -> DataFrame:
     """One typed row per element of every trade frame, stamped with the arrival time."""
-    staged = parse_once(frames.select("frame_no", "received_at", "raw"), "raw", schemas.FRAME, {
+    staged = parse_once(frames.select("frame_no", "received_at", "raw"), "raw", _ELEMENTS, {
         "data": lambda f, ok: F.when(ok & (f["type"] == "trade"), f["data"]),
     })
-    elems = staged.where(F.col("data").isNotNull()).select(
-        "frame_no", "received_at", F.posexplode("data").alias("elem_index", "e"))
+    # Elements are read one by one, so that one which is not an object leaves the others alone.
+    texts = staged.where(F.col("data").isNotNull()).select(
+        "frame_no", "received_at", F.posexplode("data").alias("elem_index", "text"))
+    elems = texts.select("*", F.from_json("text", schemas.FRAME["data"].dataType.elementType, PARSE_OPTIONS).alias("e"))
     return elems.select(
         "frame_no", F.col("elem_index").cast("int"),
         F.col("e.s").alias("symbol"), F.col("e.p").alias("price"), F.col("e.v").alias("volume"),
@@ -72,7 +73,7 @@ def to_messages(elements: DataFrame) -> DataFrame:
 def publish_feed_trades(frames: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Trade messages for watchlist symbols, one per trade element, ready for the topic."""
     elems = flatten_frames(frames)
-    watched = join_small(elems, watchlist.select("symbol").distinct(), "symbol", "left_semi")
+    watched = elems.join(watchlist.select("symbol"), "symbol", "left_semi")
     return to_messages(watched).select("frame_no", "elem_index", "key", "symbol", "price",
                                        "volume", "vendor_ts", "ingested_at", "value")
 

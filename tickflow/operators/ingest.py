@@ -24,8 +24,9 @@ OFFSET_BITS = 44
 
 
 def record_id(partition: Column, offset: Column) -> Column:
-    """Stable 64-bit id of a topic record."""
-    return F.shiftleft(partition.cast("long"), OFFSET_BITS) + offset
+    """Stable 64-bit id of a topic record; an offset that does not fit is an error, not another record's id."""
+    fits = F.when(offset >= 1 << OFFSET_BITS, F.raise_error(F.lit(f"offset of 2^{OFFSET_BITS} or more")).cast("long"))
+    return F.shiftleft(partition.cast("long"), OFFSET_BITS) + F.coalesce(fits, offset)
 
 
 def conform(parsed: DataFrame) -> DataFrame:

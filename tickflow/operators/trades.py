@@ -401,10 +401,9 @@ def symbol_case_variants(trades: DataFrame) -> DataFrame:
 
 def watchlist_coverage(watchlist: DataFrame, trades: DataFrame) -> DataFrame:
     """Every watched symbol with its stored trade count and last ingest time."""
-    from tickflow.operators.joins import join_small
     per_symbol = trades.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("trades"), F.max("ingested_at").alias("last_at"))
-    joined = join_small(per_symbol, watchlist.select("symbol", "asset_class"), "symbol", "right")
+    joined = per_symbol.join(watchlist.select("symbol", "asset_class"), "symbol", "right")
     return joined.select("symbol", "asset_class",
                          F.coalesce(F.col("trades"), F.lit(0)).alias("trades"), "last_at")
 
@@ -419,10 +418,9 @@ ON w.symbol = t.symbol
 
 def unlisted_symbols(watchlist: DataFrame, trades: DataFrame) -> DataFrame:
     """Traded symbols that are not on the watchlist, with their counts and volume."""
-    from tickflow.operators.joins import join_small
     per_symbol = trades.groupBy("symbol").agg(
         F.count(F.lit(1)).alias("trades"), F.sum("volume").alias("volume"))
-    return join_small(per_symbol, watchlist.select("symbol"), "symbol", "left_anti")
+    return per_symbol.join(watchlist.select("symbol"), "symbol", "left_anti")
 
 
 UNLISTED_SYMBOLS_SQL = """

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -226,14 +227,11 @@ def retained_records(spark, folder):
 def load_topic(spark: SparkSession, records: DataFrame, root: str, batch_id: int = 0) -> dict:
     """Load one batch of topic records into the trades and rejects tables under ``root``.
 
-    Both tables are created if absent.  The batch is written to its own
-    partition of each table and replaces it on a rerun, so loading the same
-    batch twice adds nothing.  Returns the table paths.
+    Loading the same batch twice adds nothing, and a load that was cut off
+    is made good by the next one.  Returns the table paths.
     """
     trades_path = os.path.join(root, "trades")
     rejects_path = os.path.join(root, "rejects")
-    tb.ensure_table(records.sparkSession, trades_path, _with_batch(schemas.TRADES), ["batch"])
-    tb.ensure_table(records.sparkSession, rejects_path, _with_batch(schemas.REJECTS), ["batch"])
     conformed = ing.conformed_records(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stored = ing.as_trades_table(ing.stored_rows(conformed))
@@ -244,10 +242,6 @@ def load_topic(spark: SparkSession, records: DataFrame, root: str, batch_id: int
     return {"trades": trades_path, "rejects": rejects_path}
 
 
-def _with_batch(schema: T.StructType) -> T.StructType:
-    return T.StructType(list(schema.fields) + [T.StructField("batch", T.LongType())])
-
-
 def _position(id_col):
     """(partition, offset) packed into a trade id."""
     return [F.shiftright(id_col, ing.OFFSET_BITS).cast("int").alias("partition"),
@@ -267,7 +261,6 @@ def reject_trade_records(spark, folder):
 
 def store_alerts(alerts: DataFrame, path: str, batch_id: int = 0) -> None:
     """Append detected alerts to the alerts table at ``path``, with row ids, idempotently."""
-    tb.ensure_table(alerts.sparkSession, path, _with_batch(schemas.ALERTS), ["batch"])
     rows = al.alert_ids(alerts).select("id", "symbol", "alert_type", "message", "price", "created_at")
     tb.write_batch(rows, path, batch_id)
 
@@ -326,8 +319,8 @@ def publish_feed_trades(spark, folder):
         .write.mode("errorifexists").partitionBy("partition").parquet(out)
     fr.unparsed_frames(frames).agg(F.count(F.lit(1)).alias("invalid_frames")) \
         .write.mode("errorifexists").parquet(os.path.join(root, "invalid_frames"))
-    return spark.read.parquet(out).select("frame_no", "elem_index", "key", "symbol", "price",
-                                          "volume", "vendor_ts", "ingested_at", "value")
+    # With a schema, since a topic without messages has no files to take it from.
+    return spark.read.schema(msgs.schema).parquet(out).select(msgs.columns)
 
 
 # ---- table maintenance ---------------------------------------------------
@@ -338,31 +331,34 @@ TRADES_BY_DAY = T.StructType(list(schemas.TRADES.fields) + [T.StructField("day",
 def partition_trades_by_day(spark, folder):
     """Rewrite trades partitioned by UTC day of ingest; each run is a complete new version."""
     out = os.path.join(fresh_dir(spark, "partition_trades_by_day"), "trades")
-    return spark.read.schema(TRADES_BY_DAY).parquet(rewrite_by_day(_trades(spark, folder), out))
+    rewrite_by_day(_trades(spark, folder), out)
+    return spark.read.schema(TRADES_BY_DAY).parquet(current_version(spark, out))
 
 
 def rewrite_by_day(trades: DataFrame, out: str) -> str:
-    """Write ``trades`` partitioned by UTC day as a new version under ``out``.
+    """Write ``trades`` partitioned by UTC day as a new version under ``out`` and return its path.
 
-    Every run writes a complete table to ``out/version=<n>`` (n one above
-    the newest version present) and returns its path, so a rerun never adds
-    to an earlier version and nothing already stored is removed.  Rows are
-    sorted by symbol and time within each day so Parquet statistics prune
-    symbol and time filters too.
+    Every run writes a complete table.  ``current_version`` names the newest
+    finished one, so a rerun never adds to an earlier version, a run that was
+    cut off changes nothing, and nothing stored is removed.  A busy day is
+    split over several tasks.  Rows are sorted by symbol and time so that
+    Parquet statistics prune symbol and time filters too.
     """
-    spark = trades.sparkSession
-    n = 0
-    while tb.table_exists(spark, os.path.join(out, f"version={n}")):
-        n += 1
-    target = os.path.join(out, f"version={n}")
+    version = max(tb.finished_batches(trades.sparkSession, out, "version"), default=-1) + 1
+    target = os.path.join(out, f"version={version}", f"attempt=a{uuid.uuid4().hex}")
     (trades.withColumn("day", F.to_date("ingested_at"))
-     .repartition("day")
-     .sortWithinPartitions("symbol", "ingested_at")
-     .write.mode("errorifexists")
-     .partitionBy("day").parquet(target))
+     .hint("rebalance", "day")
+     .sortWithinPartitions("day", "symbol", "ingested_at")
+     .write.partitionBy("day").parquet(target))
     return target
 
 
+def current_version(spark: SparkSession, out: str) -> str:
+    """Path of the newest finished version that ``rewrite_by_day`` wrote under ``out``."""
+    versions = tb.finished_batches(spark, out, "version")
+    return versions[max(versions)]
+
+
 def upsert_latest_prices(spark, folder):
     """Merge the trades table into a latest-price table one storage week at a time.
 
@@ -371,18 +367,20 @@ def upsert_latest_prices(spark, folder):
     Every version of the table is written, and the last one is returned.
     """
     from tickflow.operators.history import merge_latest
-    trades = _trades(spark, folder).withColumn("_week", F.date_trunc("week", "stored_at"))
-    weeks = [r[0] for r in trades.select("_week").distinct().orderBy("_week").collect()]
+    trades = _trades(spark, folder)
+    weeks = [r[0] for r in trades.select(F.date_trunc("week", "stored_at").alias("week")).distinct().orderBy("week").collect()]
     root = fresh_dir(spark, "upsert_latest_prices")
     current = None
     for version, week in enumerate(weeks + weeks[-1:]):
-        batch = trades.where(F.col("_week") == F.lit(week)).drop("_week")
+        # Bounds on the stored column itself reach the scan, which then skips the other weeks.
+        start = F.lit(week)
+        batch = trades.where((F.col("stored_at") >= start) & (F.col("stored_at") < start + F.expr("interval 7 days")))
         merged = merge_latest(current, batch)
         path = os.path.join(root, f"v{version:05d}")
         merged.write.mode("errorifexists").parquet(path)
         current = spark.read.parquet(path)
     if current is None:
-        return merge_latest(None, trades.drop("_week"))
+        return merge_latest(None, trades)
     return current
 
 

@@ -110,8 +110,7 @@ def streaming_frames_to_topic(spark, folder):
     out = os.path.join(root, "topic")
     frames = _stream(spark, folder, "feed_frames", schemas.FEED_FRAMES)
     _run(frames_to_topic(frames, tb.read_watchlist(spark, folder), out, os.path.join(root, "checkpoint")))
-    return spark.read.parquet(out).select("frame_no", "elem_index", "key", "symbol", "price",
-                                          "volume", "vendor_ts", "ingested_at", "value")
+    return spark.read.schema(schemas.MESSAGES).parquet(out)
 
 
 def run_all_branches(spark, folder):

@@ -79,3 +79,16 @@ REJECTS = T.StructType([
 # Limits of the stored trade table.
 SYMBOL_MAX_LENGTH = 10
 PRICE_TYPE = T.DecimalType(12, 4)
+
+#: Published trade messages, as they lie in a file-backed topic.
+MESSAGES = T.StructType([
+    T.StructField("frame_no", T.LongType()),
+    T.StructField("elem_index", T.IntegerType()),
+    T.StructField("key", T.StringType()),
+    T.StructField("symbol", T.StringType()),
+    T.StructField("price", T.DoubleType()),
+    T.StructField("volume", T.DoubleType()),
+    T.StructField("vendor_ts", T.LongType()),
+    T.StructField("ingested_at", T.TimestampType()),
+    T.StructField("value", T.StringType()),
+])

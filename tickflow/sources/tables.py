@@ -8,8 +8,8 @@ keeps filter pushdown on time columns.
 from __future__ import annotations
 
 import os
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,48 +49,45 @@ def read_watchlist(spark: SparkSession, folder: str) -> DataFrame:
     return read_parquet(spark, table_path(folder, "watchlist"), schemas.WATCHLIST)
 
 
-def table_exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
+def finished_batches(spark: SparkSession, path: str, key: str = "batch") -> dict[int, str]:
+    """Folder of one finished attempt for every batch stored at ``path``.
 
-def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
-                 partition_by: list[str] | None = None) -> None:
-    """Create an empty table with ``schema`` at ``path`` unless one exists."""
-    if table_exists(spark, path):
-        return
-    writer = spark.createDataFrame([], schema).write.mode("ignore")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    Spark puts a ``_SUCCESS`` file into a folder once all of a write's files
+    are in place, so a write that was cut off never counts.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(os.path.join(path, f"{key}=*", "attempt=*", "_SUCCESS"))
+    store = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    folders = sorted(str(f.getPath().getParent().toString()) for f in store.globStatus(jvm_path) or [])
+    return {int(f.rsplit(f"{key}=", 1)[1].split("/")[0]): f for f in reversed(folders)}
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int, batch_column: str = "batch") -> bool:
-    """Write one batch so that writing it again adds nothing.
+def write_batch(df: DataFrame, path: str, batch_id: int, key: str = "batch") -> bool:
+    """Write one batch so that writing it again adds nothing, wherever an earlier write stopped.
 
-    Each batch lands in its own ``batch=<id>`` partition.  The partition only
-    appears when the write commits, so if it is already there the batch was
-    written before and is skipped; nothing is ever deleted or replaced.
-    Returns whether the batch was written.
+    Every attempt gets a folder of its own, and readers take one finished
+    attempt of each batch.  A batch that has one is skipped.  Nothing is ever
+    deleted or replaced.  Returns whether the batch was written.
     """
-    target = os.path.join(path, f"{batch_column}={int(batch_id)}")
-    if table_exists(df.sparkSession, target):
+    if int(batch_id) in finished_batches(df.sparkSession, path, key):
         return False
-    (df.withColumn(batch_column, F.lit(int(batch_id)).cast("long"))
-       .write.mode("append")
-       .partitionBy(batch_column)
-       .parquet(path))
+    df.write.parquet(os.path.join(path, f"{key}={int(batch_id)}", f"attempt=a{uuid.uuid4().hex}"))
     return True
 
 
-def read_batches(spark: SparkSession, path: str, schema: T.StructType,
-                 batch_column: str = "batch") -> DataFrame:
-    """Read a table written by ``write_batch``; the batch column is dropped."""
-    full = T.StructType(list(schema.fields) + [T.StructField(batch_column, T.LongType())])
-    return spark.read.schema(full).parquet(path).drop(batch_column)
+def read_log(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All finished batches of a table written by ``write_batch``, with their number in ``batch``."""
+    folders = list(finished_batches(spark, path).values())
+    if not folders and schema is not None:
+        return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
+    reader = spark.read.option("basePath", path)
+    if schema is not None:
+        reader = reader.schema(T.StructType([*schema.fields, T.StructField("batch", T.LongType())]))
+    return reader.parquet(*folders).drop("attempt")
+
+
+def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a table written by ``write_batch``; it is empty, with its schema, before the first batch."""
+    return read_log(spark, path, schema).drop("batch")
 
 
 def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:

@@ -2,8 +2,8 @@
 
 No watermark is set: every trade counts, however late, so the state holds
 one row per group for all of history.  Changed groups are written after
-each micro-batch to a change log partitioned by batch id; a rerun batch
-replaces its own partition, and the current value of a group is its row
+each micro-batch to a change log partitioned by batch id; a batch that
+runs again adds nothing, and the current value of a group is its row
 from the newest batch.
 """
 
@@ -29,7 +29,7 @@ def _start(df: DataFrame, path: str, checkpoint: str, mode: str, trigger: dict |
 
 def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
     """Current value of every group in a change log: its row from the newest batch."""
-    log = spark.read.parquet(path)
+    log = tb.read_log(spark, path)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     newest = F.max_by(F.struct(*values), F.col("batch")).alias("v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -58,7 +58,7 @@ def live_summary(trades: DataFrame, path: str, checkpoint: str, trigger: dict |
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """The summary published by the newest micro-batch."""
-    log = spark.read.parquet(path)
+    log = tb.read_log(spark, path)
     newest = log.agg(F.max("batch")).scalar()
     return log.where(F.col("batch") == newest).drop("batch")
 

@@ -56,15 +56,11 @@ def ingest_stream(records: DataFrame, root: str, checkpoint: str,
     """Keep the trades table under ``root`` current from a record stream.
 
     Records are deduplicated by position in state, conformed, and each
-    micro-batch is written to its own partition of the trades and rejects
-    tables, replacing it if the batch runs again.
+    micro-batch is written to the trades and rejects tables once, however
+    often it runs.
     """
-    spark = records.sparkSession
     trades_path = os.path.join(root, "trades")
     rejects_path = os.path.join(root, "rejects")
-    from tickflow.plans.batch import _with_batch
-    tb.ensure_table(spark, trades_path, _with_batch(schemas.TRADES), ["batch"])
-    tb.ensure_table(spark, rejects_path, _with_batch(schemas.REJECTS), ["batch"])
 
     def write(batch: DataFrame, batch_id: int) -> None:
         conformed = ing.conform(parse_messages(batch)).persist()

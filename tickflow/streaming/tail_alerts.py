@@ -43,10 +43,6 @@ TAIL = T.StructType([
 ARRIVAL_BUCKET_BITS = 32  # about 71 minutes of appended_at per bucket
 
 
-def _tail_path(root: str, batch_id: int) -> str:
-    return os.path.join(root, f"batch={int(batch_id)}")
-
-
 def detect_batch(batch: DataFrame, tail: DataFrame | None, window_seconds: int,
                  pct: float, mult: float) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Alerts of one micro-batch, the window tail it leaves, and the cached rows behind both."""
@@ -84,22 +80,17 @@ def alert_stream(records: DataFrame, path: str, checkpoint: str,
 
     The window tails live beside the checkpoint, one folder per batch id.
     """
-    from tickflow import schemas
-    from tickflow.plans.batch import _with_batch, store_alerts
+    from tickflow.plans.batch import store_alerts
     spark = records.sparkSession
-    tb.ensure_table(spark, path, _with_batch(schemas.ALERTS), ["batch"])
     tails = os.path.join(checkpoint, "window_tails")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        previous = _tail_path(tails, batch_id - 1)
-        tail = spark.read.schema(TAIL).parquet(previous) \
-            if batch_id > 0 and tb.table_exists(spark, previous) else None
+        previous = tb.finished_batches(spark, tails).get(batch_id - 1)
+        tail = spark.read.schema(TAIL).parquet(previous) if previous else None
         alerts, next_tail, cached = detect_batch(batch, tail, window_seconds, pct, mult)
         try:
             store_alerts(alerts, path, batch_id)
-            target = _tail_path(tails, batch_id)
-            if not tb.table_exists(spark, target):
-                next_tail.write.mode("errorifexists").parquet(target)
+            tb.write_batch(next_tail, tails, batch_id)
         finally:
             cached.unpersist()
 
