@@ -27,8 +27,8 @@ _WS = r"\t-\r\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205
 #: The vocabulary's split pattern.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          rf"| ?[^{_WS}\p{{L}}\p{{N}}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
-#: Words that every task holds; all others are joined.
-HEAD_WORDS = 65_536
+#: Most words that every task holds, in about 30 MB; all others are joined.
+HEAD_WORDS = 1_000_000
 #: Position of the row that carries a text's frame of frequent words; it sorts after all positions.
 _FRAME = 2**31 - 1
 
@@ -107,21 +107,41 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
     texts = texts.withColumn("key", F.xxhash64("text"))
     vocabulary = encode_vocabulary(texts, "text", ranks)
 
-    # The head is bounded by head_words, whatever the size of the corpus.
-    top = vocabulary.orderBy(F.desc("n"), "word").limit(head_words).toPandas()
+    # Words are counted by size of their count, so that the head holds whole classes and stays within its bound.
+    size = F.floor(F.log2(F.col("n").cast("double")) * 16).cast("int")
+    left, cut = head_words, None
+    for row in vocabulary.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
+        left -= row["count"]
+        if left < 0:
+            break
+        cut = row["size"]
+    in_head = size >= cut if cut is not None else F.lit(False)
+    top = vocabulary.where(in_head).select("word", "ids").toArrow().combine_chunks()
+    sizes = pc.binary_length(top["ids"]).to_numpy().astype("int64") // 4
     head = spark.sparkContext.broadcast((
-        top["word"].tolist(),
-        np.frombuffer(b"".join(top["ids"]), "<u4"),
-        np.concatenate([[0], np.cumsum(top["ids"].map(len).to_numpy(dtype="int64") // 4)]).astype("int64")))
-    last = top.iloc[-1] if len(top) else {"n": 0, "word": ""}
-    in_head = (F.col("n") > int(last["n"])) | ((F.col("n") == int(last["n"])) & (F.col("word") <= F.lit(last["word"])))
+        pa.array(top["word"].to_pylist(), pa.string()), np.frombuffer(b"".join(top["ids"].to_pylist()), "<u4"),
+        np.concatenate([[0], np.cumsum(sizes)]).astype("int64")))
+    del top
+
+    def coded(batch):
+        """The batch's words in one array, their places in the head (-1: not there) and the texts' bounds."""
+        words = batch.column("words")
+        flat = words.flatten()
+        codes = pc.fill_null(pc.index_in(flat, value_set=head.value[0]), -1).to_numpy(zero_copy_only=False)
+        return flat, codes, np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]).astype(int)
+
+    def rare_words(batches):
+        for batch in batches:
+            flat, codes, ends = coded(batch)
+            places = np.flatnonzero(codes < 0)
+            rows = np.searchsorted(ends, places, side="right") - 1
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id").take(pa.array(rows)), batch.column("key").take(pa.array(rows)),
+                 pa.array(places - ends[rows], pa.int32()), flat.take(pa.array(places))], ["id", "key", "pos", "word"])
 
     def frames(batches):
-        known = pa.array(head.value[0], pa.string())
         for batch in batches:
-            words = batch.column("words")
-            codes = pc.fill_null(pc.index_in(words.flatten(), value_set=known), -1).to_numpy(zero_copy_only=False)
-            ends = np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]).astype(int)
+            _, codes, ends = coded(batch)
             blobs = [zlib.compress(codes[a:b].astype("<i4").reshape(-1, 1).view("u1").T.tobytes(), 1)
                      for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
@@ -129,10 +149,9 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
                  pa.array(blobs, pa.binary())], ["id", "key", "pos", "ids"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    framed = texts.select("id", "key", pretokens(F.col("text")).alias("words")).mapInArrow(
-        frames, f"id {id_type}, key long, pos int, ids binary")
-    rare = (texts.select("id", "key", F.posexplode(pretokens(F.col("text"))).alias("pos", "word"))
-            .join(F.broadcast(vocabulary.where(in_head).select("word")), "word", "left_anti")
+    split = texts.select("id", "key", pretokens(F.col("text")).alias("words"))
+    framed = split.mapInArrow(frames, f"id {id_type}, key long, pos int, ids binary")
+    rare = (split.mapInArrow(rare_words, f"id {id_type}, key long, pos int, word string")
             .join(vocabulary.where(~in_head).select("word", "ids"), "word")
             .select("id", "key", "pos", "ids"))
 
