@@ -117,7 +117,7 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
         cut = row["size"]
     in_head = size >= cut if cut is not None else F.lit(False)
     # Frequent words come first, so that most places are small numbers, which pack well.
-    top = vocabulary.where(in_head).orderBy(F.desc("n"), "word").select("word", "ids").toArrow().combine_chunks()
+    top = vocabulary.where(in_head).toArrow().sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
     sizes = pc.binary_length(top["ids"]).to_numpy().astype("int64") // 4
     head = spark.sparkContext.broadcast((
         pa.array(top["word"].to_pylist(), pa.string()), np.frombuffer(b"".join(top["ids"].to_pylist()), "<u4"),
