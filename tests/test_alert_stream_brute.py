@@ -8,8 +8,13 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from tests.test_streams import run_in_two_rounds
+from tickflow import schemas
 from tickflow.plans import streams
+from tickflow.plans.batch import read_alert_positions
 from tickflow.sources import tables as tb
+from tickflow.streaming import tail_alerts
+from tickflow.streaming.sources import file_stream
 
 UTC = dt.timezone.utc
 
@@ -67,29 +72,17 @@ def test_alert_stream_matches_python(spark, sf_dir, odd_dir, which):
     assert got == expected
 
 
-@pytest.mark.parametrize("parts", [3, 7])
-def test_detectors_agree_on_split_landed_topic(spark, odd_dir, tmp_path, parts):
-    """Both streaming detectors, fed the topic in several files, give the Python result."""
-    import os
-    import pyarrow.parquet as pq
-    from tickflow import schemas
-    from tickflow.plans.batch import read_alert_positions
-    from tickflow.streaming import alerts as keyed
-    from tickflow.streaming import tail_alerts
-    from tickflow.streaming.sources import file_stream
-    table = pq.read_table(tb.table_path(odd_dir, "topic_records")).sort_by("appended_at")
-    landing = str(tmp_path / "landing")
-    os.makedirs(landing)
-    size = (table.num_rows + parts - 1) // parts
-    for i in range(parts):
-        pq.write_table(table.slice(i * size, size), os.path.join(landing, f"part-{i:04d}.parquet"))
-    expected = python_stream_alerts(spark, odd_dir)
-    for detector in (tail_alerts, keyed):
-        out, ck = str(tmp_path / f"alerts-{detector.__name__}"), str(tmp_path / f"ck-{detector.__name__}")
-        src = file_stream(spark, landing, schemas.TOPIC_RECORDS, max_files_per_trigger=2)
-        q = detector.alert_stream(src, out, ck)
-        q.awaitTermination()
-        assert q.exception() is None
-        got = {(r.partition, r.offset, r.alert_type, r.message, r.created_at)
-               for r in read_alert_positions(spark, out).collect()}
-        assert got == expected, detector.__name__
+@pytest.mark.parametrize("parts", [2, 3, 7])
+def test_alerts_do_not_depend_on_how_files_land(spark, odd_dir, tmp_path, parts):
+    """The table's rows are not in order of arrival, so later files hold trades that belong before judged ones."""
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "alerts")
+
+    def start():
+        source = file_stream(spark, landing, schemas.TOPIC_RECORDS, max_files_per_trigger=2)
+        return tail_alerts.alert_stream(source, out, str(tmp_path / "checkpoint"))
+
+    run_in_two_rounds(tb.table_path(odd_dir, "topic_records"), landing, parts, start)
+    got = [(r.partition, r.offset, r.alert_type, r.message, r.created_at)
+           for r in read_alert_positions(spark, out).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == python_stream_alerts(spark, odd_dir)

@@ -16,6 +16,9 @@ from pyspark.sql import types as T
 
 from tickflow import schemas
 
+#: Folder beside a table's batches that notes which keys a batch states anew.
+RESTATED = "restated"
+
 
 def table_path(folder: str, name: str) -> str:
     """Path of a table stored as ``<folder>/<name>.parquet``."""
@@ -90,6 +93,28 @@ def read_batches(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return read_log(spark, path, schema).drop("batch")
 
 
+def restate(keys: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """Note the keys whose rows batch ``batch_id`` will state anew, and return the note as stored."""
+    notes = os.path.join(path, RESTATED)
+    write_batch(keys, notes, batch_id)
+    return keys.sparkSession.read.schema(keys.schema).parquet(finished_batches(keys.sparkSession, notes)[batch_id])
+
+
+def read_restated(spark: SparkSession, path: str, schema: T.StructType, key: str) -> DataFrame:
+    """Read a table whose batches may state a key anew: rows of the key's earlier batches then no longer count.
+
+    A note counts once its own batch is finished, so after a stop between
+    the two the earlier rows still stand.
+    """
+    if not finished_batches(spark, os.path.join(path, RESTATED)):
+        return read_batches(spark, path, schema)
+    newest = max(finished_batches(spark, path), default=-1)
+    since = (read_log(spark, os.path.join(path, RESTATED), T.StructType([schema[key]]))
+             .where(F.col("batch") <= newest).groupBy(key).agg(F.max("batch").alias("_since")))
+    return (read_log(spark, path, schema).join(since, key, "left")
+            .where(F.col("_since").isNull() | (F.col("batch") >= F.col("_since"))).select(schema.names))
+
+
 def spread(df: DataFrame, *keys: str, min_partitions: int | None = None) -> DataFrame:
     """Spread a scan over the cluster when it has fewer partitions than cores.
 

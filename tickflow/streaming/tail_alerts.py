@@ -10,6 +10,11 @@ bucket), so a busy symbol is spread over many tasks instead of holding
 one.  The new tail is written under the batch's id once; a rerun batch reads
 the same input, finds its alerts and tail already committed, and adds
 nothing.
+
+Files may land in another order than their records arrived.  A symbol with
+a trade that belongs before ones already judged is judged again from its
+stored trades, and its new alerts replace the earlier ones.  A topic keyed
+by symbol keeps each symbol in order, so this is rare.
 """
 
 from __future__ import annotations
@@ -29,7 +34,7 @@ from tickflow.operators.window import trailing_features
 from tickflow.sources import tables as tb
 from tickflow.streaming.records import distinct_record_stream
 
-TAIL = T.StructType([
+TRADE = T.StructType([
     T.StructField("symbol", T.StringType()),
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),
@@ -37,33 +42,45 @@ TAIL = T.StructType([
     T.StructField("price", T.DoubleType()),
     T.StructField("volume", T.DoubleType()),
     T.StructField("volume_literal", T.StringType()),
-    T.StructField("clock_us", T.LongType()),
+    T.StructField("us", T.LongType()),
 ])
+#: Judged trades: ``us`` has become the clock time.
+TAIL = T.StructType([*TRADE.fields[:-1], T.StructField("clock_us", T.LongType())])
 
 ARRIVAL_BUCKET_BITS = 32  # about 71 minutes of appended_at per bucket
+ARRIVAL = ["appended_us", "partition", "offset"]
 
 
-def detect_batch(batch: DataFrame, tail: DataFrame | None, window_seconds: int,
-                 pct: float, mult: float) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Alerts of one micro-batch, the window tail it leaves, and the cached rows behind both."""
-    new = al.alertable(parse_messages(batch)).select(
+def batch_trades(batch: DataFrame) -> DataFrame:
+    """The trades of a micro-batch that the rules look at."""
+    return al.alertable(parse_messages(batch)).select(
         "symbol", "partition", "offset", F.unix_micros("appended_at").alias("appended_us"),
         "price", "volume", "volume_literal", F.unix_micros("ingested_at").alias("us"))
-    new = new.select("*", F.lit(None).cast("long").alias("clock_us"), F.lit(True).alias("is_new"))
-    rows = new
+
+
+def late_symbols(new: DataFrame, tail: DataFrame) -> DataFrame:
+    """Symbols with a new trade that arrived before one already judged; a tail holds each symbol's last."""
+    first = new.groupBy("symbol").agg(F.min(F.struct(*ARRIVAL)).alias("first"))
+    last = tail.groupBy("symbol").agg(F.max(F.struct(*ARRIVAL)).alias("last"))
+    return first.join(last, "symbol").where(F.col("first") < F.col("last")).select("symbol")
+
+
+def detect_batch(new: DataFrame, tail: DataFrame | None, window_seconds: int,
+                 pct: float, mult: float) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Alerts of the ``new`` trades, the window tail they leave, and the cached rows behind both."""
+    rows = new.select("*", F.lit(None).cast("long").alias("clock_us"), F.lit(True).alias("is_new"))
     if tail is not None:
         old = tail.select(*[c for c in TAIL.names if c != "clock_us"],
                           F.col("clock_us").alias("us"), "clock_us", F.lit(False).alias("is_new"))
-        rows = old.unionByName(new)
-    arrival = F.struct("appended_us", "partition", "offset")
-    rows = rows.withColumn("_arrival", arrival)
+        rows = old.unionByName(rows)
+    rows = rows.withColumn("_arrival", F.struct(*ARRIVAL))
     rows = running_max_before(rows, ["symbol"], "_arrival", "us",
                               F.shiftright(F.col("appended_us"), ARRIVAL_BUCKET_BITS), "_ahead")
     clock = F.when(F.col("is_new"), F.greatest("us", F.coalesce("_ahead", "us"))).otherwise(F.col("clock_us"))
     rows = rows.select(*[c for c in rows.columns if c not in ("clock_us", "_arrival", "_ahead")],
                        clock.alias("clock_us")).withColumn("clock", F.timestamp_micros("clock_us"))
     rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
-    feats = trailing_features(rows, window_seconds, "clock", ["appended_us", "partition", "offset"])
+    feats = trailing_features(rows, window_seconds, "clock", ARRIVAL)
     alerts = al.alerts_from_features(feats.where(F.col("is_new")), window_seconds, pct, mult,
                                      time_col="clock")
     newest = rows.groupBy("symbol").agg(F.max("clock_us").alias("_newest"))
@@ -78,16 +95,27 @@ def alert_stream(records: DataFrame, path: str, checkpoint: str,
                  mult: float = al.VOLUME_SPIKE_MULT, trigger: dict | None = None) -> StreamingQuery:
     """Run the spike rules over a record stream; alerts go to the table at ``path``.
 
-    The window tails live beside the checkpoint, one folder per batch id.
+    The trades judged and the window tails live beside the checkpoint, one
+    folder per batch id.  Read the alerts with ``tables.read_restated``.
     """
     from tickflow.plans.batch import store_alerts
     spark = records.sparkSession
     tails = os.path.join(checkpoint, "window_tails")
+    judged = os.path.join(checkpoint, "judged_trades")
 
     def write(batch: DataFrame, batch_id: int) -> None:
+        tb.write_batch(batch_trades(batch), judged, batch_id)
+        new = spark.read.schema(TRADE).parquet(tb.finished_batches(spark, judged)[batch_id])
         previous = tb.finished_batches(spark, tails).get(batch_id - 1)
         tail = spark.read.schema(TAIL).parquet(previous) if previous else None
-        alerts, next_tail, cached = detect_batch(batch, tail, window_seconds, pct, mult)
+        if tail is not None:
+            late = late_symbols(new, tail)
+            if not late.isEmpty():
+                late = tb.restate(late, path, batch_id)
+                earlier = tb.read_log(spark, judged, TRADE).where(F.col("batch") < batch_id).drop("batch")
+                new = new.unionByName(earlier.join(late, "symbol", "left_semi"))
+                tail = tail.join(late, "symbol", "left_anti")
+        alerts, next_tail, cached = detect_batch(new, tail, window_seconds, pct, mult)
         try:
             store_alerts(alerts, path, batch_id)
             tb.write_batch(next_tail, tails, batch_id)
