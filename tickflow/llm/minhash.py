@@ -33,6 +33,8 @@ ROWS = 4
 PAIRED = 8
 #: Documents in a block of a family.
 BLOCK = 256
+#: Bits that mark the documents to compare; beyond some 100 million of them the filter lets most texts pass.
+FILTER_BITS = 1 << 27
 #: Elements that are drawn at once, which bounds memory for very long texts.
 CHUNK = 1 << 16
 #: Odd increment of the splitmix64 sequence.
@@ -126,6 +128,21 @@ def _banded(reps: DataFrame, rows: int = ROWS) -> DataFrame:
         lambda i: F.xxhash64(i, F.substring("signature", i * (4 * rows) + 1, F.lit(4 * rows))))).alias("bucket"))
 
 
+def _only_likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows of ``texts`` whose hashed id is marked in a bitmap of ``ids``: all that are among them, and few others.
+
+    The bitmap has a fixed size, 16 MB, so it can go to every task whatever
+    the input, and most other texts need no shuffle to be sorted out.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    marks = ids.groupBy(F.bitmap_bucket_number(place).alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("marks"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring("marks", (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (texts.join(F.broadcast(marks), F.bitmap_bucket_number(place) == F.col("part"))
+            .where(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).select(texts.columns))
+
+
 def _confirmed_pairs(percent: int):
     """Keep the pairs ``(a, b)`` whose sets ``x`` and ``y`` overlap enough."""
     def confirmed(batches):
@@ -194,8 +211,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "elements": [shingles(t, hashes).tobytes() for t in batch["text"]]})
 
-    involved = pairs.selectExpr("a as doc_id").union(pairs.selectExpr("b")).union(families.select("doc_id")).distinct()
-    full = stored(texts.join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    involved = stored(pairs.selectExpr("a as doc_id").union(pairs.selectExpr("b")).union(families.select("doc_id")).distinct(), "involved")
+    full = stored(_only_likely(texts, involved).join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
                   .mapInPandas(sets, "doc_id long, elements binary"), "sets")
     paired = (pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").select("a", "b", "x", "y")
               .mapInPandas(_confirmed_pairs(percent), "a long, b long"))
