@@ -28,6 +28,14 @@ def test_dashboard_panels_equal_their_queries(spark, odd_dir):
         assert sorted(r["symbol"] for _, r in rows) == sorted(r.symbol for r in df.collect()), name
 
 
+def test_newest_rows_are_in_order(spark, sf_dir):
+    snap = b.dashboard_snapshot(spark, sf_dir)
+    for name, job in [("recent_alerts", b.recent_alerts), ("recent_trades", b.recent_trades)]:
+        rows = [json.loads(r.row) for r in snap.where(snap.panel == name).orderBy("position").collect()]
+        assert [(r["symbol"], float(r["price"])) for r in rows] == [
+            (r.symbol, float(r.price)) for r in job(spark, sf_dir).collect()]
+
+
 def test_every_branch_sees_every_record(spark, odd_dir):
     got = {(r.branch, r.output): r.rows for r in st.run_all_branches(spark, odd_dir).collect()}
     records = tb.read_topic(spark, odd_dir)

@@ -17,6 +17,11 @@ def utc(ts: str | dt.datetime) -> Column:
     return F.to_timestamp(F.lit(str(ts)))
 
 
+def moment(as_of: str | dt.datetime | None) -> Column:
+    """The given time, or now."""
+    return F.current_timestamp() if as_of is None else utc(as_of)
+
+
 def minute_of(ts: Column) -> Column:
     return F.date_trunc("minute", ts)
 

@@ -9,10 +9,13 @@ from tickflow.functions.time import day_of, seconds_between
 from tickflow.operators.sequence import latest_at_or_before
 
 
+RECENT_ALERT_ORDER = ["created_at", "id"]
+RECENT_ALERT_COLUMNS = ["symbol", "alert_type", "message", "price", "created_at"]
+
+
 def recent_alerts(alerts: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` newest alerts across all symbols, ties by the greater id."""
-    return (alerts.orderBy(F.desc("created_at"), F.desc("id")).limit(n)
-            .select("symbol", "alert_type", "message", "price", "created_at"))
+    return alerts.orderBy(*map(F.desc, RECENT_ALERT_ORDER)).limit(n).select(RECENT_ALERT_COLUMNS)
 
 
 RECENT_ALERTS_SQL = """

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from tickflow import schemas
 from tickflow.functions.json import number_literal, parse_iso_time, parse_once
 from tickflow.functions.numbers import fixed, json_number_text
-from tickflow.functions.time import day_of, utc
+from tickflow.functions.time import day_of, moment, utc
 from tickflow.operators.sequence import consecutive_pairs
 
 RECORD_KEY = ["partition", "offset"]
@@ -133,10 +133,10 @@ def key_value_mismatch(records: DataFrame) -> DataFrame:
         .select("partition", "offset", "key", "symbol")
 
 
-def retained_records(records: DataFrame, as_of: str | dt.datetime = "2026-03-30 00:00:00",
+def retained_records(records: DataFrame, as_of: str | dt.datetime | None = None,
                      retention: dt.timedelta = dt.timedelta(hours=168)) -> DataFrame:
-    """Distinct records appended at or after ``as_of - retention`` (later ones kept too)."""
-    start = utc(as_of) - F.expr(f"INTERVAL {int(retention.total_seconds())} SECONDS")
+    """Distinct records appended at or after ``as_of - retention`` (later ones kept too); ``as_of`` is now unless given."""
+    start = moment(as_of) - F.expr(f"INTERVAL {int(retention.total_seconds())} SECONDS")
     return distinct_records(records.where(F.col("appended_at") >= start))
 
 

@@ -20,9 +20,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.functions.numbers import nearest_double_quotient, rounded_quotient
-from tickflow.functions.time import day_of, millis_between, minute_of, utc
+from tickflow.functions.time import day_of, millis_between, minute_of, moment
 
-DEFAULT_AS_OF = "2026-03-27 20:00:00"
 
 def exact_quotient_sql(num: str, den: str) -> str:
     """DuckDB: the double nearest to the exact ``num / den`` of two HUGEINT expressions.
@@ -45,10 +44,6 @@ def _notional() -> Column:
     return F.sum(F.col("price") * F.col("volume"))
 
 
-def _as_of(as_of: str | dt.datetime | None) -> Column:
-    return F.current_timestamp() if as_of is None else utc(as_of)
-
-
 def latest_prices(trades: DataFrame) -> DataFrame:
     """Newest trade of each symbol by (ingested_at, id); its price, volume and time."""
     newest = F.max(F.struct("ingested_at", "id", "price", "volume")).alias("n")
@@ -141,21 +136,21 @@ SELECT symbol, 'high', CAST(max(price) AS DOUBLE) FROM trades GROUP BY symbol
 
 def since(trades: DataFrame, lookback: dt.timedelta, as_of: str | dt.datetime | None = None,
           upper_bound: bool = False) -> DataFrame:
-    """Trades ingested strictly after ``as_of - lookback``.
+    """Trades ingested strictly after ``as_of - lookback``; ``as_of`` is now unless given.
 
     There is no upper bound unless ``upper_bound`` is set, matching the
     per-minute panels, which also show trades stamped after ``as_of``.
     The bound is a literal, so it reaches the Parquet scan as a pushed filter.
     """
-    start = _as_of(as_of) - F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS")
+    start = moment(as_of) - F.expr(f"INTERVAL {int(lookback.total_seconds())} SECONDS")
     cond = F.col("ingested_at") > start
     if upper_bound:
-        cond = cond & (F.col("ingested_at") <= _as_of(as_of))
+        cond = cond & (F.col("ingested_at") <= moment(as_of))
     return trades.where(cond)
 
 
 def volume_per_minute(trades: DataFrame, lookback: dt.timedelta = dt.timedelta(minutes=30),
-                      as_of: str | dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+                      as_of: str | dt.datetime | None = None) -> DataFrame:
     """Volume and trade count per symbol and UTC minute in the lookback, newest first."""
     kept = since(trades, lookback, as_of)
     return (kept.groupBy("symbol", minute_of(F.col("ingested_at")).alias("minute"))
@@ -173,7 +168,7 @@ GROUP BY 1, 2
 
 
 def volume_series(trades: DataFrame, lookback: dt.timedelta = dt.timedelta(minutes=30),
-                  as_of: str | dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+                  as_of: str | dt.datetime | None = None) -> DataFrame:
     """Per-minute volume as a 32-bit series, oldest minute first, for charting."""
     kept = since(trades, lookback, as_of)
     return (kept.groupBy("symbol", minute_of(F.col("ingested_at")).alias("minute"))
@@ -189,10 +184,13 @@ GROUP BY 1, 2
 """
 
 
+RECENT_TRADE_ORDER = ["ingested_at", "id"]
+RECENT_TRADE_COLUMNS = ["symbol", "price", "volume", "ingested_at"]
+
+
 def recent_trades(trades: DataFrame, n: int = 50) -> DataFrame:
     """The ``n`` newest trades across all symbols, ties by the greater id."""
-    return (trades.orderBy(F.desc("ingested_at"), F.desc("id")).limit(n)
-            .select("symbol", "price", "volume", "ingested_at"))
+    return trades.orderBy(*map(F.desc, RECENT_TRADE_ORDER)).limit(n).select(RECENT_TRADE_COLUMNS)
 
 
 RECENT_TRADES_SQL = """
@@ -250,7 +248,7 @@ FROM trades GROUP BY 1, 2
 
 
 def vwap_since(trades: DataFrame, lookback: dt.timedelta = dt.timedelta(hours=24),
-               as_of: str | dt.datetime | None = DEFAULT_AS_OF) -> DataFrame:
+               as_of: str | dt.datetime | None = None) -> DataFrame:
     """VWAP per symbol over (as_of - lookback, as_of]."""
     return vwap(since(trades, lookback, as_of, upper_bound=True))
 

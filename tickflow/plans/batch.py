@@ -21,6 +21,9 @@ from tickflow.operators import trades as tr
 from tickflow.session import fresh_dir, require_utc
 from tickflow.sources import tables as tb
 
+#: The moment that the reports with a lookback are drawn up for.
+AS_OF = "2026-03-27 20:00:00"
+
 
 def _trades(spark: SparkSession, folder: str) -> DataFrame:
     require_utc(spark)
@@ -65,11 +68,11 @@ def price_range_long(spark, folder):
 
 
 def volume_per_minute(spark, folder):
-    return tr.volume_per_minute(_trades(spark, folder), dt.timedelta(minutes=30), tr.DEFAULT_AS_OF)
+    return tr.volume_per_minute(_trades(spark, folder), dt.timedelta(minutes=30), AS_OF)
 
 
 def volume_series(spark, folder):
-    return tr.volume_series(_trades(spark, folder), dt.timedelta(minutes=30), tr.DEFAULT_AS_OF)
+    return tr.volume_series(_trades(spark, folder), dt.timedelta(minutes=30), AS_OF)
 
 
 def recent_trades(spark, folder):
@@ -85,7 +88,7 @@ def daily_symbol_stats(spark, folder):
 
 
 def vwap_since(spark, folder):
-    return tr.vwap_since(_trades(spark, folder), dt.timedelta(hours=24), tr.DEFAULT_AS_OF)
+    return tr.vwap_since(_trades(spark, folder), dt.timedelta(hours=24), AS_OF)
 
 
 def top_volume_symbols(spark, folder):
@@ -386,4 +389,4 @@ def upsert_latest_prices(spark, folder):
 
 def dashboard_snapshot(spark, folder):
     from tickflow.plans.dashboard import snapshot
-    return snapshot(_trades(spark, folder), _alerts(spark, folder))
+    return snapshot(_trades(spark, folder), _alerts(spark, folder), AS_OF)
