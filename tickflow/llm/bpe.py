@@ -75,6 +75,22 @@ def encode_word(word: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+def packed(numbers: np.ndarray) -> bytes:
+    """Numbers from 0 to 2^28 in one to four bytes each: seven bits a byte, all but the last byte marked."""
+    sevens = np.stack([numbers >> 21 | 128, numbers >> 14 | 128, numbers >> 7 | 128, numbers & 127], axis=1).astype("u1")
+    used = np.stack([numbers >> 21 > 0, numbers >> 14 > 0, numbers >> 7 > 0, numbers >= 0], axis=1)
+    return sevens[used].tobytes()
+
+
+def unpacked(data: bytes) -> np.ndarray:
+    """The numbers that ``packed`` wrote."""
+    sevens = np.frombuffer(data, "u1").astype("i8")
+    lasts = np.flatnonzero(sevens < 128)
+    sizes = np.diff(lasts, prepend=-1)
+    places = np.repeat(lasts, sizes) - np.arange(len(sevens))
+    return np.add.reduceat((sevens & 127) << 7 * places, lasts - sizes + 1) if len(lasts) else lasts
+
+
 def pretokens(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT), F.lit(0))
 
@@ -116,7 +132,7 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
             break
         cut = row["size"]
     in_head = size >= cut if cut is not None else F.lit(False)
-    # Frequent words come first, so that most places are small numbers, which pack well.
+    # Frequent words come first, so that most places are small numbers, which take a byte or two.
     top = vocabulary.where(in_head).toArrow().sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
     sizes = pc.binary_length(top["ids"]).to_numpy().astype("int64") // 4
     head = spark.sparkContext.broadcast((
@@ -143,7 +159,7 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
     def frames(batches):
         for batch in batches:
             _, codes, ends = coded(batch)
-            blobs = [zlib.compress(codes[a:b].astype("<i4").reshape(-1, 1).view("u1").T.tobytes(), 1)
+            blobs = [zlib.compress(packed(codes[a:b] + 1), 1)
                      for a, b in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("key"), pa.array([_FRAME] * len(blobs), pa.int32()),
@@ -175,15 +191,13 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
                 if pos != _FRAME:
                     found[pos] = ids
                     continue
-                raw = np.frombuffer(zlib.decompress(ids), "u1")
-                codes = raw.reshape(4, -1).T.copy().view("<i4").ravel()
+                codes = unpacked(zlib.decompress(ids)) - 1
                 holes = np.flatnonzero(codes < 0)
                 parts = [found[i] for i in holes.tolist()]
                 # The text's own rare words follow the frequent ones in the table to gather from.
-                picks = codes.astype("int64")
                 rare_ids = np.frombuffer(b"".join(parts), "<u4")
                 lengths = np.array([len(p) // 4 for p in parts], "int64")
-                starts, counts = head_ends[picks], head_ends[picks + 1] - head_ends[picks]
+                starts, counts = head_ends[codes], head_ends[codes + 1] - head_ends[codes]
                 counts[holes] = lengths
                 ends = np.cumsum(counts)
                 result = np.empty(int(ends[-1]) if len(ends) else 0, "<u4")
@@ -191,7 +205,7 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
                 is_rare[holes] = True
                 at_rare = np.repeat(is_rare, counts)
                 result[at_rare] = rare_ids
-                result[~at_rare] = gather(head_ids, head_ends, picks[~is_rare])
+                result[~at_rare] = gather(head_ids, head_ends, codes[~is_rare])
                 out.append((own, result.tobytes(), gather(*tokens.value, result.astype("int64")).tobytes()))
             if out:
                 ids_type = batch.schema.field("id").type
