@@ -130,7 +130,7 @@ def test_frames_stream_equals_publish(spark, sf_dir, tmp_path):
         return frames_to_topic(stream, watch, out, str(tmp_path / "ck"))
 
     run_in_two_rounds(src, landing, 4, start)
-    got = spark.read.parquet(out).drop("partition")
+    got = tb.read_batches(spark, out, schemas.MESSAGES)
     expected = fr.publish_feed_trades(tb.read_frames(spark, sf_dir), watch)
     cols = ["frame_no", "elem_index", "key", "symbol", "price", "volume", "vendor_ts", "ingested_at", "value"]
     assert_same_rows(rows_of(got, cols), rows_of(expected, cols))

@@ -20,6 +20,7 @@ from tickflow.operators import records as rec
 from tickflow.operators import trades as tr
 from tickflow.session import fresh_dir, require_utc
 from tickflow.sources import tables as tb
+from tickflow.sources import topic
 
 #: The moment that the reports with a lookback are drawn up for.
 AS_OF = "2026-03-27 20:00:00"
@@ -300,30 +301,18 @@ def vendor_lag_quantiles(spark, folder):
     return fr.vendor_lag_quantiles(_frames(spark, folder))
 
 
-TOPIC_PARTITIONS = 12
-
-
-def topic_partition(key) -> "F.Column":
-    """Topic partition of a message key; null keys go to partition 0."""
-    return F.coalesce(F.pmod(F.xxhash64(key), F.lit(TOPIC_PARTITIONS)), F.lit(0)).cast("int")
-
-
 def publish_feed_trades(spark, folder):
     """Publish watchlist trades from landed frames to a file-backed topic.
 
-    Messages land in ``topic/partition=<n>`` keyed by symbol; the number of
-    frames that are not valid JSON is written beside them.
+    The number of frames that are not valid JSON is written beside it.
     """
     frames = _frames(spark, folder)
     root = fresh_dir(spark, "publish_feed_trades")
-    msgs = fr.publish_feed_trades(frames, tb.read_watchlist(spark, folder))
     out = os.path.join(root, "topic")
-    msgs.withColumn("partition", topic_partition(F.col("key"))) \
-        .write.mode("errorifexists").partitionBy("partition").parquet(out)
+    topic.append(fr.publish_feed_trades(frames, tb.read_watchlist(spark, folder)), out, 0)
     fr.unparsed_frames(frames).agg(F.count(F.lit(1)).alias("invalid_frames")) \
         .write.mode("errorifexists").parquet(os.path.join(root, "invalid_frames"))
-    # With a schema, since a topic without messages has no files to take it from.
-    return spark.read.schema(msgs.schema).parquet(out).select(msgs.columns)
+    return tb.read_batches(spark, out, schemas.MESSAGES)
 
 
 # ---- table maintenance ---------------------------------------------------

@@ -110,7 +110,7 @@ def streaming_frames_to_topic(spark, folder):
     out = os.path.join(root, "topic")
     frames = _stream(spark, folder, "feed_frames", schemas.FEED_FRAMES)
     _run(frames_to_topic(frames, tb.read_watchlist(spark, folder), out, os.path.join(root, "checkpoint")))
-    return spark.read.schema(schemas.MESSAGES).parquet(out)
+    return tb.read_batches(spark, out, schemas.MESSAGES)
 
 
 def run_all_branches(spark, folder):

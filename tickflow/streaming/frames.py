@@ -3,22 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickflow.operators.frames import publish_feed_trades
+from tickflow.sources import topic
 
 
 def frames_to_topic(frames: DataFrame, watchlist: DataFrame, out: str, checkpoint: str,
                     trigger: dict | None = None) -> StreamingQuery:
-    """Stream landed frames into keyed messages in a file-backed topic at ``out``.
+    """Stream landed frames into keyed messages in the file-backed topic at ``out``.
 
-    The checkpoint records which frame files were processed, and the file
-    sink commits each micro-batch once, so a restart neither skips nor
-    repeats a frame.  Messages land under ``partition=<n>``, chosen from the key.
+    The checkpoint records which frame files were processed, and each
+    micro-batch is appended to the topic once, so a restart neither skips nor
+    repeats a frame.
     """
-    from tickflow.plans.batch import topic_partition
-    msgs = publish_feed_trades(frames, watchlist).withColumn("partition", topic_partition(F.col("key")))
-    return (msgs.writeStream.format("parquet").partitionBy("partition")
-            .option("path", out).option("checkpointLocation", checkpoint)
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        topic.append(publish_feed_trades(batch, watchlist), out, batch_id)
+
+    return (frames.writeStream.foreachBatch(publish)
+            .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
