@@ -1,15 +1,20 @@
 """Secret scanning: known forms of credentials, and other strings that look random.
 
-Known forms are found by pattern.  Beyond them, every long unbroken token
-passes a battery of randomness tests for its alphabet.  The tests ask how
-likely ordinary text would look as random as the token does; the bounds are
-upper ones at any length, so long tokens are needed to reach small values.
-Which values count as findings is decided over the whole corpus at once,
-separately by length, such that about one finding in a thousand is ordinary.
+Known forms are found by pattern.  Beyond them, the encoding of every long
+unbroken token is inferred from its characters.  A battery of tests asks
+whether the token can be a random string of that encoding: whether its order
+is free of runs and of serial correlation.  For those
+that can, the surprise is how much likelier the token is as such a string than
+as ordinary text; text reaches a likelihood ratio of ``r`` with a chance of at
+most ``1 / r``, at any length.  Which values count as findings is decided over
+the whole corpus at once, separately by length, such that about one finding in
+a thousand is ordinary.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,9 +29,14 @@ TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
 KINDS = ["assign", "access", "hex", "random"]
 #: Share of ordinary tokens among the findings.
 FALSE_SHARE = 0.001
-#: Chance that two letters of ordinary text are equal, and that the next character is of another class
-#: (small, capital, digit, other); correlation between neighbours in ordered sequences such as abcdef.
-TEXT_COLLISION, TEXT_CHANGE, SEQUENCE = 0.06, 0.12, 0.6
+#: Encodings as patterns with their numbers of symbols; the first that fits is taken.  Padding is cut off before.
+ENCODINGS = [("[0-9a-f]+", 16), ("[A-Z2-7]+", 32), ("[A-Za-z0-9]+", 62), (".*", 64)]
+#: The tests' squared deviations from a random string, added up, that one random token in about a thousand exceeds.
+DEVIATION = 22
+#: Letters a to z in ten thousand of ordinary text, rounded over several European languages.
+LETTERS = [800, 150, 310, 430, 1400, 130, 160, 280, 720, 40, 80, 450, 270, 750, 650, 210, 40, 660, 690, 710, 370, 120, 120, 20, 120, 70]
+#: Chance in ordinary text that a small letter, capital, digit or other character (rows) is followed by each of these.
+FOLLOWS = [[0.84, 0.03, 0.03, 0.10], [0.50, 0.40, 0.05, 0.05], [0.02, 0.02, 0.90, 0.06], [0.50, 0.15, 0.15, 0.20]]
 #: Steps for each factor of ten in which values are counted, and their largest exponent.
 STEPS, LARGEST = 10, 30
 
@@ -51,31 +61,37 @@ def _found(text: str, pattern: str, kind: int, keep: str = "true") -> Column:
 
 
 def _surprise(token: str) -> str:
-    """``-log10`` of the chance that ordinary text passes all tests as well as ``token``: that of its weakest test."""
-    alphabet = rf"""case when {token} rlike '^[0-9a-f]+$' then 16 when {token} rlike '^[A-Z2-7]+=*$' then 32
-                    when {token} rlike '^[A-Za-z0-9]+$' then 62 else 64 end"""
-    codes = f"transform(split({token}, ''), c -> ascii(c))"
-    # Chi-squared: counts per symbol against a uniform alphabet, read through the number of equal pairs.
-    pairs = """aggregate(array_distinct(t.codes), 0D, (a, c) -> a + pow(size(filter(t.codes, x -> x = c)), 2))"""
-    classes = """transform(t.codes, c -> case when c between 48 and 57 then 0 when c between 65 and 90 then 1
-                           when c between 97 and 122 then 2 else 3 end)"""
-    changes = "aggregate(transform(v.classes, (c, i) -> int(i > 0 and c <> get(v.classes, i - 1))), 0, (a, x) -> a + x)"
-    mean = "aggregate(t.codes, 0D, (a, c) -> a + c) / t.n"
-    serial = """aggregate(transform(t.codes, (c, i) -> if(i = 0, 0D, (c - v.mean) * (get(t.codes, i - 1) - v.mean))), 0D, (a, x) -> a + x)
-                / nullif(aggregate(t.codes, 0D, (a, c) -> a + pow(c - v.mean, 2)), 0D)"""
-    # Equal pairs expected of text; with 16 symbols random tokens have as many, so there the test is left out.
-    uniform = f"""if(t.k = 16, {LARGEST}D, pow(greatest(0D, ({TEXT_COLLISION} * t.n * (t.n - 1) - (w.squares - t.n)) / 2
-                  / sqrt({TEXT_COLLISION} * t.n * (t.n - 1) / 2)), 2) / 2 / ln(10))"""
-    share = "(w.changes / (t.n - 1D))"
-    runs = f"""if({share} <= {TEXT_CHANGE}, 0D, (t.n - 1) / ln(10) * ({share} * ln({share} / {TEXT_CHANGE})
-               + if({share} = 1, 0D, (1 - {share}) * ln((1 - {share}) / (1 - {TEXT_CHANGE})))))"""
-    apart = f"""pow(greatest(0D, atanh({SEQUENCE}D) - atanh(greatest(-0.99D, least(0.99D, coalesce(w.serial, 0.99D)))))
-                * sqrt(t.n - 3), 2) / 2 / ln(10)"""
-    return f"""transform(transform(transform(array(struct({codes} as codes, length({token}) as n, {alphabet} as k)),
-        t -> struct(t, struct({classes} as classes, {mean} as mean) as v)),
-        u -> transform(array(u.t), t -> transform(array(u.v), v ->
-          struct(t, struct({pairs} as squares, {changes} as changes, {serial} as serial) as w))[0])[0]),
-        u -> transform(array(u.t), t -> transform(array(u.w), w -> least({LARGEST}D, {uniform}, {runs}, {apart}))[0])[0])[0]"""
+    """``log10`` of how much likelier ``token`` is as a random string of its encoding than as text; 0 if the tests rule that out."""
+    encoding = " ".join(f"when t.hit rlike '^{pattern}$' then {size}" for pattern, size in ENCODINGS)
+    characters = [chr(c) for c in range(ord("+"), ord("z") + 1)]
+    classes = [0 if c.islower() else 1 if c.isupper() else 2 if c.isdigit() else 3 for c in characters]
+    # Within its class, a digit has one chance in ten, and each of the other characters one in five.
+    chances = [LETTERS[ord(c.lower()) - ord("a")] / sum(LETTERS) if c.isalpha() else 0.1 if c.isdigit() else 0.2 for c in characters]
+    listed = lambda numbers: f"array({', '.join(map(str, numbers))})"
+    costs = lambda shares: listed(f"{-math.log10(share):.4f}D" for share in shares)
+    total = lambda numbers: f"aggregate({numbers}, 0D, (a, x) -> a + x)"
+    text = lambda follows: total(f"""transform(t.codes, (c, i) -> get({costs(chances)}, c) + if(i = 0, {math.log10(4)}D,
+        get({costs(x for row in follows for x in row)}, 4 * get({listed(classes)}, get(t.codes, i - 1)) + get({listed(classes)}, c))))""")
+    # Text may also be written in capitals, which then follow each other as small letters do.
+    capitals = [[FOLLOWS[i][j] for j in (1, 0, 2, 3)] for i in (1, 0, 2, 3)]
+    products = total("transform(t.codes, (c, i) -> if(i = 0, 0D, (c - v.mean) * (get(t.codes, i - 1) - v.mean)))")
+    spread = total("transform(t.codes, c -> pow(c - v.mean, 2))")
+    high = total("transform(t.codes, c -> double(c > v.mean))")
+    runs = "aggregate(transform(t.codes, (c, i) -> int(i = 0 or (c > v.mean) <> (get(t.codes, i - 1) > v.mean))), 0, (a, x) -> a + x)"
+    # Runs above and below the mean (Wald and Wolfowitz).
+    expected = "(2 * w.high * (t.n - w.high) / t.n)"
+    ordered = f"(w.runs - 1 - {expected}) / sqrt({expected} * ({expected} - 1) / (t.n - 1))"
+    serial = "(w.products / w.spread + 1D / t.n) * sqrt(t.n)"
+    deviation = f"pow({ordered}, 2) + pow({serial}, 2)"
+    # The encoding was chosen by the token itself, which can raise the ratio by their number.
+    ratio = f"w.text - t.n * log10(t.k) - {math.log10(len(ENCODINGS))}D"
+    return f"""transform(transform(transform(transform(array(struct(regexp_replace({token}, '={{1,6}}$', '') as hit)),
+        t -> struct(transform(split(t.hit, ''), c -> ascii(c) - {ord("+")}) as codes, length(t.hit) as n, case {encoding} end as k)),
+        t -> struct(t, struct({total("t.codes")} / t.n as mean) as v)),
+        u -> transform(array(u.t), t -> transform(array(u.v), v -> struct(t, struct(least({text(FOLLOWS)}, {text(capitals)}) as text,
+          {products} as products, {spread} as spread, {high} as high, {runs} as runs) as w))[0])[0]),
+        u -> transform(array(u.t), t -> transform(array(u.w), w -> case when least(w.high, t.n - w.high) < 2 then 0D
+          when {deviation} > {DEVIATION} then 0D else greatest(0D, least({LARGEST}D, {ratio})) end)[0])[0])[0]"""
 
 
 def scanned(docs: DataFrame, text_col: str = "text") -> DataFrame:
