@@ -2,8 +2,8 @@
 
 Known forms are found by pattern.  Beyond them, the encoding of every long
 unbroken token is inferred from its characters.  A battery of tests asks
-whether the token can be a random string of that encoding: whether its order
-is free of runs and of serial correlation.  For those
+whether the token can be a random string of that encoding: whether its symbols
+are uniform, and their order free of runs and of serial correlation.  For those
 that can, the surprise is how much likelier the token is as such a string than
 as ordinary text; text reaches a likelihood ratio of ``r`` with a chance of at
 most ``1 / r``, at any length.  Which values count as findings is decided over
@@ -30,7 +30,8 @@ KINDS = ["assign", "access", "hex", "random"]
 #: Share of ordinary tokens among the findings.
 FALSE_SHARE = 0.001
 #: Encodings as patterns with their numbers of symbols; the first that fits is taken.  Padding is cut off before.
-ENCODINGS = [("[0-9a-f]+", 16), ("[A-Z2-7]+", 32), ("[A-Za-z0-9]+", 62), (".*", 64)]
+ENCODINGS = [("[0-9]+", 10), ("[0-9a-f]+", 16), ("[0-9A-F]+", 16), ("[a-z]+", 26), ("[A-Z]+", 26), ("[A-Z2-7]+", 32), ("[a-z2-7]+", 32),
+             ("[A-Z0-9]+", 36), ("[a-z0-9]+", 36), ("[A-Za-z0-9]+", 62), (".*", 64)]
 #: The tests' squared deviations from a random string, added up, that one random token in about a thousand exceeds.
 DEVIATION = 22
 #: Letters a to z in ten thousand of ordinary text, rounded over several European languages.
@@ -70,6 +71,7 @@ def _surprise(token: str) -> str:
     listed = lambda numbers: f"array({', '.join(map(str, numbers))})"
     costs = lambda shares: listed(f"{-math.log10(share):.4f}D" for share in shares)
     total = lambda numbers: f"aggregate({numbers}, 0D, (a, x) -> a + x)"
+    squares = "aggregate(array_distinct(t.codes), 0D, (a, c) -> a + pow(size(filter(t.codes, x -> x = c)), 2))"
     text = lambda follows: total(f"""transform(t.codes, (c, i) -> get({costs(chances)}, c) + if(i = 0, {math.log10(4)}D,
         get({costs(x for row in follows for x in row)}, 4 * get({listed(classes)}, get(t.codes, i - 1)) + get({listed(classes)}, c))))""")
     # Text may also be written in capitals, which then follow each other as small letters do.
@@ -78,17 +80,20 @@ def _surprise(token: str) -> str:
     spread = total("transform(t.codes, c -> pow(c - v.mean, 2))")
     high = total("transform(t.codes, c -> double(c > v.mean))")
     runs = "aggregate(transform(t.codes, (c, i) -> int(i = 0 or (c > v.mean) <> (get(t.codes, i - 1) > v.mean))), 0, (a, x) -> a + x)"
+    # Chi-squared against the uniform distribution, as a normal deviate by its cube root (Wilson and Hilferty).
+    part = "(2 / (9D * (t.k - 1)))"
+    uniform = f"(cbrt(greatest(0D, t.k * w.squares / t.n - t.n) / (t.k - 1)) - 1 + {part}) / sqrt({part})"
     # Runs above and below the mean (Wald and Wolfowitz).
     expected = "(2 * w.high * (t.n - w.high) / t.n)"
     ordered = f"(w.runs - 1 - {expected}) / sqrt({expected} * ({expected} - 1) / (t.n - 1))"
     serial = "(w.products / w.spread + 1D / t.n) * sqrt(t.n)"
-    deviation = f"pow({ordered}, 2) + pow({serial}, 2)"
+    deviation = f"pow({uniform}, 2) + pow({ordered}, 2) + pow({serial}, 2)"
     # The encoding was chosen by the token itself, which can raise the ratio by their number.
     ratio = f"w.text - t.n * log10(t.k) - {math.log10(len(ENCODINGS))}D"
     return f"""transform(transform(transform(transform(array(struct(regexp_replace({token}, '={{1,6}}$', '') as hit)),
         t -> struct(transform(split(t.hit, ''), c -> ascii(c) - {ord("+")}) as codes, length(t.hit) as n, case {encoding} end as k)),
         t -> struct(t, struct({total("t.codes")} / t.n as mean) as v)),
-        u -> transform(array(u.t), t -> transform(array(u.v), v -> struct(t, struct(least({text(FOLLOWS)}, {text(capitals)}) as text,
+        u -> transform(array(u.t), t -> transform(array(u.v), v -> struct(t, struct({squares} as squares, least({text(FOLLOWS)}, {text(capitals)}) as text,
           {products} as products, {spread} as spread, {high} as high, {runs} as runs) as w))[0])[0]),
         u -> transform(array(u.t), t -> transform(array(u.w), w -> case when least(w.high, t.n - w.high) < 2 then 0D
           when {deviation} > {DEVIATION} then 0D else greatest(0D, least({LARGEST}D, {ratio})) end)[0])[0])[0]"""
