@@ -42,6 +42,17 @@ def test_main_text_of_pages(spark):
     assert found == [(1, text), (1, text), (2, ""), (3, "")]
 
 
+def test_head_without_end_tag_and_formulas():
+    # Invented pages.
+    texts = lambda html: [text for _, text, _ in blocks.leaf_blocks(html)]
+    head = "<html><head>\n<meta charset=utf-8><title>T</title><style>p {}</style>\n"
+    for start in ("<body>", "</head><body>", "", "<noscript>no<body>"):
+        assert texts(f"{head}{start}<p>One.<p>Two.") == ["One.", "Two."]
+    assert texts(head + "Plain text.") == ["Plain text."]
+    formula = "<math><semantics><mrow><mi>a</mi><mo>=</mo><mspace/><mn>2</mn></mrow><annotation>a=2</annotation></semantics></math>"
+    assert texts(f"<p>Let {formula} hold.</p><p>Next.</p>") == ["Let a=2 hold.", "Next."]
+
+
 def test_block_labels_on_held_out_pages():
     random = np.random.default_rng(123)
     pages = [blocks.generated_page(random) for _ in range(200)]

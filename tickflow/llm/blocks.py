@@ -23,10 +23,15 @@ from pyspark.sql import functions as F
 
 #: Elements that belong to the line around them; all others begin a new block.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q rp rt ruby s "
-             "samp small span strike strong sub sup time tt u var wbr".split())
+             "samp small span strike strong sub sup time tt u var wbr "
+             "math semantics annotation annotation-xml mi mn mo ms mtext mspace mrow mfrac msqrt mroot mstyle merror mpadded mphantom "
+             "msub msup msubsup munder mover munderover mmultiscripts mprescripts none mtable mtr mtd maction".split())
 #: Elements without content, and those whose content is never text to read.
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-HIDDEN = set("head script style noscript template svg math iframe object canvas audio video select datalist".split())
+HIDDEN = set("head title script style noscript template svg annotation annotation-xml iframe object canvas audio video select "
+             "datalist".split())
+#: What a head can hold; anything else ends it, as its end tag may be left out.
+IN_HEAD = set("base basefont bgsound link meta noframes noscript script style template title head html".split())
 #: An opening tag on the left ends an open element on the right that has no end tag of its own.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"},
           "option": {"option"}}
@@ -69,7 +74,15 @@ class Blocks(HTMLParser):
             self.links -= tag == "a"
         del self.stack[depth:]
 
+    def end_head(self) -> None:
+        if self.stack and self.stack[-1][0] == "head":
+            self.pop_to(len(self.stack) - 1)
+
     def handle_starttag(self, tag, attrs):
+        if tag == "body":
+            self.pop_to(next((k for k, (name, _) in enumerate(self.stack) if name == "head"), len(self.stack)))
+        elif tag not in IN_HEAD:
+            self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
@@ -103,6 +116,8 @@ class Blocks(HTMLParser):
                 return
 
     def handle_data(self, data):
+        if self.hidden and not data.isspace():
+            self.end_head()
         if not self.hidden:
             self.parts.append(data)
             if self.links:
