@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import zlib
 
 import numpy as np
 
@@ -53,6 +54,12 @@ def test_head_without_end_tag_and_formulas():
     assert texts(f"<p>Let {formula} hold.</p><p>Next.</p>") == ["Let a=2 hold.", "Next."]
 
 
+def test_all_words_describe_a_block():
+    words = [f"w{k}" for k in range(100)]
+    found = blocks.features([((), " ".join(words), 0)])[0, blocks.PATH:blocks.PATH + blocks.WORDS]
+    assert np.allclose(found, np.bincount([zlib.crc32(w.encode()) % blocks.WORDS for w in words], minlength=blocks.WORDS) / 100)
+
+
 def test_block_labels_on_held_out_pages():
     random = np.random.default_rng(123)
     pages = [blocks.generated_page(random) for _ in range(200)]

@@ -143,7 +143,7 @@ def features(blocks) -> np.ndarray:
     for row, (path, text, linked) in zip(x, blocks):
         for token in path:
             row[_slot(token, PATH)] = 1
-        words = text.split(" ", 32)[:32]  # enough to describe a block; its text stays whole
+        words = text.split(" ")
         for word in words:
             row[PATH + zlib.crc32(word.encode()) % WORDS] += 1 / len(words)
         row[-PLAIN:] = math.log1p(len(text)) / 8, linked / len(text), text[-1] in ".!?:;\"", 1
