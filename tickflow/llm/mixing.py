@@ -37,7 +37,8 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     """``target`` of every source from its ``source`` name and ``source_size``.
 
     With sources in order of the level at which they reach their cap, the
-    common level is the first at which the next source stays below its own.
+    common level is that of the first source that stays below its own cap once
+    all sources before it are at theirs.
     """
     order = Window.orderBy(F.col("source").asc_nulls_last())
     weight = F.element_at(F.array(*map(F.lit, weights)), (F.row_number().over(order) - 1) % len(weights) + 1)
@@ -47,8 +48,9 @@ def targets(sizes: DataFrame, weights: tuple[int, ...] = WEIGHTS) -> DataFrame:
     after = up.rowsBetween(Window.currentRow, Window.unboundedFollowing)
     everything = Window.orderBy(F.lit(0)).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     left = F.sum("source_size").over(everything) - F.coalesce(F.sum("source_size").over(before), F.lit(0)) * CAP
-    levels = weighted.withColumn("level", left / F.sum("weight").over(after)).withColumn(
-        "level", F.min(F.when(F.col("level") <= F.col("full"), F.struct("full", "level"))).over(everything)["level"])
+    place = F.row_number().over(up)
+    levels = weighted.withColumn("place", place).withColumn("level", left / F.sum("weight").over(after)).withColumn(
+        "level", F.min(F.when(F.col("level") <= F.col("full"), F.struct("place", "level"))).over(everything)["level"])
     return levels.select("source", "source_size", F.least(
         F.col("source_size") * F.lit(float(CAP)), F.col("weight") * F.coalesce("level", F.lit(0.0))).alias("target"))
 
