@@ -38,29 +38,57 @@ DEVIATION = 22
 LETTERS = [800, 150, 310, 430, 1400, 130, 160, 280, 720, 40, 80, 450, 270, 750, 650, 210, 40, 660, 690, 710, 370, 120, 120, 20, 120, 70]
 #: Chance in ordinary text that a small letter, capital, digit or other character (rows) is followed by each of these.
 FOLLOWS = [[0.84, 0.03, 0.03, 0.10], [0.50, 0.40, 0.05, 0.05], [0.02, 0.02, 0.90, 0.06], [0.50, 0.15, 0.15, 0.20]]
+#: Items of an array that are gone through together, and code points of a text.
+STRETCH, PIECE = 128, 1024
 #: Steps for each factor of ten in which values are counted, and their largest exponent.
 STEPS, LARGEST = 10, 30
 
 
+def _running(numbers: str, fold) -> str:
+    """Running results over an array of whole numbers from 0 up, by an associative ``fold(x, y)``.
+
+    Appending to an array copies it, so it is done for short stretches and
+    for the stretches' results; the time stays in proportion to the array.
+    """
+    along = lambda items, value: f"""aggregate({items}, array(0), (done, item) -> concat(done, array({fold('element_at(done, -1)', value)})))"""
+    return f"""transform(transform(array({numbers}), a -> transform(
+        filter(sequence(0, size(a), {STRETCH}), at -> at < size(a)), at -> {along(f'slice(a, at + 1, {STRETCH})', 'item')})),
+      parts -> transform(array({along('parts', 'element_at(item, -1)')}), before -> flatten(transform(
+        parts, (part, k) -> transform(slice(part, 2, {STRETCH}), x -> {fold('get(before, k)', 'x')}))))[0])[0]"""
+
+
 def _found(text: str, pattern: str, kind: int, keep: str = "true") -> Column:
     """Spans ``(start, kind, end, hit)`` of a pattern in code points.
 
     The text between the matches and the matches themselves alternate, so
-    their lengths add up to the places.
+    running totals of their lengths are the places.
     """
+    places = _running("flatten(transform(gaps, (gap, i) -> array(length(gap), coalesce(length(get(hits, i)), 0))))", "{} + {}".format)
     return F.expr(f"""
       case when {text} rlike r'{pattern}' then filter(
-        aggregate(zip_with(split({text}, r'{pattern}', -1), regexp_extract_all({text}, r'{pattern}', 0),
-                           (gap, hit) -> struct(gap, hit)),
-          struct(0 as at, cast(array() as array<struct<start:int,kind:int,end:int,hit:string>>) as spans),
-          (s, x) -> struct(
-            s.at + length(x.gap) + coalesce(length(x.hit), 0) as at,
-            if(x.hit is null, s.spans, concat(s.spans, array(struct(
-              s.at + length(x.gap) as start, {kind} as kind, s.at + length(x.gap) + length(x.hit) as end, x.hit as hit)))) as spans),
-          s -> s.spans),
+        transform(array(split({text}, r'{pattern}', -1)), gaps -> transform(array(regexp_extract_all({text}, r'{pattern}', 0)), hits ->
+          transform(array({places}), places -> transform(hits, (hit, i) -> struct(
+            get(places, 2 * i) as start, {kind} as kind, get(places, 2 * i + 1) as end, hit)))[0])[0])[0],
         s -> {keep}) else array() end""")
 
 
+def _merged(spans: str) -> str:
+    """Sorted spans joined where they overlap, as ``(start, end)``."""
+    ends = _running("transform(spans, s -> s.end)", "greatest({}, {})".format)
+    return f"""transform(array({spans}), spans -> transform(array({ends}), ends -> zip_with(
+        filter(spans, (s, i) -> i = 0 or s.start >= get(ends, i - 1)),
+        filter(ends, (e, i) -> i = size(ends) - 1 or get(spans, i + 1).start >= e),
+        (s, e) -> struct(s.start as start, e as end)))[0])[0]"""
+
+
+def _up_to(spans: str, place: str, at: str) -> str:
+    """How many of the merged spans have their ``place`` (start or end) at ``at`` or before, by halving."""
+    return f"""aggregate(sequence(0, int(log2(size({spans}) + 1))), struct(0 as low, size({spans}) as high), (s, _) ->
+        if(get({spans}, shiftright(s.low + s.high, 1)).{place} <= {at},
+           struct(shiftright(s.low + s.high, 1) + 1 as low, s.high as high),
+           struct(s.low as low, shiftright(s.low + s.high, 1) as high)), s -> s.low)"""
+
+
 def _surprise(token: str) -> str:
     """``log10`` of how much likelier ``token`` is as a random string of its encoding than as text; 0 if the tests rule that out."""
     encoding = " ".join(f"when t.hit rlike '^{pattern}$' then {size}" for pattern, size in ENCODINGS)
@@ -110,8 +138,10 @@ def scanned(docs: DataFrame, text_col: str = "text") -> DataFrame:
     found = found.withColumn("base", F.array_sort(F.concat(
         _found("text", ASSIGN, 0, value), _found("text", ACCESS, 1), _found("text", HEX, 2))))
     found = found.withColumn("tokens", _found("text", TOKEN, 3))
+    free = f"""transform(array({_merged('base')}), known -> filter(tokens, t ->
+        coalesce(get(known, {_up_to('known', 'end', 't.start')}).start >= t.end, true)))[0]"""
     return found.withColumn("tokens", F.expr(f"""
-        transform(filter(tokens, t -> not exists(base, b -> b.start < t.end and t.start < b.end)),
+        transform(if(size(base) = 0 or size(tokens) = 0, tokens, {free}),
                   t -> struct(t.start as start, t.kind as kind, t.end as end, t.hit as hit,
                               {_surprise('t.hit')} as surprise, least(7, int(log2(length(t.hit)))) as size))"""))
 
@@ -156,9 +186,18 @@ def listed(spans: str) -> Column:
 
 
 def redacted(mark: str = "[SECRET]") -> Column:
-    """The scanned text with every span, or run of overlapping spans, replaced by ``mark``."""
+    """The scanned text with every span, or run of overlapping spans, replaced by ``mark``.
+
+    The text is cut into pieces first, because finding a place in a string
+    takes as long as the string is.
+    """
+    after = f"greatest(0, coalesce(get(here, i - 1).end, 0) - k * {PIECE})"
+    last = f"greatest(0, coalesce(get(here, size(here) - 1).end, 0) - k * {PIECE})"
     return F.when(F.size("spans") == 0, F.col("text")).otherwise(F.expr(f"""
-        aggregate(spans, struct(0 as at, '' as done), (a, s) -> struct(
-            greatest(a.at, s.end) as at,
-            if(s.start < a.at, a.done, concat(a.done, substring(text, a.at + 1, s.start - a.at), '{mark}')) as done),
-          a -> concat(a.done, substring(text, a.at + 1)))"""))
+        transform(array({_merged('spans')}), known -> array_join(transform(
+          regexp_extract_all(text, '(?s).{{1,{PIECE}}}', 0), (piece, k) -> transform(array(
+            slice(known, 1 + {_up_to('known', 'end', f'k * {PIECE}')},
+                  {_up_to('known', 'start', f'(k + 1) * {PIECE} - 1')} - {_up_to('known', 'end', f'k * {PIECE}')})),
+            here -> concat(array_join(transform(here, (s, i) -> concat(
+                substring(piece, {after} + 1, greatest(0, s.start - k * {PIECE} - {after})), if(s.start >= k * {PIECE}, '{mark}', ''))), ''),
+              substring(piece, {last} + 1)))[0]), ''))[0]"""))
