@@ -2,9 +2,14 @@
 
 import base64
 import hashlib
+import os
+import subprocess
+import sys
+import tracemalloc
 import zlib
 
 import numpy as np
+from pyspark import cloudpickle
 
 from tickflow.llm import blocks, lattice, urls, warc
 
@@ -54,9 +59,59 @@ def test_head_without_end_tag_and_formulas():
     assert texts(f"<p>Let {formula} hold.</p><p>Next.</p>") == ["Let a=2 hold.", "Next."]
 
 
+def kept_text(html):
+    found = blocks.leaf_blocks(html)
+    return [text for (_, text, _), y in zip(found, blocks.labelled(blocks.trained(), [found])[0]) if y]
+
+
+def test_page_wide_forms_and_table_layouts():
+    # Invented pages.
+    article = ["A title of the story", *(f"Sentence number {k} tells what went on in the town that day, and why it did." for k in range(6))]
+    inner = f"<h1>{article[0]}</h1>" + "".join(f"<p>{x}</p>" for x in article[1:])
+    menu = "<ul>" + "".join(f"<li><a href=/{k}>Menu {k}</a></li>" for k in range(6)) + "</ul>"
+    assert kept_text(f"<body><form id=aspnetForm><nav>{menu}</nav><div class=content>{inner}</div><div class=footer><p>Some rights.</p></div></form>") == article
+    assert kept_text(f"<body><form><div class=menu>{menu}</div><article>{inner}</article></form>") == article
+    assert kept_text(f"<body><table><tr><td>{menu}</td><td>{inner}</td></tr></table>") == article
+
+
+def test_deep_and_long_pages_stay_small():
+    # Invented pages: unclosed elements, one within the other, and a table of many cells.
+    deep = blocks.leaf_blocks("<div class=x>word" * 50_000 + "<p>last")
+    assert len(deep) == 50_001 and len({path for path, *_ in deep}) == 2
+    cells = blocks.leaf_blocks("<table>" + "<tr><td>cell" * 40_000)
+    tracemalloc.start()
+    labels = blocks.labelled(blocks.trained(), [cells])[0]
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(labels) == 40_000 and peak < 100e6
+
+
+def test_long_pages_are_read_as_a_whole(monkeypatch):
+    random, model = np.random.default_rng(3), blocks.trained()
+    pages = [[b for b, _ in blocks.generated_page(random)] for _ in range(20)]
+    whole = blocks.labelled(model, pages)
+    monkeypatch.setattr(blocks, "STRETCH", 5)
+    assert all((a == b).all() for a, b in zip(whole, blocks.labelled(model, pages)))
+
+
+def test_task_functions_need_no_installed_package(tmp_path):
+    parse, label, model = blocks.leaf_blocks, blocks.labelled, blocks.Lstm()
+
+    def task():
+        return len(label(model, [parse("<body><article><p>One.<p>Two.</article>")])[0])
+
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    path = tmp_path / "task"
+    path.write_bytes(cloudpickle.dumps(task))
+    code = f"import pickle, sys; print(pickle.load(open({str(path)!r}, 'rb'))(), 'tickflow' in sys.modules)"
+    env = {k: v for k, v in os.environ.items() if k != "PYTHONPATH"}
+    run = subprocess.run([sys.executable, "-c", code], cwd=tmp_path, env=env, capture_output=True, text=True, timeout=120)
+    assert run.stdout.split() == ["2", "False"], run.stderr
+
+
 def test_all_words_describe_a_block():
     words = [f"w{k}" for k in range(100)]
-    found = blocks.features([((), " ".join(words), 0)])[0, blocks.PATH:blocks.PATH + blocks.WORDS]
+    found = blocks.features([(0, " ".join(words), 0)])[0, blocks.PATH:blocks.PATH + blocks.WORDS]
     assert np.allclose(found, np.bincount([zlib.crc32(w.encode()) % blocks.WORDS for w in words], minlength=blocks.WORDS) / 100)
 
 

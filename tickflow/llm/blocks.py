@@ -40,6 +40,8 @@ SCOPES = set("body ul ol dl table article section div aside nav main form blockq
 
 PATH, WORDS, PLAIN, HIDDEN_UNITS = 512, 8, 4, 12
 WIDTH = PATH + WORDS + PLAIN
+#: Blocks whose vectors are held at once.
+STRETCH = 8192
 
 #: Names that sites give to the parts around their main text and to those that hold it.
 AROUND = """nav menu navbar navigation topbar toolbar header masthead site-header page-header branding footer site-footer
@@ -51,56 +53,85 @@ INSIDE = """content main main-content article article-body post post-body post-c
 story-body text body-text page-content markdown prose blog-post""".split()
 
 
+def slots(names) -> list[int]:
+    """Places of the names in the tag-path vector."""
+    return [zlib.crc32(name.encode()) % PATH for name in names]
+
+
+def marked(places) -> int:
+    """A tag-path vector of zeros and ones, held as the bits of one number."""
+    return sum(1 << place for place in set(places))
+
+
 class Blocks(HTMLParser):
-    """Collects ``(path, text, linked)`` of every leaf block; ``linked`` counts characters inside links."""
+    """Collects ``(path, text, linked)`` of every leaf block.
+
+    ``path`` is the tag-path vector of all block-level elements around the
+    text, and ``linked`` counts characters inside links.  The vector is kept
+    up to date while elements open and close, and the innermost open element
+    of every tag is known, so deep nesting costs no more than flat markup.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.stack: list[tuple[str, tuple[str, ...]]] = []
-        self.found: list[tuple[tuple[str, ...], str, int]] = []
+        self.stack: list[tuple[str, list[int]]] = []
+        self.depths: dict[str, list[int]] = {}
+        self.counts, self.path = [0] * PATH, 0
+        self.found: list[tuple[int, str, int]] = []
         self.parts: list[str] = []
-        self.linked = self.hidden = self.links = 0
+        self.linked = 0
+
+    def innermost(self, tags) -> int:
+        """Depth of the innermost open element with one of the tags; -1 if none is open."""
+        return max((self.depths[tag][-1] for tag in tags if self.depths.get(tag)), default=-1)
 
     def flush(self) -> None:
         if self.parts:
             text = " ".join("".join(self.parts).split())
             if text:
-                self.found.append((tuple(n for tag, names in self.stack if tag not in INLINE for n in names), text, self.linked))
+                self.found.append((self.path, text, self.linked))
             self.parts, self.linked = [], 0
 
+    def push(self, tag: str, places: list[int]) -> None:
+        for open_as in (tag, *(["/block"] if tag not in INLINE else []), *(["/hidden"] if tag in HIDDEN else [])):
+            self.depths.setdefault(open_as, []).append(len(self.stack))
+        self.stack.append((tag, places))
+        for place in places:
+            self.counts[place] += 1
+            self.path |= 1 << place
+
     def pop_to(self, depth: int) -> None:
-        for tag, _ in self.stack[depth:]:
-            self.hidden -= tag in HIDDEN
-            self.links -= tag == "a"
-        del self.stack[depth:]
+        while len(self.stack) > depth:
+            tag, places = self.stack.pop()
+            for open_as in (tag, "/block", "/hidden"):
+                if self.depths.get(open_as) and self.depths[open_as][-1] == len(self.stack):
+                    self.depths[open_as].pop()
+            for place in places:
+                self.counts[place] -= 1
+                if not self.counts[place]:
+                    self.path ^= 1 << place
 
     def end_head(self) -> None:
         if self.stack and self.stack[-1][0] == "head":
             self.pop_to(len(self.stack) - 1)
 
     def handle_starttag(self, tag, attrs):
-        if tag == "body":
-            self.pop_to(next((k for k, (name, _) in enumerate(self.stack) if name == "head"), len(self.stack)))
+        if tag == "body" and self.depths.get("head"):
+            self.pop_to(self.depths["head"][0])
         elif tag not in IN_HEAD:
             self.end_head()
         if tag == "br":
             self.parts.append(" ")
         if tag not in INLINE:
             self.flush()
-            ends = CLOSES.get(tag, set()) | {"p"}
-            for depth in range(len(self.stack) - 1, -1, -1):
-                if self.stack[depth][0] in ends:
-                    self.pop_to(depth)
-                    break
-                if self.stack[depth][0] in SCOPES:
-                    break
+            ended = self.innermost(CLOSES.get(tag, set()) | {"p"})
+            if ended > self.innermost(SCOPES):
+                self.pop_to(ended)
         if tag in VOID:
             return
         names = [tag] + [x for key, value in attrs if key in ("class", "id", "role") and value
                          for x in re.split(r"[^a-z0-9]+", value.lower()) if x]
-        self.stack.append((tag, tuple(names)))
-        self.hidden += tag in HIDDEN
-        self.links += tag == "a"
+        self.push(tag, [] if tag in INLINE else slots(names))
 
     def handle_startendtag(self, tag, attrs):
         self.handle_starttag(tag, attrs)  # the slash means nothing in HTML
@@ -108,23 +139,20 @@ class Blocks(HTMLParser):
     def handle_endtag(self, tag):
         if tag not in INLINE:
             self.flush()
-        for depth in range(len(self.stack) - 1, -1, -1):
-            if self.stack[depth][0] == tag:
-                self.pop_to(depth)
-                return
-            if tag in INLINE and self.stack[depth][0] not in INLINE:
-                return
+        depth = self.innermost([tag])
+        if depth > (self.innermost(["/block"]) if tag in INLINE else -1):
+            self.pop_to(depth)
 
     def handle_data(self, data):
-        if self.hidden and not data.isspace():
+        if self.depths.get("/hidden") and not data.isspace():
             self.end_head()
-        if not self.hidden:
+        if not self.depths.get("/hidden"):
             self.parts.append(data)
-            if self.links:
+            if self.depths.get("a"):
                 self.linked += len(data)
 
 
-def leaf_blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
+def leaf_blocks(html: str | None) -> list[tuple[int, str, int]]:
     parser = Blocks()
     parser.feed(html or "")
     parser.close()
@@ -132,17 +160,12 @@ def leaf_blocks(html: str | None) -> list[tuple[tuple[str, ...], str, int]]:
     return parser.found
 
 
-@lru_cache(100_000)
-def _slot(token: str, width: int) -> int:
-    return zlib.crc32(token.encode()) % width
-
-
 def features(blocks) -> np.ndarray:
     """One row of ``WIDTH`` numbers per block."""
     x = np.zeros((len(blocks), WIDTH), "f4")
-    for row, (path, text, linked) in zip(x, blocks):
-        for token in path:
-            row[_slot(token, PATH)] = 1
+    paths = np.frombuffer(b"".join(path.to_bytes(PATH // 8, "little") for path, *_ in blocks), "u1").reshape(len(blocks), PATH // 8)
+    x[:, :PATH] = np.unpackbits(paths, axis=1, bitorder="little")
+    for row, (_, text, linked) in zip(x, blocks):
         words = text.split(" ")
         for word in words:
             row[PATH + zlib.crc32(word.encode()) % WORDS] += 1 / len(words)
@@ -160,11 +183,15 @@ class Lstm:
                         "w1": normal(WIDTH, 4 * h), "u1": normal(h, 4 * h), "b1": np.zeros(4 * h, "f4"),
                         "v": normal(2 * h, 1), "skip": normal(WIDTH, 1), "c": np.zeros(1, "f4")}
 
-    def _run(self, x, mask, side, keep):
-        """States of one direction; padding leaves the state as it is."""
+    def run(self, x, mask, side, keep=False, begin=None):
+        """States of one direction, what gradients need, and the last state and cell.
+
+        Padding leaves the state as it is.  ``begin`` carries on from the last
+        state and cell of the blocks before.
+        """
         h = HIDDEN_UNITS
         inputs = x @ self.weights[f"w{side}"] + self.weights[f"b{side}"]
-        state = cell = np.zeros((x.shape[1], h), "f4")
+        state, cell = begin or (np.zeros((x.shape[1], h), "f4"),) * 2
         out, tape = np.zeros((*x.shape[:2], h), "f4"), []
         for t in range(len(x))[:: -1 if side else 1]:
             z = inputs[t] + state @ self.weights[f"u{side}"]
@@ -178,10 +205,10 @@ class Lstm:
                 tape.append((t, state, cell, i, f, o, g, squashed, m))
             state, cell = new_state, new_cell
             out[t] = state
-        return out, tape
+        return out, tape, (state, cell)
 
     def scores(self, x, mask, keep=False):
-        (ahead, tape0), (back, tape1) = self._run(x, mask, 0, keep), self._run(x, mask, 1, keep)
+        (ahead, tape0, _), (back, tape1, _) = self.run(x, mask, 0, keep), self.run(x, mask, 1, keep)
         both = np.concatenate([ahead, back], axis=2)
         return (both @ self.weights["v"] + x @ self.weights["skip"] + self.weights["c"])[..., 0], both, (tape0, tape1)
 
@@ -218,8 +245,12 @@ def padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return x, mask
 
 
-def generated_page(random) -> list[tuple[tuple, int]]:
-    """Blocks of an invented page, each with 1 for main text and 0 for anything else."""
+def generated_page(random) -> list[tuple[tuple[int, str, int], int]]:
+    """Blocks of an invented page, each with 1 for main text and 0 for anything else.
+
+    Some pages lie in one form as a whole, and some are laid out as a table
+    whose cells hold the menus and the text.
+    """
     pick = lambda names: names[random.integers(len(names))]
     split = lambda name: name.split("-")
 
@@ -227,30 +258,51 @@ def generated_page(random) -> list[tuple[tuple, int]]:
         words = random.choice(list("abcdefghijklmnoprstuvwyzäéñ    "), 5 * random.integers(low, high))
         return " ".join(["a", *"".join(words).split()]).capitalize() + pick([".", ".", ".", "", "!", ":"])
 
+    def block(path, text, linked, label):
+        return (marked(slots(path)), text, linked), label
+
+    def cell():
+        return ["tr", "td"] if tabled else []
+
+    def unnamed_menu(outer):
+        """A cell or an element without a name that holds links."""
+        path = [*outer, *cell(), *pick([[], ["ul", "li"], ["p"], ["div"]])]
+        for _ in range(random.integers(2, 9)):
+            link = text(1, 3)
+            yield block(path, link.rstrip(".!:"), len(link.rstrip(".!:")), 0)
+
     def around(outer):
+        if tabled and random.random() < 0.6:
+            yield from unnamed_menu(outer)
+            return
+        outer = [*outer, *cell()]
         name = pick(AROUND)
         tag = name if name in ("nav", "header", "footer", "aside", "form") and random.random() < 0.7 else pick(["div", "section", "div", "ul"])
         path = [*outer, tag, *(split(name) if tag != name or random.random() < 0.3 else [])]
         for _ in range(random.integers(1, 7)):
-            block = text(1, 5) if random.random() < 0.6 else text(5, 40)
+            words = text(1, 5) if random.random() < 0.6 else text(5, 40)
             leaf = pick([["p"], ["ul", "li"], ["li"], ["div"], [], ["h3"], ["p"]])
-            yield ((*path, *leaf), block, len(block) if random.random() < 0.5 else 0), 0
+            yield block([*path, *leaf], words, len(words) if random.random() < 0.5 else 0, 0)
 
-    frame = ["html", "body"] + pick([[], [], ["div"], ["div", "wrapper"], ["div", "container"], ["div", "page"], ["div", "site"]])
+    form, tabled = random.random() < 0.15, random.random() < 0.12
+    frame = ["html", "body"] + ["form"] * form + pick([[], [], ["div"], ["div", "wrapper"], ["div", "container"], ["div", "page"], ["div", "site"]]) + ["table"] * tabled
     before = [x for _ in range(random.integers(0, 5)) for x in around(frame)]
     after = [x for _ in range(random.integers(0, 5)) for x in around(frame)]
     kind = random.random()
     holder = (["article"] if kind < 0.4 else ["main"] if kind < 0.5 else ["main", "article"] if kind < 0.6
               else [pick(["div", "section", "article"]), *split(pick(INSIDE))] if kind < 0.95 else ["div"])
+    frame_of_text = frame + cell()
+    if tabled and random.random() < 0.7:
+        holder = []
     body = []
     for k in range(random.integers(1, 16)):
         leaf = ["header", "h1"] if k == 0 and random.random() < 0.2 else ["h1"] if k == 0 else pick(
             [["p"]] * 12 + [["h2"], ["h3"], ["ul", "li"], ["ol", "li"], ["blockquote", "p"], ["pre"], ["table", "tr", "td"], [],
                             ["div"], ["figure", "figcaption"], ["section", "p"]])
-        block = text(1, 12) if leaf[-1:] != ["p"] or random.random() < 0.2 else text(3, 60)
-        body.append((((*frame, *holder, *leaf), block, int(len(block) * random.random() * 0.4) if random.random() < 0.2 else 0), 1))
-        if random.random() < 0.15:
-            body += around(frame + holder)
+        words = text(1, 12) if leaf[-1:] != ["p"] or random.random() < 0.2 else text(3, 60)
+        body.append(block([*frame_of_text, *holder, *leaf], words, int(len(words) * random.random() * 0.4) if random.random() < 0.2 else 0, 1))
+        if random.random() < 0.15 and not tabled:
+            body += around(frame_of_text + holder)
     return before + body + after
 
 
@@ -274,14 +326,25 @@ def trained(pages: int = 1500, rounds: int = 5, batch: int = 32, rate: float = 0
 
 
 def labelled(model: Lstm, pages: list[list]) -> list[np.ndarray]:
-    """For every page's blocks, whether each is main text.  Pages of similar length run together."""
+    """For every page's blocks, whether each is main text.
+
+    Pages of similar length run together, long ones in stretches that hand on
+    the network's state, so memory for the blocks' vectors is bounded.
+    """
     labels = [np.zeros(0, bool)] * len(pages)
     order = sorted((k for k, p in enumerate(pages) if p), key=lambda k: len(pages[k]))
     while order:
         longest = len(pages[order[-1]])
-        part = order[-max(1, min(256, 8192 // longest)):]
+        part = order[-max(1, min(256, STRETCH // longest)):]
         del order[-len(part):]
-        scores, _, _ = model.scores(*padded([features(pages[k]) for k in part]))
+        scores = np.zeros((longest, len(part)), "f4")
+        for side in (0, 1):
+            last = None
+            for start in range(0, longest, STRETCH)[::-1 if side else 1]:
+                x, mask = padded([features(pages[k][start:start + STRETCH]) for k in part])
+                states, _, last = model.run(x, mask, side, begin=last)
+                mine = model.weights["v"][side * HIDDEN_UNITS:(side + 1) * HIDDEN_UNITS]
+                scores[start:start + len(x)] += (states @ mine + (0 if side else x @ model.weights["skip"] + model.weights["c"]))[..., 0]
         for column, k in enumerate(part):
             labels[k] = scores[:len(pages[k]), column] > 0
     return labels
