@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickflow.llm import blocks, bpe, lattice, minhash, mixing, quality, rules, secrets, urls, warc
+from tickflow.llm import blocks, bpe, fingerprints, lattice, minhash, mixing, phrases, quality, rules, secrets, urls, warc, whitening
 from tickflow.llm.common import stored, word_count
 from tickflow.session import fresh_dir
 from tickflow.sources.tables import read_parquet, table_path
@@ -80,3 +80,18 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages to web archives in the shared work folder and list the records read back from them."""
     archives = fresh_dir(spark, "archives")
     return warc.read(warc.write(read(spark, folder, "pages"), archives), archives).drop("url", "payload")
+
+
+def fingerprint_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of its edited text, and how alike they are."""
+    return fingerprints.compare_edited(read(spark, folder, "documents"))
+
+
+def mine_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases that hold together best in the documents of each language."""
+    return phrases.collocations(read(spark, folder, "documents"))
+
+
+def whiten_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding on the main components of all, scaled to variance one."""
+    return whitening.whiten(read(spark, folder, "embeddings"))
