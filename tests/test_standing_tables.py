@@ -1,11 +1,15 @@
 """From landed frames to the topic, the trades table and a report, with stops in between."""
 
+import datetime as dt
+import json
 import os
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tickflow import schemas
+from tickflow.operators import alerts as al
 from tickflow.operators import frames as fr
 from tickflow.operators import ingest as ing
 from tickflow.operators import trades as tr
@@ -54,3 +58,27 @@ def test_offsets_follow_the_order_of_frames(spark, tmp_path):
         topic.append(spark.createDataFrame(rows, "frame_no long, elem_index int, key string, value string"), path, batch)
     found = topic.read(spark, path).orderBy("offset").collect()
     assert [(r.offset, r.value) for r in found] == [(0, "None.0"), (1, "1.0"), (2, "1.1"), (3, "2.0"), (4, "3.0")]
+
+
+def test_summary_does_not_depend_on_runs(spark, tmp_path):
+    # Made up for the test: bursts of trades whose prices jump, cut in the middle of a window.
+    random = np.random.default_rng(2)
+    elements = lambda: [{"s": f"S{random.integers(4)}", "p": float(random.integers(95, 106)), "v": 80 if random.random() < 0.1 else int(random.integers(0, 4)), "t": 1}
+                        for _ in range(random.integers(1, 4))]
+    start = dt.datetime(2026, 3, 2, 15, tzinfo=dt.timezone.utc)
+    rows = [(500 - k if k % 7 else k, start + dt.timedelta(seconds=7 * (k // 2)), json.dumps({"type": "trade", "data": elements()})) for k in range(200)]
+    frames = spark.createDataFrame(rows, schemas.FEED_FRAMES)
+    watchlist = spark.createDataFrame([(f"S{k}", "equity", start) for k in range(3)], schemas.WATCHLIST)
+    first, second = (frames.where(condition) for condition in ("received_at < '2026-03-02 15:05:00'", "received_at >= '2026-03-02 15:05:00'"))
+    whole, split, turned = (str(tmp_path / name) for name in ("whole", "split", "turned"))
+    for root, parts in ((whole, [frames]), (split, [first, second, second]), (turned, [second, first])):
+        for batch_id, part in enumerate(parts):
+            standing.run(part, watchlist, root, min(batch_id, 1))
+    expected = rows_of(standing.symbol_summary(spark, whole))
+    assert len(expected) == 3 and all(r[-1] > 0 and r[-2] > 5 for r in expected)
+    assert_same_rows(rows_of(standing.symbol_summary(spark, split)), expected, rel=0.0)
+    kinds = lambda alerts: rows_of(alerts, ["symbol", "alert_type", "message", "created_at"])
+    at_once = kinds(al.detect_alerts(topic.read(spark, whole + "/topic")))
+    # The earlier part landed last in one of them, so its symbols were judged again.
+    for root in (whole, split, turned):
+        assert_same_rows(kinds(standing.alerts(spark, root)), at_once, rel=0.0)

@@ -92,3 +92,26 @@ def latest_at_or_before(left: DataFrame, right: DataFrame, key: str, left_time:
         .withColumn("_match", F.coalesce("_m", "_e"))
     return matched.select(*[F.col(f"_l.{c}").alias(c) for c in left.columns],
                           *[F.col(f"_match.{c}").alias(c) for c in names])
+
+
+def exact_quantiles(df: DataFrame, keys: list[str], value: str, percents: list[int], bits: int = 20) -> DataFrame:
+    """Exact quantiles of a whole-number ``value`` within groups of any size.
+
+    A quantile is the smallest value that occurs and that ``percent`` of the
+    group's values do not exceed.  Counts by the value's upper bits tell which
+    stretch of ``2 ** bits`` values holds it, and only that stretch is counted
+    value by value, so no group is gathered or sorted as a whole.  Returns
+    ``keys``, ``percent`` and ``value``; nulls do not count.
+    """
+    counts = df.where(F.col(value).isNotNull()).withColumn("_high", F.shiftright(F.col(value), bits))
+    upto = Window.partitionBy(*keys).orderBy("_high").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    stretches = (counts.groupBy(*keys, "_high").agg(F.count(F.lit(1)).alias("_n"))
+                 .withColumn("_upto", F.sum("_n").over(upto)).withColumn("_all", F.sum("_n").over(Window.partitionBy(*keys)))
+                 .withColumn("percent", F.explode(F.array(*map(F.lit, percents)))))
+    due = F.col("percent") * F.col("_all")
+    holding = stretches.where((F.col("_upto") * 100 >= due) & ((F.col("_upto") - F.col("_n")) * 100 < due)).select(
+        *keys, "_high", "percent", "_all", (F.col("_upto") - F.col("_n")).alias("_before"))
+    within = Window.partitionBy(*keys, "percent").orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (counts.groupBy(*keys, "_high", value).agg(F.count(F.lit(1)).alias("_n")).join(holding, [*keys, "_high"])
+            .withColumn("_upto", F.col("_before") + F.sum("_n").over(within))
+            .where((F.col("_upto") * 100 >= due) & ((F.col("_upto") - F.col("_n")) * 100 < due)).select(*keys, "percent", value))

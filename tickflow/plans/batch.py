@@ -17,6 +17,8 @@ from tickflow.operators import alerts as al
 from tickflow.operators import frames as fr
 from tickflow.operators import ingest as ing
 from tickflow.operators import records as rec
+from tickflow.operators import run_audit as audit
+from tickflow.operators import sessions as sess
 from tickflow.operators import trades as tr
 from tickflow.session import fresh_dir, require_utc
 from tickflow.sources import tables as tb
@@ -145,6 +147,22 @@ def volume_spike_scan(spark, folder):
     return al.volume_spike_scan(_trades(spark, folder), 21_600, 2.0)
 
 
+def symbol_sessions(spark, folder):
+    return sess.symbol_sessions(_trades(spark, folder))
+
+
+def symbol_correlations(spark, folder):
+    return sess.symbol_correlations(_trades(spark, folder))
+
+
+def republish_history(spark, folder):
+    """Publish all stored trades, oldest first, to a new topic that can be read from its start."""
+    path = os.path.join(fresh_dir(spark, "republish_history"), "topic")
+    topic.republish(_trades(spark, folder), path)
+    history = T.StructType([schemas.TRADES["id"], *schemas.TOPIC_RECORDS])
+    return tb.read_batches(spark, path, history).drop("appended_at")
+
+
 # ---- stored alerts -------------------------------------------------------
 
 def recent_alerts(spark, folder):
@@ -175,6 +193,26 @@ def price_as_of_alerts(spark, folder):
     return ah.price_as_of_alerts(_alerts(spark, folder), _trades(spark, folder))
 
 
+def price_after_alerts(spark, folder):
+    return audit.price_after_alerts(_alerts(spark, folder), _trades(spark, folder))
+
+
+# ---- a detector run ------------------------------------------------------
+
+def _run_tables(spark, folder):
+    require_utc(spark)
+    return (tb.read_parquet(spark, tb.table_path(folder, "run_trades"), schemas.RUN_TRADES),
+            tb.read_parquet(spark, tb.table_path(folder, "run_alerts"), schemas.RUN_ALERTS))
+
+
+def audit_alert_run(spark, folder):
+    return audit.audit_alert_run(*_run_tables(spark, folder))
+
+
+def alert_lag_by_type(spark, folder):
+    return audit.alert_lag_by_type(*_run_tables(spark, folder))
+
+
 # ---- topic records -------------------------------------------------------
 
 def parse_trade_records(spark, folder):

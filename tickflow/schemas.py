@@ -69,6 +69,10 @@ ALERTS = T.StructType([
     T.StructField("created_at", T.TimestampType()),
 ])
 
+#: Trades and alerts of one detector run; ``message_no`` counts the topic's messages in order of arrival.
+RUN_TRADES = T.StructType([*TRADES.fields, T.StructField("message_no", T.LongType())])
+RUN_ALERTS = T.StructType([*ALERTS.fields, T.StructField("message_no", T.LongType())])
+
 REJECTS = T.StructType([
     T.StructField("partition", T.IntegerType()),
     T.StructField("offset", T.LongType()),

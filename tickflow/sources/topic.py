@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tickflow import schemas
+from tickflow.operators.frames import to_messages
 from tickflow.sources import tables as tb
 
 PARTITIONS = 12
@@ -19,9 +20,26 @@ ENDS = "ends"
 _ENDS = T.StructType([T.StructField("partition", T.IntegerType()), T.StructField("next_offset", T.LongType())])
 
 
-def topic_partition(key: Column) -> Column:
+def topic_partition(key: Column, partitions: int = PARTITIONS) -> Column:
     """Topic partition of a message key; null keys go to partition 0."""
-    return F.coalesce(F.pmod(F.xxhash64(key), F.lit(PARTITIONS)), F.lit(0)).cast("int")
+    return F.coalesce(F.pmod(F.xxhash64(key), F.lit(partitions)), F.lit(0)).cast("int")
+
+
+def with_offsets(placed: DataFrame, stretch: Column, order: list[str], begins: DataFrame) -> DataFrame:
+    """Number the messages of every ``partition`` without gaps, in ``order``, from its ``next_offset`` in ``begins`` or 0.
+
+    ``stretch`` must not fall in that order.  Each stretch is numbered in a
+    task of its own, from the counts of those before it.
+    """
+    dealt = placed.withColumn("_stretch", stretch)
+    earlier = Window.partitionBy("partition").orderBy("_stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (dealt.groupBy("partition", "_stretch").agg(F.count(F.lit(1)).alias("n"))
+              .join(begins, "partition", "left")
+              .select("partition", "_stretch", (F.coalesce("next_offset", F.lit(0))
+                                                + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("_start")))
+    place = F.row_number().over(Window.partitionBy("partition", "_stretch").orderBy(*order))
+    return (dealt.withColumn("_place", place).join(starts, ["partition", "_stretch"])
+            .withColumn("offset", F.col("_start") + F.col("_place") - 1).drop("_stretch", "_place", "_start"))
 
 
 def next_offsets(spark: SparkSession, path: str) -> DataFrame:
@@ -60,18 +78,19 @@ def append(messages: DataFrame, path: str, batch_id: int) -> bool:
         return False
     if batches and batch_id < max(batches):
         raise ValueError(f"batch {batch_id} comes after batch {max(batches)}")
-    placed = messages.select("*", topic_partition(F.col("key")).alias("partition"),
-                             F.coalesce(F.floor(F.col("frame_no") / STRETCH), F.lit(-1)).alias("stretch"))
-    earlier = Window.partitionBy("partition").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (placed.groupBy("partition", "stretch").agg(F.count(F.lit(1)).alias("n"))
-              .join(next_offsets(spark, path), "partition", "left")
-              .select("partition", "stretch", (F.coalesce("next_offset", F.lit(0))
-                                               + F.coalesce(F.sum("n").over(earlier), F.lit(0))).alias("start")))
-    place = F.row_number().over(Window.partitionBy("partition", "stretch").orderBy("frame_no", "elem_index"))
-    records = (placed.withColumn("place", place).join(starts, ["partition", "stretch"])
-               .select("partition", (F.col("start") + F.col("place") - 1).alias("offset"), *messages.columns,
-                       F.current_timestamp().alias("appended_at")))
-    return tb.write_batch(records, path, batch_id)
+    numbered = with_offsets(messages.withColumn("partition", topic_partition(F.col("key"))),
+                            F.coalesce(F.floor(F.col("frame_no") / STRETCH), F.lit(-1)), ["frame_no", "elem_index"],
+                            next_offsets(spark, path))
+    return tb.write_batch(numbered.select("partition", "offset", *messages.columns, F.current_timestamp().alias("appended_at")), path, batch_id)
+
+
+def republish(trades: DataFrame, path: str, partitions: int = 5) -> None:
+    """Publish stored trades to a new topic at ``path``, in order of ingest, with the trade's ``id`` beside each record."""
+    day = F.floor(F.unix_micros("ingested_at") / 86_400_000_000)
+    placed = trades.withColumn("partition", topic_partition(F.col("symbol"), partitions))
+    numbered = with_offsets(placed, day, ["ingested_at", "id"], trades.sparkSession.createDataFrame([], _ENDS))
+    messages = to_messages(numbered.withColumnRenamed("trade_ts", "vendor_ts"))
+    tb.write_batch(messages.select("id", "partition", "offset", "key", "value", F.current_timestamp().alias("appended_at")), path, 0)
 
 
 def read(spark: SparkSession, path: str) -> DataFrame:
