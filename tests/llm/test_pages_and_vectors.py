@@ -11,7 +11,7 @@ import zlib
 import numpy as np
 from pyspark import cloudpickle
 
-from tickflow.llm import blocks, lattice, urls, warc
+from tickflow.llm import blocks, common, lattice, urls, warc
 
 PAGES = "page_id long, url string, html string, row string"
 
@@ -164,6 +164,21 @@ def test_lattice_points_are_nearest():
     assert (far[:, 0] <= around.min(axis=1) + 1e-9).all() and np.allclose(far[:, 1], around.min(axis=1))
 
 
+def test_finer_cells_keep_their_size_and_find_planted_links():
+    random = np.random.default_rng(7)
+    x, other = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in random.normal(size=(2, 2000, 64)))
+    other -= (x * other).sum(axis=1, keepdims=True) * x
+    near = 0.98 * x + np.sqrt(1 - 0.98 ** 2) * other / np.linalg.norm(other, axis=1, keepdims=True)
+    compared = []
+    for vectors in (2_000, 20_000, 200_000, 2_000_000):
+        tables, scale = lattice.fineness(vectors)
+        a, b = (lattice.cell_keys(v, tables, scale=scale) for v in (x, near))
+        assert np.mean([len(np.intersect1d(p, q)) > 0 for p, q in zip(a, b)]) > 0.99
+        sizes = np.unique(a, return_counts=True)[1]
+        compared.append((sizes * (sizes - 1)).sum() / len(x) ** 2 * vectors / tables)
+    assert max(compared) < 2.5, compared  # vectors met in each table
+
+
 def test_similar_vectors_equal_brute_force(spark, monkeypatch):
     monkeypatch.setattr(lattice, "BLOCK", 8)
     random = np.random.default_rng(4)
@@ -174,7 +189,11 @@ def test_similar_vectors_equal_brute_force(spark, monkeypatch):
     label = np.array([y for *_, y in rows])
     near = (unit @ unit.T >= 0.98) & (label[:, None] == label) & ~np.eye(len(rows), dtype=bool)
     odd = [(300, None, 0), (301, [0.0] * 16, 0), (302, [float("nan")] * 16, 0), (303, [], 0), (304, x[0].tolist(), None), (305, [None, 1.0], 0)]
+    groups = common.Groups()
+    for a, b in zip(*np.nonzero(near)):
+        groups.link(rows[a][0], rows[b][0])
     found = {r.vec_id: r for r in lattice.near_duplicates(
         spark.createDataFrame(rows + odd, "vec_id long, embedding array<double>, label int")).collect()}
     assert {i: found[i].n_links for i, *_ in rows} == {rows[k][0]: int(near[k].sum()) for k in range(len(rows))}
+    assert {i: (found[i].component_id, found[i].kept) for i, *_ in rows} == {i: (groups.root(i), groups.root(i) == i) for i, *_ in rows}
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i, *_ in odd)

@@ -29,6 +29,8 @@ SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          rf"| ?[^{_WS}\p{{L}}\p{{N}}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
 #: Most words that every task holds, in about 30 MB; all others are joined.
 HEAD_WORDS = 1_000_000
+#: Most bytes of these words and their ids, and the longest of them in bytes.
+HEAD_BYTES, LONG_WORD = 1 << 26, 64
 #: Position of the row that carries a text's frame of frequent words; it sorts after all positions.
 _FRAME = 2**31 - 1
 
@@ -123,15 +125,18 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
     texts = texts.withColumn("key", F.xxhash64("text"))
     vocabulary = encode_vocabulary(texts, "text", ranks)
 
-    # Words are counted by size of their count, so that the head holds whole classes and stays within its bound.
+    # Words are counted by size of their count, so that the head holds whole classes and stays within its bounds.
     size = F.floor(F.log2(F.col("n").cast("double")) * 16).cast("int")
-    left, cut = head_words, None
-    for row in vocabulary.groupBy(size.alias("size")).count().orderBy(F.desc("size")).collect():
-        left -= row["count"]
-        if left < 0:
+    short = F.octet_length("word") <= LONG_WORD
+    classes = vocabulary.where(short).groupBy(size.alias("size")).agg(
+        F.count(F.lit(1)).alias("words"), F.sum(F.octet_length("word") + F.octet_length("ids")).alias("bytes"))
+    left, room, cut = head_words, HEAD_BYTES, None
+    for row in classes.orderBy(F.desc("size")).collect():
+        left, room = left - row["words"], room - row["bytes"]
+        if min(left, room) < 0:
             break
         cut = row["size"]
-    in_head = size >= cut if cut is not None else F.lit(False)
+    in_head = short & (size >= cut) if cut is not None else F.lit(False)
     # Frequent words come first, so that most places are small numbers, which take a byte or two.
     top = vocabulary.where(in_head).toArrow().sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
     sizes = pc.binary_length(top["ids"]).to_numpy().astype("int64") // 4

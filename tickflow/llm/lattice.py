@@ -3,8 +3,10 @@
 Every table projects a vector to eight dimensions at random and finds the
 nearest point of the E8 lattice, the densest packing there; the vector enters
 that point's cell and those of the next nearest points.  Vectors that share a
-cell are compared by their exact cosine.  Cells and groups of any size are
-cut into square tiles, so no task holds more than two blocks of one of them.
+cell are compared by their exact cosine.  The more vectors there are, the finer
+the lattice, so a cell keeps about as many; very large tables get more tables
+of cells instead of more misses.  Cells and groups of any size are cut into
+square tiles, so no task holds more than two blocks of one of them.
 """
 
 from __future__ import annotations
@@ -22,8 +24,10 @@ from tickflow.llm.common import Groups, components, runs, stored, tiles
 TABLES = 12
 #: Cells that a vector enters in each table: its own and the nearest neighbours.
 CELLS = 3
-#: Size of a lattice step against a projected unit vector.
-SCALE = 1.1
+#: Size of a lattice step against a projected unit vector, for up to so many vectors with one label.
+SCALE, FEW = 1.1, 2_000
+#: Vectors with one label from which on finer cells need more tables to find all but one pair in a thousand.
+MANY = 200_000
 #: Vectors in a block; a task compares two blocks at a time.
 BLOCK = 1024
 
@@ -59,6 +63,16 @@ def nearest_points(x: np.ndarray, cells: int = CELLS) -> np.ndarray:
     return np.rint(2 * np.concatenate([best[0][:, None], best[0][:, None] + around[order]], axis=1)).astype("i8")
 
 
+def fineness(vectors: int) -> tuple[int, float]:
+    """Number of tables and size of a lattice step for so many vectors with one label.
+
+    Two random vectors share a cell with a chance that falls with the 7.6th
+    power of the step, as measured, so the chance is kept in inverse
+    proportion to the vectors.
+    """
+    return int(np.ceil(TABLES * max(1, vectors / MANY) ** 0.45)), SCALE * min(1, FEW / max(1, vectors)) ** (1 / 7.6)
+
+
 def cell_keys(unit: np.ndarray, tables: int = TABLES, cells: int = CELLS, scale: float = SCALE) -> np.ndarray:
     """64-bit keys of the cells that every unit vector enters, over all tables."""
     random = np.random.default_rng(unit.shape[1])
@@ -66,7 +80,7 @@ def cell_keys(unit: np.ndarray, tables: int = TABLES, cells: int = CELLS, scale:
     keys = []
     for table in range(tables):
         points = nearest_points(unit @ random.normal(size=(unit.shape[1], 8)) / scale, cells)
-        keys.append((points * weights).sum(axis=2) * 64 + table)
+        keys.append((points * weights).sum(axis=2) * 4096 + table)
     return np.concatenate(keys, axis=1)
 
 
@@ -79,11 +93,18 @@ def _unit(vectors: pd.Series) -> np.ndarray:
 def _tiled(rows: DataFrame, found, schema: str) -> DataFrame:
     """Apply ``found(ids_x, ids_y, weights_x, weights_y, cosines, same)`` to all tiles of every group.
 
-    ``rows`` has ``grp``, ``vec_id``, ``weight`` and ``vector``; ``same`` says
-    that a tile holds a block against itself.
+    ``rows`` has ``grp``, ``vec_id``, ``weight``, ``vector`` and ``label``;
+    ``same`` says that a tile holds a block against itself.
     """
+    def alike(tile):
+        """The tile, or its parts if different labels or lengths have met by a collision of hashes."""
+        labels, lengths = tile["label"].to_numpy(), tile["vector"].map(len).to_numpy()
+        if (labels == labels[0]).all() and (lengths == lengths[0]).all():
+            return [tile]
+        return [part for _, part in tile.groupby([labels, lengths])]
+
     def compared(batches):
-        for tile in runs(batches, ["grp", "i", "j"]):
+        for tile in (part for whole in runs(batches, ["grp", "i", "j"]) for part in alike(whole)):
             x, y = tile[tile["own"] == tile["i"].iat[0]], tile[tile["own"] == tile["j"].iat[0]]
             if len(x) and len(y) and len(tile) > 1:
                 yield found(*(side[c].to_numpy() for c in ("vec_id", "weight") for side in (x, y)),
@@ -113,18 +134,20 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
     # Equal vectors are folded into the first of them, which then counts for all.
     firsts = stored(usable.groupBy("label", "vector").agg(F.min("vec_id").alias("first"), F.count("*").alias("weight")),
                     "vectors")
+    largest = firsts.groupBy("label").count().agg(F.max("count")).first()[0] or 0
+    tables, scale = fineness(largest)
     own = usable.join(firsts, ["label", "vector"]).select("vec_id", "first", "weight")
 
     def keyed(batches):
         for batch in batches:
             for _, part in batch.groupby(batch["vector"].map(len)):
-                yield part.assign(cells=list(cell_keys(_unit(part["vector"]))))
+                yield part.assign(cells=list(cell_keys(_unit(part["vector"]), tables, scale=scale)))
 
     cells = (firsts.selectExpr("first as vec_id", "weight", "vector", "label")
              .mapInPandas(keyed, "vec_id long, weight long, vector array<double>, "
                                  f"label {rows.schema['label'].dataType.simpleString()}, cells array<long>")
              .withColumn("cell", F.explode("cells"))
-             .select(F.xxhash64("label", F.size("vector"), "cell").alias("grp"), "vec_id", "weight", "vector"))
+             .select(F.xxhash64("label", F.size("vector"), "cell").alias("grp"), "vec_id", "weight", "vector", "label"))
 
     def forest(x, y, _, __, cosines, same):
         groups = Groups()
@@ -142,7 +165,7 @@ def near_duplicates(vectors: DataFrame, id_col: str = "vec_id", vector_col: str
         return pd.DataFrame({"vec_id": np.concatenate([x, y]), "links": np.concatenate([near @ y_weight, x_weight @ near])})
 
     grouped = firsts.join(groups, firsts["first"] == groups["node"]).selectExpr(
-        "component_id as grp", "first as vec_id", "weight", "vector")
+        "component_id as grp", "first as vec_id", "weight", "vector", "label")
     links = _tiled(grouped, counts, "vec_id long, links long").groupBy("vec_id").agg(F.sum("links").alias("links"))
 
     placed = own.join(groups.toDF("first", "c"), "first", "left").join(links.toDF("first", "links"), "first", "left")
