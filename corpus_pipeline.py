@@ -1,4 +1,12 @@
-"""Pipeline that turns raw documents into a tokenised training mix, one stored stage after the other."""
+"""Pipeline that turns raw documents into a tokenised training mix, one stored stage after the other.
+
+Documents need the columns ``doc_id``, ``text``, ``lang``, ``source`` and
+``n_chars``; other columns of any name pass through all stages but the last.
+A null text counts as empty everywhere.  Rows that repeat an id are documents
+of their own, except that near duplicates stay or go by their id.  Equal
+documents with different ids are near duplicates, of which the one with the
+smallest id stays.  An empty table gives an empty result.
+"""
 
 from __future__ import annotations
 
@@ -11,19 +19,19 @@ from tickflow.llm.jobs import read
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality classifier rejects."""
+    """Drop the documents that the quality classifier rejects; an unknown source or language is one of its own."""
     judged = quality.classify(docs, read(spark, sf_dir, "labels"), F.col("source"), F.col("lang"))
     return judged.where("kept").select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates."""
+    """Keep one document of each group of near duplicates; those without words or without an id all stay."""
     dropped = minhash.near_duplicates(docs).where("not kept").select("doc_id")
     return docs.join(stored(dropped, "dropped"), "doc_id", "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace secrets in the texts."""
+    """Replace secrets in the texts; a text without any stays as it is, null included."""
     redacted = secrets.scan(docs).select("row", secrets.redacted().alias("clean"), F.size("spans").alias("n"))
     changed = {"text": F.when(F.col("n") > 0, F.col("clean")).otherwise(F.col("row.text")),
                "n_chars": F.when(F.col("n") > 0, F.length("clean")).otherwise(F.col("row.n_chars"))}
@@ -31,8 +39,12 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as its source's share asks: not at all, or up to three times."""
-    mixed = mixing.mix(docs.withColumn("size", word_count(F.col("text"))))
+    """Take each document as often as its source's share asks: not at all, or up to three times.
+
+    Documents without words are taken once, and those without a source share one.
+    """
+    size = max(docs.columns, key=len) + "_words"  # longer than every other name
+    mixed = mixing.mix(docs.withColumn(size, word_count(F.col("text"))), size_col=size)
     copies = mixed.where("copies > 0").withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     return copies.select(*[F.col(f"row.{c}") for c in docs.columns])
 
