@@ -77,9 +77,9 @@ def write_batch(df: DataFrame, path: str, batch_id: int, key: str = "batch") ->
     return True
 
 
-def read_log(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All finished batches of a table written by ``write_batch``, with their number in ``batch``."""
-    folders = list(finished_batches(spark, path).values())
+def read_log(spark: SparkSession, path: str, schema: T.StructType | None = None, after: int = -1) -> DataFrame:
+    """All finished batches past ``after`` of a table written by ``write_batch``, with their number in ``batch``."""
+    folders = [folder for batch, folder in finished_batches(spark, path).items() if batch > after]
     if not folders and schema is not None:
         return spark.createDataFrame([], schema).withColumn("batch", F.lit(None).cast("long"))
     reader = spark.read.option("basePath", path)

@@ -4,11 +4,15 @@ No watermark is set: every trade counts, however late, so the state holds
 one row per group for all of history.  Changed groups are written after
 each micro-batch to a change log partitioned by batch id; a batch that
 runs again adds nothing, and the current value of a group is its row
-from the newest batch.
+from the newest batch.  From time to time the current values are written as a
+snapshot, so a reader needs the newest snapshot and the batches since.
 """
 
 from __future__ import annotations
 
+import os
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -18,18 +22,39 @@ from tickflow.functions.time import minute_of
 from tickflow.sources import tables as tb
 
 
-def _start(df: DataFrame, path: str, checkpoint: str, mode: str, trigger: dict | None) -> StreamingQuery:
+#: Micro-batches from one snapshot to the next, and the snapshots' folder beside the batches.
+SNAPSHOT_EVERY, SNAPSHOTS = 32, "snapshots"
+
+
+def _start(df: DataFrame, path: str, checkpoint: str, mode: str, trigger: dict | None,
+           keys: list[str] | None = None) -> StreamingQuery:
+    """Write every micro-batch to the change log at ``path``; with ``keys``, also its snapshots."""
     def write(batch: DataFrame, batch_id: int) -> None:
         tb.write_batch(batch, path, batch_id)
+        if keys and (batch_id + 1) % SNAPSHOT_EVERY == 0:
+            compact(batch.sparkSession, path, keys)
 
     return (df.writeStream.outputMode(mode).foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
 
 
+def compact(spark: SparkSession, path: str, keys: list[str]) -> None:
+    """Write the current value of every group as a snapshot; one that is cut off never counts."""
+    tb.write_batch(read_current(spark, path, keys), os.path.join(path, SNAPSHOTS), max(tb.finished_batches(spark, path)))
+
+
 def read_current(spark: SparkSession, path: str, keys: list[str]) -> DataFrame:
-    """Current value of every group in a change log: its row from the newest batch."""
-    log = tb.read_log(spark, path)
+    """Current value of every group in a change log: its row from the newest batch.
+
+    Reads the newest snapshot, if there is one, and the batches after it.
+    """
+    snapshots = tb.finished_batches(spark, os.path.join(path, SNAPSHOTS))
+    newest = max(snapshots, default=-1)
+    parts = [spark.read.parquet(snapshots[newest]).withColumn("batch", F.lit(newest).cast("long"))] if snapshots else []
+    if not snapshots or max(tb.finished_batches(spark, path)) > newest:
+        parts.append(tb.read_log(spark, path, after=newest))
+    log = reduce(DataFrame.unionByName, parts)
     values = [c for c in log.columns if c not in keys and c != "batch"]
     newest = F.max_by(F.struct(*values), F.col("batch")).alias("v")
     return log.groupBy(*keys).agg(newest).select(*keys, *[F.col(f"v.{c}").alias(c) for c in values])
@@ -58,9 +83,7 @@ def live_summary(trades: DataFrame, path: str, checkpoint: str, trigger: dict |
 
 def read_summary(spark: SparkSession, path: str) -> DataFrame:
     """The summary published by the newest micro-batch."""
-    log = tb.read_log(spark, path)
-    newest = log.agg(F.max("batch")).scalar()
-    return log.where(F.col("batch") == newest).drop("batch")
+    return tb.read_log(spark, path, after=max(tb.finished_batches(spark, path)) - 1).drop("batch")
 
 
 def minute_volume(trades: DataFrame) -> DataFrame:
@@ -70,7 +93,7 @@ def minute_volume(trades: DataFrame) -> DataFrame:
 
 def live_volume(trades: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write the per-minute volume of every changed (symbol, minute) after each batch."""
-    return _start(minute_volume(trades), path, checkpoint, "update", trigger)
+    return _start(minute_volume(trades), path, checkpoint, "update", trigger, ["symbol", "minute"])
 
 
 def sliding_vwap(trades: DataFrame, length: str = "5 minutes", slide: str = "1 minute") -> DataFrame:
@@ -84,7 +107,7 @@ def sliding_vwap(trades: DataFrame, length: str = "5 minutes", slide: str = "1 m
 
 
 def live_sliding_vwap(trades: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    return _start(sliding_vwap(trades), path, checkpoint, "update", trigger)
+    return _start(sliding_vwap(trades), path, checkpoint, "update", trigger, ["symbol", "window_start"])
 
 
 def ohlc_bars(trades: DataFrame) -> DataFrame:
@@ -97,4 +120,4 @@ def ohlc_bars(trades: DataFrame) -> DataFrame:
 
 def live_ohlc_bars(trades: DataFrame, path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """Write every changed one-minute bar after each micro-batch."""
-    return _start(ohlc_bars(trades), path, checkpoint, "update", trigger)
+    return _start(ohlc_bars(trades), path, checkpoint, "update", trigger, ["symbol", "minute"])

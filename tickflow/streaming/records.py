@@ -14,6 +14,7 @@ from tickflow.functions.time import utc
 from tickflow.operators import ingest as ing
 from tickflow.operators.records import RECORD_KEY, parse_messages
 from tickflow.sources import tables as tb
+from tickflow.streaming import seen
 
 
 def distinct_record_stream(records: DataFrame) -> DataFrame:
@@ -55,21 +56,23 @@ def ingest_stream(records: DataFrame, root: str, checkpoint: str,
                   trigger: dict | None = None) -> StreamingQuery:
     """Keep the trades table under ``root`` current from a record stream.
 
-    Records are deduplicated by position in state, conformed, and each
-    micro-batch is written to the trades and rejects tables once, however
-    often it runs.
+    Records at positions that were read before are dropped, the others are
+    conformed, and each micro-batch is written to the trades and rejects
+    tables once, however often it runs.
     """
+    positions = os.path.join(checkpoint, "seen_positions")
     trades_path = os.path.join(root, "trades")
     rejects_path = os.path.join(root, "rejects")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        conformed = ing.conform(parse_messages(batch)).persist()
+        conformed = ing.conform(parse_messages(seen.unseen(batch, positions, batch_id))).persist()
         try:
             tb.write_batch(ing.as_trades_table(ing.stored_rows(conformed)), trades_path, batch_id)
             tb.write_batch(ing.rejected_rows(conformed), rejects_path, batch_id)
+            seen.note(batch, positions, batch_id)
         finally:
             conformed.unpersist()
 
-    return (distinct_record_stream(records).writeStream.foreachBatch(write)
+    return (records.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())

@@ -32,7 +32,7 @@ from tickflow.operators.records import parse_messages
 from tickflow.operators.sequence import running_max_before
 from tickflow.operators.window import trailing_features
 from tickflow.sources import tables as tb
-from tickflow.streaming.records import distinct_record_stream
+from tickflow.streaming import seen
 
 TRADE = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -102,9 +102,11 @@ def alert_stream(records: DataFrame, path: str, checkpoint: str,
     spark = records.sparkSession
     tails = os.path.join(checkpoint, "window_tails")
     judged = os.path.join(checkpoint, "judged_trades")
+    positions = os.path.join(checkpoint, "seen_positions")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        tb.write_batch(batch_trades(batch), judged, batch_id)
+        tb.write_batch(batch_trades(seen.unseen(batch, positions, batch_id)), judged, batch_id)
+        seen.note(batch, positions, batch_id)
         new = spark.read.schema(TRADE).parquet(tb.finished_batches(spark, judged)[batch_id])
         previous = tb.finished_batches(spark, tails).get(batch_id - 1)
         tail = spark.read.schema(TAIL).parquet(previous) if previous else None
@@ -122,6 +124,6 @@ def alert_stream(records: DataFrame, path: str, checkpoint: str,
         finally:
             cached.unpersist()
 
-    return (distinct_record_stream(records).writeStream.foreachBatch(write)
+    return (records.writeStream.foreachBatch(write)
             .option("checkpointLocation", checkpoint)
             .trigger(**(trigger or {"availableNow": True})).start())
