@@ -337,11 +337,13 @@ def labelled(model: Lstm, pages: list[list]) -> list[np.ndarray]:
         longest = len(pages[order[-1]])
         part = order[-max(1, min(256, STRETCH // longest)):]
         del order[-len(part):]
+        vectors = lambda start: padded([features(pages[k][start:start + STRETCH]) for k in part])
+        whole = vectors(0) if longest <= STRETCH else None
         scores = np.zeros((longest, len(part)), "f4")
         for side in (0, 1):
             last = None
             for start in range(0, longest, STRETCH)[::-1 if side else 1]:
-                x, mask = padded([features(pages[k][start:start + STRETCH]) for k in part])
+                x, mask = whole or vectors(start)
                 states, _, last = model.run(x, mask, side, begin=last)
                 mine = model.weights["v"][side * HIDDEN_UNITS:(side + 1) * HIDDEN_UNITS]
                 scores[start:start + len(x)] += (states @ mine + (0 if side else x @ model.weights["skip"] + model.weights["c"]))[..., 0]
