@@ -78,9 +78,9 @@ def test_deep_and_long_pages_stay_small():
     # Invented pages: unclosed elements, one within the other, and a table of many cells.
     deep = blocks.leaf_blocks("<div class=x>word" * 50_000 + "<p>last")
     assert len(deep) == 50_001 and len({path for path, *_ in deep}) == 2
-    cells = blocks.leaf_blocks("<table>" + "<tr><td>cell" * 40_000)
+    cells, model = blocks.leaf_blocks("<table>" + "<tr><td>cell" * 40_000), blocks.trained()
     tracemalloc.start()
-    labels = blocks.labelled(blocks.trained(), [cells])[0]
+    labels = blocks.labelled(model, [cells])[0]
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert len(labels) == 40_000 and peak < 100e6
