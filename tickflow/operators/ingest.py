@@ -52,14 +52,14 @@ def conformed_records(records: DataFrame) -> DataFrame:
     return conform(parse_messages(distinct_records(records)))
 
 
-def stored_rows(conformed: DataFrame) -> DataFrame:
-    """The records the trades table holds, with its column types."""
+def stored_rows(conformed: DataFrame, *carried: str) -> DataFrame:
+    """The records the trades table holds, with its column types, and the columns ``carried`` of the record."""
     ok = conformed.where(F.col("reason").isNull())
     return ok.select("partition", "offset", "symbol",
                      F.col("stored_price").alias("price"),
                      F.col("stored_volume").alias("volume"),
                      F.col("vendor_ts").alias("trade_ts"),
-                     "ingested_at")
+                     "ingested_at", *carried)
 
 
 def rejected_rows(conformed: DataFrame) -> DataFrame:
@@ -75,9 +75,9 @@ def reject_trade_records(records: DataFrame) -> DataFrame:
     return rejected_rows(conformed_records(records))
 
 
-def as_trades_table(stored: DataFrame, stored_at: Column | None = None) -> DataFrame:
-    """Stored rows in the trades table layout: a stable id and a storage time."""
+def as_trades_table(stored: DataFrame, stored_at: Column | None = None, *carried: str) -> DataFrame:
+    """Stored rows in the trades table layout: a stable id and a storage time; ``carried`` columns follow."""
     return stored.select(
         record_id(F.col("partition"), F.col("offset")).alias("id"),
         "symbol", "price", "volume", "trade_ts", "ingested_at",
-        (stored_at if stored_at is not None else F.current_timestamp()).alias("stored_at"))
+        (stored_at if stored_at is not None else F.current_timestamp()).alias("stored_at"), *carried)

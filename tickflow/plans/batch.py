@@ -15,7 +15,9 @@ from tickflow import schemas
 from tickflow.operators import alert_history as ah
 from tickflow.operators import alerts as al
 from tickflow.operators import frames as fr
+from tickflow.operators import incidents as inc
 from tickflow.operators import ingest as ing
+from tickflow.operators import market as mk
 from tickflow.operators import records as rec
 from tickflow.operators import run_audit as audit
 from tickflow.operators import sessions as sess
@@ -155,6 +157,14 @@ def symbol_correlations(spark, folder):
     return sess.symbol_correlations(_trades(spark, folder))
 
 
+def market_index(spark, folder):
+    return mk.market_index(_trades(spark, folder), tb.read_watchlist(spark, folder))
+
+
+def unusual_volume(spark, folder):
+    return mk.unusual_volume(_trades(spark, folder))
+
+
 def republish_history(spark, folder):
     """Publish all stored trades, oldest first, to a new topic that can be read from its start."""
     path = os.path.join(fresh_dir(spark, "republish_history"), "topic")
@@ -213,6 +223,18 @@ def alert_lag_by_type(spark, folder):
     return audit.alert_lag_by_type(*_run_tables(spark, folder))
 
 
+def alert_incidents(spark, folder):
+    return inc.alert_incidents(*_run_tables(spark, folder))
+
+
+def compare_alert_settings(spark, folder):
+    """What a detector run would have raised under other settings; the alerts found are stored before they are counted."""
+    raised = inc.alerts_by_setting(_run_tables(spark, folder)[0])
+    path = os.path.join(fresh_dir(spark, "compare_alert_settings"), "alerts")
+    raised.write.parquet(path)
+    return inc.compare_settings(spark.read.schema(raised.schema).parquet(path))
+
+
 # ---- topic records -------------------------------------------------------
 
 def parse_trade_records(spark, folder):
@@ -266,17 +288,17 @@ def retained_records(spark, folder):
 
 # ---- loading the trades table and the alerts table ------------------------
 
-def load_topic(spark: SparkSession, records: DataFrame, root: str, batch_id: int = 0) -> dict:
+def load_topic(spark: SparkSession, records: DataFrame, root: str, batch_id: int = 0, *carried: str) -> dict:
     """Load one batch of topic records into the trades and rejects tables under ``root``.
 
-    Loading the same batch twice adds nothing, and a load that was cut off
+    The trades keep the record's columns ``carried`` too.  Loading the same batch twice adds nothing, and a load that was cut off
     is made good by the next one.  Returns the table paths.
     """
     trades_path = os.path.join(root, "trades")
     rejects_path = os.path.join(root, "rejects")
     conformed = ing.conformed_records(records).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stored = ing.as_trades_table(ing.stored_rows(conformed))
+        stored = ing.as_trades_table(ing.stored_rows(conformed, *carried), None, *carried)
         tb.write_batch(stored, trades_path, batch_id)
         tb.write_batch(ing.rejected_rows(conformed), rejects_path, batch_id)
     finally:
