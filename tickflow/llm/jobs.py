@@ -22,7 +22,7 @@ def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance of being good, given its text, source and language, and whether it is kept."""
     found = quality.classify(read(spark, folder, "documents").select("doc_id", "source", "lang", "text"),
-                             read(spark, folder, "labels"), F.col("source"), F.col("lang"))
+                             read(spark, folder, "labels"), F.col("source"), F.col("lang"), columns=["doc_id"])
     return found.select("row.doc_id", "evidence", "company", "quality", "kept")
 
 
