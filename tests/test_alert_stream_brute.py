@@ -4,9 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 from decimal import ROUND_HALF_UP, Decimal
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from tests.test_streams import run_in_two_rounds
 from tickflow import schemas
@@ -86,3 +89,24 @@ def test_alerts_do_not_depend_on_how_files_land(spark, odd_dir, tmp_path, parts)
            for r in read_alert_positions(spark, out).collect()]
     assert len(got) == len(set(got))
     assert set(got) == python_stream_alerts(spark, odd_dir)
+
+
+def test_late_trades_are_judged_again_from_the_last_tail_before_them(spark, odd_dir, tmp_path):
+    """Every fiftieth record of the last file but one lands in the last; earlier files' trades are left alone."""
+    landing, out, files = tmp_path / "landing", str(tmp_path / "alerts"), 4
+    landing.mkdir()
+    table = pq.read_table(tb.table_path(odd_dir, "topic_records")).sort_by([("appended_at", "ascending"), ("partition", "ascending"), ("offset", "ascending")])
+    size = table.num_rows // files + 1
+    file_of = [k // size + (k // size == files - 2 and k % 50 == 0) for k in range(table.num_rows)]
+    for n in range(files):
+        pq.write_table(table.take([k for k, f in enumerate(file_of) if f == n]), str(landing / f"part-{n}.parquet"))
+        source = file_stream(spark, str(landing), schemas.TOPIC_RECORDS, max_files_per_trigger=1)
+        query = tail_alerts.alert_stream(source, out, str(tmp_path / "checkpoint"))
+        query.awaitTermination()
+        assert query.exception() is None
+    got = [(r.partition, r.offset, r.alert_type, r.message, r.created_at) for r in read_alert_positions(spark, out).collect()]
+    assert len(got) == len(set(got))
+    assert set(got) == python_stream_alerts(spark, odd_dir)
+    notes = spark.read.parquet(tb.finished_batches(spark, os.path.join(out, tb.RESTATED))[files - 1])
+    judged_again = notes.select(F.shiftright("id", 1)).distinct().count()
+    assert 0 < judged_again <= size

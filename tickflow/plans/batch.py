@@ -331,7 +331,7 @@ def store_alerts(alerts: DataFrame, path: str, batch_id: int = 0) -> None:
 
 def read_alert_positions(spark: SparkSession, path: str) -> DataFrame:
     """The alerts table with each alert's record position decoded from its id."""
-    a = tb.read_restated(spark, path, schemas.ALERTS, "symbol")
+    a = tb.read_restated(spark, path, schemas.ALERTS, "id")
     rid = F.shiftright(F.col("id"), 1)
     return a.select(*_position(rid), "alert_type", "symbol", "message", "price", "created_at")
 

@@ -26,6 +26,7 @@ from tickflow.plans.batch import load_topic, store_alerts
 from tickflow.session import fresh_dir, require_utc
 from tickflow.sources import tables as tb
 from tickflow.sources import topic
+from tickflow.streaming.late import take_up
 from tickflow.streaming.live import summary
 
 #: Trades that the next batch's windows may reach back to.
@@ -75,25 +76,22 @@ def detect(spark: SparkSession, root: str, window_seconds: int = al.WINDOW_SECON
 
     Every batch leaves the trades of each symbol's last window for the next
     one to go on from.  A symbol with a trade older than ones already judged
-    is judged again from the topic, and its alerts replace the earlier ones,
-    so the alerts do not depend on how the messages were split into batches.
+    is judged again from the last tail before that trade, and its alerts
+    replace the earlier ones, so the alerts do not depend on how the messages
+    were split into batches.
     """
     require_utc(spark)
     alerts, tails = os.path.join(root, "alerts"), os.path.join(root, "window_tails")
     published, judged = tb.finished_batches(spark, os.path.join(root, "topic")), tb.finished_batches(spark, tails)
     due = sorted(set(published) - set(judged))
     for batch_id in due:
-        new, before = _messages(spark, [published[batch_id]]), [b for b in published if b < batch_id]
+        left = tb.finished_batches(spark, tails)
+        earlier = sorted(b for b in left if b < batch_id)
+        tail_of = lambda b: spark.read.schema(TAIL).parquet(left[b])
+        received = lambda after: _messages(spark, [published[b] for b in earlier if b > after])
+        new, tail = take_up(_messages(spark, [published[batch_id]]), earlier, tail_of, received, ORDER, alerts, batch_id)
         rows = new.withColumn("is_new", F.lit(True))
-        if before:
-            tail = spark.read.schema(TAIL).parquet(tb.finished_batches(spark, tails)[max(before)])
-            last = tail.groupBy("symbol").agg(F.max(F.struct(*ORDER)).alias("last"))
-            late = new.groupBy("symbol").agg(F.min(F.struct(*ORDER)).alias("first")).join(last, "symbol").where("first < last").select("symbol")
-            if not late.isEmpty():
-                late = tb.restate(late, alerts, batch_id)
-                earlier = _messages(spark, [published[b] for b in before]).join(late, "symbol", "left_semi")
-                rows = rows.unionByName(earlier.withColumn("is_new", F.lit(True)))
-                tail = tail.join(late, "symbol", "left_anti")
+        if tail is not None:
             rows = rows.unionByName(tail.withColumn("is_new", F.lit(False)))
         rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
         try:
@@ -110,7 +108,7 @@ def detect(spark: SparkSession, root: str, window_seconds: int = al.WINDOW_SECON
 
 def alerts(spark: SparkSession, root: str) -> DataFrame:
     """The alerts raised so far, ready for the operators over stored alerts."""
-    return tb.read_restated(spark, os.path.join(root, "alerts"), schemas.ALERTS, "symbol")
+    return tb.read_restated(spark, os.path.join(root, "alerts"), schemas.ALERTS, "id")
 
 
 def run(frames: DataFrame, watchlist: DataFrame, root: str, batch_id: int) -> None:

@@ -12,9 +12,8 @@ the same input, finds its alerts and tail already committed, and adds
 nothing.
 
 Files may land in another order than their records arrived.  A symbol with
-a trade that belongs before ones already judged is judged again from its
-stored trades, and its new alerts replace the earlier ones.  A topic keyed
-by symbol keeps each symbol in order, so this is rare.
+a trade that belongs before ones already judged is judged again from the last
+tail before that trade, and its new alerts replace the earlier ones.
 """
 
 from __future__ import annotations
@@ -33,6 +32,7 @@ from tickflow.operators.sequence import running_max_before
 from tickflow.operators.window import trailing_features
 from tickflow.sources import tables as tb
 from tickflow.streaming import seen
+from tickflow.streaming.late import take_up
 
 TRADE = T.StructType([
     T.StructField("symbol", T.StringType()),
@@ -58,13 +58,6 @@ def batch_trades(batch: DataFrame) -> DataFrame:
         "price", "volume", "volume_literal", F.unix_micros("ingested_at").alias("us"))
 
 
-def late_symbols(new: DataFrame, tail: DataFrame) -> DataFrame:
-    """Symbols with a new trade that arrived before one already judged; a tail holds each symbol's last."""
-    first = new.groupBy("symbol").agg(F.min(F.struct(*ARRIVAL)).alias("first"))
-    last = tail.groupBy("symbol").agg(F.max(F.struct(*ARRIVAL)).alias("last"))
-    return first.join(last, "symbol").where(F.col("first") < F.col("last")).select("symbol")
-
-
 def detect_batch(new: DataFrame, tail: DataFrame | None, window_seconds: int,
                  pct: float, mult: float) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Alerts of the ``new`` trades, the window tail they leave, and the cached rows behind both."""
@@ -108,15 +101,10 @@ def alert_stream(records: DataFrame, path: str, checkpoint: str,
         tb.write_batch(batch_trades(seen.unseen(batch, positions, batch_id)), judged, batch_id)
         seen.note(batch, positions, batch_id)
         new = spark.read.schema(TRADE).parquet(tb.finished_batches(spark, judged)[batch_id])
-        previous = tb.finished_batches(spark, tails).get(batch_id - 1)
-        tail = spark.read.schema(TAIL).parquet(previous) if previous else None
-        if tail is not None:
-            late = late_symbols(new, tail)
-            if not late.isEmpty():
-                late = tb.restate(late, path, batch_id)
-                earlier = tb.read_log(spark, judged, TRADE).where(F.col("batch") < batch_id).drop("batch")
-                new = new.unionByName(earlier.join(late, "symbol", "left_semi"))
-                tail = tail.join(late, "symbol", "left_anti")
+        left = tb.finished_batches(spark, tails)
+        tail_of = lambda b: spark.read.schema(TAIL).parquet(left[b])
+        received = lambda after: tb.read_log(spark, judged, TRADE, after).where(F.col("batch") < batch_id).drop("batch")
+        new, tail = take_up(new, sorted(b for b in left if b < batch_id), tail_of, received, ARRIVAL, path, batch_id)
         alerts, next_tail, cached = detect_batch(new, tail, window_seconds, pct, mult)
         try:
             store_alerts(alerts, path, batch_id)
