@@ -12,6 +12,7 @@ from tickflow import schemas
 from tickflow.operators import ingest as ing
 from tickflow.operators import records as rc
 from tickflow.operators import trades as tr
+from tickflow.plans import streams
 from tickflow.sources import tables as tb
 from tickflow.streaming import live
 from tickflow.streaming.records import dedup_records, ingest_stream
@@ -149,3 +150,8 @@ def test_sliding_vwap_matches_python(spark, odd_dir):
     expected = [(s, w, None if v == 0 else float(n) / v, v, c) for (s, w), (n, v, c) in sums.items()]
     got = rows_of(live.sliding_vwap(tb.read_trades(spark, odd_dir)))
     assert_same_rows(got, expected)
+
+
+def test_streams_read_a_table_that_is_not_on_a_local_path(spark, odd_dir):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.far.link./in", f"file://{os.path.abspath(odd_dir)}")
+    assert_same_rows(rows_of(streams.live_trade_tail(spark, "viewfs://far/in")), rows_of(streams.live_trade_tail(spark, odd_dir)))

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -14,14 +12,16 @@ def file_stream(spark: SparkSession, path: str, schema: T.StructType,
     """Stream the Parquet files of a folder as they land, oldest first.
 
     ``path`` may also name a single file; the stream then watches its folder
-    for files of that name only.
+    for files of that name only.  It can lie in any store that Spark reads.
     """
     reader = spark.readStream.schema(schema).option("latestFirst", "false")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-    if os.path.isfile(path):
-        reader = reader.option("pathGlobFilter", os.path.basename(path))
-        path = os.path.dirname(path)
+    named = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = named.getFileSystem(spark._jsc.hadoopConfiguration())
+    if store.exists(named) and store.getFileStatus(named).isFile():
+        reader = reader.option("pathGlobFilter", named.getName())
+        path = named.getParent().toString()
     return reader.parquet(path)
 
 
