@@ -48,6 +48,11 @@ def test_parse_marks_corrupt_values(spark, odd_dir):
     assert got == expected
 
 
+def test_heavy_hitters_move_no_message_texts(spark, sf_dir):
+    plan = rc.heavy_hitter_symbols(tb.read_topic(spark, sf_dir))._jdf.queryExecution().optimizedPlan().toString()
+    assert "first(symbol" in plan and "first(value" not in plan
+
+
 def test_heavy_hitters_and_distinct_estimates(spark, sf_dir):
     records = tb.read_topic(spark, sf_dir)
     parsed = python_records(spark, sf_dir)

@@ -168,12 +168,13 @@ def approx_distinct_symbols_daily(records: DataFrame, rsd: float = 0.01) -> Data
 def heavy_hitter_symbols(records: DataFrame, share: float = 0.01) -> DataFrame:
     """Symbols carrying at least ``share`` of all parsed records, with their counts.
 
-    Counts are combined per task before the shuffle, so the cost is one
-    partial row per symbol and task; the counts are exact, well inside the
-    error a sketch would allow.
+    Messages are read for their symbol alone, and before copies of a record
+    are dropped, so that only symbols and positions are moved and not the
+    texts.  The counts are exact, well inside the error a sketch would allow.
     """
-    parsed = parse_messages(distinct_records(records))
-    kept = parsed.where(~F.col("corrupt") & F.col("symbol").isNotNull())
+    read = parse_once(records.select(*RECORD_KEY, "value"), "value", schemas.TRADE_MESSAGE,
+                      {"symbol": lambda m, ok: F.when(ok, m["symbol"])})
+    kept = distinct_records(read.select(*RECORD_KEY, "symbol")).where(F.col("symbol").isNotNull())
     counts = kept.groupBy("symbol").agg(F.count(F.lit(1)).alias("est_records"))
     total = counts.agg(F.sum("est_records")).scalar()
     return counts.where(F.col("est_records") >= F.lit(share) * total)
