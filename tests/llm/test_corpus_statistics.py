@@ -5,6 +5,7 @@ import hashlib
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -85,6 +86,13 @@ def test_phrases_equal_plain_counts(spark, monkeypatch, shard):
     assert sorted(map(tuple, found)) == plain_phrases(rows, 4, 50) and len(found) > 60
 
 
+def test_runs_are_no_more_than_words():
+    x = np.tile(np.arange(1, 40), 50)
+    row = {"text": [phrases.packed(x)], "places": [list(range(1, 40))], "ids": [list(range(1, 40))]}
+    found = pa.Table.from_batches(phrases._runs([pa.RecordBatch.from_pydict(row)])).to_pandas()
+    assert len(found) <= 39 + phrases.LONGEST and found["n"].sum() == len(x) - 1
+
+
 def test_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).isEmpty()
     assert phrases.collocations(spark.createDataFrame([(1, "one two", None, "", "", 1)], SCHEMA)).isEmpty()

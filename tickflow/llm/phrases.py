@@ -1,13 +1,12 @@
 """Phrase collocations: word pairs to five-word phrases that occur together far more often than by chance.
 
-Texts are gathered into shards of one language.  Every shard gets an FM-index
-over word numbers in both directions: a phrase is an interval of the sorted
-suffixes, and the symbols of the Burrows-Wheeler transform in that interval
-are the words beside it, so all phrases of one length are grown by a word in
-one sweep.  They grow to the right and to the left in turn, and the interval
-in the other direction is kept in step.  Counts are added up over the shards
-after every step, and only phrases that are frequent in all of them together
-grow on.  A part of a frequent phrase is frequent itself, so none is missed.
+Texts are gathered into shards of one language, in which words are numbers.
+Every place where two frequent words stand side by side gives a run: these two
+and up to three frequent words that follow.  A part of a frequent phrase is
+frequent itself, so every occurrence of a frequent phrase begins one run.
+Equal runs of a shard are counted together, and all runs that begin with the
+same two words meet in one task, in order, where the phrases are counted.  So
+at most one row for each word of the texts is moved, and it is moved once.
 """
 
 from __future__ import annotations
@@ -24,8 +23,13 @@ from tickflow.llm.common import stored
 LEAST, LONGEST = 100, 5
 #: Phrases returned for each language.
 BEST = 2000
-#: Words in a shard, a few more if a text ends beyond; its index takes about 200 MB to build.
+#: Words in a shard, a few more if a text ends beyond; its runs take about 200 MB to count.
 SHARD = 1 << 21
+#: Rows that a shard returns at once.
+ROWS = 1 << 16
+#: Lanes in which numbers are given to frequent words; each has room for 33 million.
+LANES = 64
+RUN = "pair long, middle long, last long, n long"
 #: Small letters for A-Z, and one mark for everything that ends a piece.
 _LETTERS = bytes(ord(".") if c in b".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
 
@@ -77,72 +81,54 @@ def _sharded(batches):
         made += 1
 
 
-def transformed(x: np.ndarray, depth: int) -> np.ndarray:
-    """Burrows-Wheeler transform of ``x``, which ends in 0, with suffixes sorted by their first ``depth`` symbols."""
-    key, known = x.astype("i8"), 1
-    while known < depth:
-        top = int(key.max()) + 1
-        if top > 1 << 31:
-            key = np.unique(key, return_inverse=True)[1].astype("i8")
-            top = int(key.max()) + 1
-        key = key * top + np.append(key[known:], np.zeros(min(known, len(key)), "i8"))
-        known *= 2
-    return x[np.argsort(key, kind="stable") - 1]
+def _runs(batches):
+    """Runs of two to five frequent words, with the number ``n`` of places where each begins in its shard.
 
-
-def _indexed(batches):
-    """Index of every shard over its frequent words: their ``ids``, and the transforms of the text and its reverse."""
+    ``pair`` holds the first two words, ``middle`` the next two and ``last``
+    the fifth; 0 stands where a run has no more words.
+    """
     for batch in batches:
-        for row in batch.to_pylist():
-            text, here = unpacked(row["text"]), np.array(row["places"], "i8")
-            number = np.zeros(int(max(text.max(), here.max())) + 1, "i4")
-            number[here] = np.arange(1, len(here) + 1)
-            x = np.append(number[text], np.int32(0))
-            x = x[(x > 0) | np.append(True, x[:-1] > 0)]
-            yield pa.RecordBatch.from_pydict({
-                "shard": pa.array([row["shard"]], pa.int64()), "ids": pa.array([row["ids"]], pa.list_(pa.int64())),
-                "left": pa.array([packed(transformed(x, LONGEST - 1))], pa.binary()),
-                "right": pa.array([packed(transformed(np.append(x[-2::-1], np.int32(0)), LONGEST - 1))], pa.binary())})
-
-
-def _grown(side: str):
-    """All phrases that a word more makes of a shard's phrases.
-
-    ``side`` says where the word is put.  ``at`` and ``back`` begin the
-    phrase's intervals in the index of the text and of its reverse.
+        for row in range(batch.num_rows):
+            text = unpacked(batch.column("text")[row].as_py())
+            here, ids = (batch.column(c)[row].values.to_numpy() for c in ("places", "ids"))
+            number = np.zeros(int(max(text.max(), here.max())) + 1, "i8")
+            number[here] = ids
+            x = np.append(number[text], np.zeros(LONGEST, "i8"))
+            at = np.flatnonzero((x[:-1] > 0) & (x[1:] > 0))
+            third = x[at + 2]
+            fourth = x[at + 3] * (third > 0)
+            run = [x[at] << 32 | x[at + 1], third << 32 | fourth, x[at + 4] * (fourth > 0)]
+            order = np.lexsort(run[::-1])
+            run = [column[order] for column in run]
+            starts = np.flatnonzero(np.append(True, np.logical_or.reduce([c[1:] != c[:-1] for c in run]))[:len(order)])
+            found = pa.RecordBatch.from_arrays(
+                [*(pa.array(c[starts]) for c in run), pa.array(np.diff(np.append(starts, len(order))))], ["pair", "middle", "last", "n"])
+            for start in range(0, found.num_rows, ROWS):
+                yield found.slice(start, ROWS)
+
+
+def _begun(least: int):
+    """Count the phrases that sorted runs begin with, and keep those that occur ``least`` times.
+
+    A phrase at an end of a batch may go on in another one, so it is kept with any count.
     """
-    def grown(batches):
+    def begun(batches):
         for batch in batches:
-            for row in range(batch.num_rows):
-                get = lambda name: batch.column(name)[row]
-                symbols, ids = unpacked(get(side).as_py()), get("ids").values.to_numpy()
-                counts = np.bincount(symbols, minlength=len(ids) + 1)
-                column = np.cumsum(counts) - counts
-                if "phrase" in batch.schema.names:
-                    phrase, n, at, back = (get(c).values.to_numpy() for c in ("phrase", "n", "at", "back"))
-                else:
-                    phrase, n, at, back = ids, counts[1:], column[1:], column[1:]
-                begin, other = (at, back) if side == "left" else (back, at)
-                # Where each symbol's suffix stands once the symbol is put before it.
-                moved = np.empty(len(symbols), "i8")
-                moved[np.argsort(symbols, kind="stable")] = np.arange(len(symbols))
-                first = np.cumsum(n) - n
-                places = np.arange(int(n.sum())) + np.repeat(begin - first, n)
-                key = np.repeat(np.arange(len(n)), n) * (len(ids) + 1) + symbols[places]
-                order = np.argsort(key, kind="stable")
-                key = key[order]
-                starts = np.flatnonzero(np.append(True, key[1:] != key[:-1])[:len(key)])
-                sizes = np.diff(np.append(starts, len(key)))
-                old, symbol = np.divmod(key[starts], len(ids) + 1)
-                new, kept = moved[places[order[starts]]], other[old] + starts - first[old]
-                real = symbol > 0
-                ends = (new, kept) if side == "left" else (kept, new)
-                yield pa.RecordBatch.from_pydict({
-                    "shard": pa.array(np.full(real.sum(), get("shard").as_py()), pa.int64()),
-                    "a": pa.array(phrase[old[real]], pa.int64()), "b": pa.array(ids[symbol[real] - 1], pa.int64()),
-                    "n": pa.array(sizes[real], pa.int64()), "at": pa.array(ends[0][real], pa.int64()),
-                    "back": pa.array(ends[1][real], pa.int64())})
-    return grown
+            if not batch.num_rows:
+                continue
+            pair, middle, last, n = (c.to_numpy() for c in batch.columns)
+            changed, none = np.zeros(len(n) - 1, bool), np.zeros(len(n), "i8")
+            for phrase in ([pair, none, none], [pair, middle >> 32 << 32, none], [pair, middle, none], [pair, middle, last]):
+                for column in phrase:
+                    changed |= column[1:] != column[:-1]
+                starts = np.append(0, np.flatnonzero(changed) + 1)
+                counts = np.add.reduceat(n, starts)
+                keep = counts >= least
+                keep[[0, -1]] = True
+                if phrase[1] is not none:  # only runs that are long enough
+                    keep &= (last if phrase[2] is last else middle & 0xFFFFFFFF if phrase[1] is middle else middle)[starts] > 0
+                yield pa.RecordBatch.from_arrays([*(pa.array(c[starts[keep]]) for c in phrase), pa.array(counts[keep])], batch.schema.names)
+    return begun
 
 
 def _frequent(rows: DataFrame, keys: list[str], place: str, least: int) -> DataFrame:
@@ -161,34 +147,30 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     """``lang``, ``phrase``, its number of ``words`` and occurrences ``f``, and the number ``n`` of words by ``lang``."""
     texts = docs.where(F.length(text_col) > 0).select(F.coalesce(F.col(lang_col), F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
     shards = stored(texts.mapInArrow(_sharded, "shard long, lang string, words array<string>, counts array<long>, text binary"), "shards")
-    totals = shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n"))
+    totals = stored(shards.groupBy("lang").agg(F.sum(F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)).alias("n")), "totals")
     listed = shards.select("shard", "lang", F.posexplode(F.arrays_zip("words", "counts")).alias("place", "w"))
     words = stored(_frequent(listed.selectExpr("shard", "lang", "place + 1 as place", "w.words as phrase", "w.counts as n"),
                              ["lang", "phrase"], "place", least), "words")
-    known = words.where("first").select("lang", "phrase", F.lit(1).alias("words"), "f", "id")
-
-    tasks = shards.count() + 1
-    dealt = lambda df: df.repartition(tasks, "shard")
-    own = words.groupBy("shard").agg(F.collect_list(F.struct("place", "id")).alias("w")).selectExpr("shard", "w.place as places", "w.id as ids")
-    index = stored(dealt(shards.select("shard", "text")).join(own, "shard").mapInArrow(
-        _indexed, "shard long, ids array<long>, left binary, right binary"), "index")
-    found, phrases = [known], None
-    for size in range(2, LONGEST + 1):
-        side = "left" if size % 2 else "right"
-        rows = dealt(index.select("shard", "ids", side))
-        if phrases is not None:
-            rows = rows.join(phrases.groupBy("shard").agg(F.collect_list(F.struct("id", "n", "at", "back")).alias("p"))
-                             .selectExpr("shard", "p.id as phrase", "p.n as n", "p.at as at", "p.back as back"), "shard")
-        phrases = stored(_frequent(rows.mapInArrow(_grown(side), "shard long, a long, b long, n long, at long, back long"),
-                                   ["a", "b"], "at", least), "phrases")
-        text = ["p.phrase", "w.phrase"] if side == "right" else ["w.phrase", "p.phrase"]
-        found.append(stored(phrases.where("first").alias("x").join(found[-1].alias("p"), F.col("a") == F.col("p.id"))
-                            .join(known.alias("w"), F.col("b") == F.col("w.id"))
-                            .select("p.lang", F.concat_ws(" ", *text).alias("phrase"), F.lit(size).alias("words"), "x.f", "x.id"), "named"))
-    every = found[0]
-    for more in found[1:]:
-        every = every.union(more)
-    return every.drop("id"), totals
+    # Numbers from 1 that fit 32 bits, given out in lanes; frequent words get small ones, which pack well.
+    lane = F.pmod(F.xxhash64("id"), F.lit(LANES))
+    place = F.row_number().over(Window.partitionBy(lane).orderBy(F.desc("f"), "id"))
+    known = stored(words.where("first").select("lang", "phrase", "f", "id", ((place - 1) * LANES + lane + 1).alias("number")), "known")
+    own = (words.select("shard", "place", "id").join(known.select("id", "number"), "id").groupBy("shard")
+           .agg(F.collect_list(F.struct("place", "number")).alias("w")).selectExpr("shard", "w.place as places", "w.number as ids"))
+    tasks = (totals.agg(F.sum("n")).first()[0] or 0) // SHARD + 1
+    runs = shards.select("shard", "text").join(own, "shard").mapInArrow(_runs, RUN)
+    begun = runs.repartition(tasks, "pair").sortWithinPartitions("pair", "middle", "last").mapInArrow(_begun(least), RUN)
+    phrases = stored(begun.groupBy("pair", "middle", "last").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "phrases")
+
+    low = lambda name: F.col(name).bitwiseAND(F.lit(0xFFFFFFFF))
+    parts = [F.shiftright("pair", 32), low("pair"), F.shiftright("middle", 32), low("middle"), F.col("last")]
+    named = phrases.select("f", *[part.alias(f"n{k}") for k, part in enumerate(parts)])
+    for k in range(LONGEST):
+        word = known.select(F.col("number").alias(f"n{k}"), F.col("phrase").alias(f"w{k}"), *(["lang"] if k == 0 else []))
+        named = named.join(word, f"n{k}", "inner" if k < 2 else "left")
+    texts = [f"w{k}" for k in range(LONGEST)]
+    named = named.select("lang", F.concat_ws(" ", *texts).alias("phrase"), F.size(F.array_compact(F.array(*texts))).alias("words"), "f")
+    return known.select("lang", "phrase", F.lit(1).alias("words"), "f").union(named), totals
 
 
 def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = LEAST, best: int = BEST) -> DataFrame:
