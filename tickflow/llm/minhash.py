@@ -17,7 +17,6 @@ from __future__ import annotations
 import hashlib
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -37,6 +36,8 @@ BLOCK = 256
 FILTER_BITS = 1 << 27
 #: Elements that are drawn at once, which bounds memory for very long texts.
 CHUNK = 1 << 16
+#: Words whose hashes a task keeps, in about 20 MB.
+KNOWN_WORDS = 100_000
 #: Odd increment of the splitmix64 sequence.
 _STEP = 0x9E3779B97F4A7C15
 
@@ -53,7 +54,7 @@ class WordHashes(dict):
     """64-bit hashes of words, kept while the words recur."""
 
     def __missing__(self, word: bytes) -> int:
-        if len(self) > 500_000:
+        if len(self) >= KNOWN_WORDS:
             self.clear()
         self[word] = value = xxhash.xxh3_64_intdigest(word)
         return value
@@ -143,18 +144,10 @@ def _only_likely(texts: DataFrame, ids: DataFrame) -> DataFrame:
             .where(F.floor(byte / F.pow(F.lit(2), at % 8)) % 2 == 1).select(texts.columns))
 
 
-def _confirmed_pairs(percent: int):
-    """Keep the pairs ``(a, b)`` whose sets ``x`` and ``y`` overlap enough."""
-    def confirmed(batches):
-        for batch in batches:
-            keep = []
-            for x, y in zip(batch["x"], batch["y"]):
-                both = np.concatenate([np.frombuffer(x, "u8"), np.frombuffer(y, "u8")])
-                both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.loc[keep, ["a", "b"]]
-    return confirmed
+def _overlap(x: str, y: str, percent: int):
+    """Whether two sets, given as arrays of distinct numbers, overlap by ``percent`` of their union."""
+    common = F.size(F.array_intersect(x, y))
+    return 100 * common >= percent * (F.size(x) + F.size(y) - common)
 
 
 def _family_links(percent: int):
@@ -163,10 +156,10 @@ def _family_links(percent: int):
         for tile in runs(batches, ["family", "i", "j"]):
             i, j = tile["i"].iat[0], tile["j"].iat[0]
             ids, own = tile["doc_id"].to_numpy(), tile["own"].to_numpy()
-            sizes = tile["elements"].map(len).to_numpy() // 8
+            sizes = tile["elements"].map(len).to_numpy()
             starts = np.cumsum(sizes) - sizes
             # Elements by number, so that one look-up counts what a set shares with all others.
-            values, numbers = np.unique(np.frombuffer(b"".join(tile["elements"]), "u8"), return_inverse=True)
+            values, numbers = np.unique(np.concatenate(tile["elements"].tolist()), return_inverse=True)
             groups, marks = Groups(), np.zeros(len(values), bool)
             for k in np.flatnonzero(own == i):
                 mine = numbers[starts[k]:starts[k] + sizes[k]]
@@ -209,13 +202,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def sets(batches):
         hashes = WordHashes()
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"], "elements": [shingles(t, hashes).tobytes() for t in batch["text"]]})
+            own = [shingles(t.as_py(), hashes).view("i8") for t in batch.column("text")]
+            ends = np.cumsum([0, *map(len, own)], dtype="i4")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("doc_id"), pa.ListArray.from_arrays(ends, np.concatenate([np.zeros(0, "i8"), *own]))], ["doc_id", "elements"])
 
     involved = stored(pairs.selectExpr("a as doc_id").union(pairs.selectExpr("b")).union(families.select("doc_id")).distinct(), "involved")
     full = stored(_only_likely(texts, involved).join(involved, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInPandas(sets, "doc_id long, elements binary"), "sets")
-    paired = (pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").select("a", "b", "x", "y")
-              .mapInPandas(_confirmed_pairs(percent), "a long, b long"))
+                  .mapInArrow(sets, "doc_id long, elements array<long>"), "sets")
+    # Compared row by row, as a batch of pairs with both their sets would take memory in step with the texts.
+    paired = pairs.join(full.toDF("a", "x"), "a").join(full.toDF("b", "y"), "b").where(_overlap("x", "y", percent)).select("a", "b")
     grouped = tiles(families.join(full, "doc_id"), "family", "doc_id", BLOCK).mapInPandas(
         _family_links(percent), "a long, b long")
     same = linkable.join(reps.selectExpr("same", "doc_id as rep"), "same").where("doc_id <> rep").selectExpr("rep as a", "doc_id as b")
