@@ -48,8 +48,9 @@ def test_parse_marks_corrupt_values(spark, odd_dir):
     assert got == expected
 
 
-def test_heavy_hitters_move_no_message_texts(spark, sf_dir):
-    plan = rc.heavy_hitter_symbols(tb.read_topic(spark, sf_dir))._jdf.queryExecution().optimizedPlan().toString()
+def test_heavy_hitters_move_no_message_texts(spark):
+    records = spark.createDataFrame([(0, 1, "A", '{"symbol": "A"}')], "partition int, offset long, key string, value string")
+    plan = rc.heavy_hitter_symbols(records)._jdf.queryExecution().optimizedPlan().toString()
     assert "first(symbol" in plan and "first(value" not in plan
 
 

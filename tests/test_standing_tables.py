@@ -82,3 +82,17 @@ def test_summary_does_not_depend_on_runs(spark, tmp_path):
     # The earlier part landed last in one of them, so its symbols were judged again.
     for root in (whole, split, turned):
         assert_same_rows(kinds(standing.alerts(spark, root)), at_once, rel=0.0)
+
+
+def test_an_append_makes_its_messages_once(spark, tmp_path):
+    made = spark.sparkContext.accumulator(0)
+
+    @F.udf("boolean")
+    def counted(frame_no):
+        made.add(1)
+        return frame_no >= 0
+
+    rows = [(k, 0, f"S{k % 3}", "{}") for k in range(20)]
+    messages = spark.createDataFrame(rows, "frame_no long, elem_index int, key string, value string").where(counted("frame_no"))
+    assert topic.append(messages, str(tmp_path / "topic"), 0)
+    assert made.value == 20

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -78,10 +79,14 @@ def append(messages: DataFrame, path: str, batch_id: int) -> bool:
         return False
     if batches and batch_id < max(batches):
         raise ValueError(f"batch {batch_id} comes after batch {max(batches)}")
-    numbered = with_offsets(messages.withColumn("partition", topic_partition(F.col("key"))),
-                            F.coalesce(F.floor(F.col("frame_no") / STRETCH), F.lit(-1)), ["frame_no", "elem_index"],
-                            next_offsets(spark, path))
-    return tb.write_batch(numbered.select("partition", "offset", *messages.columns, F.current_timestamp().alias("appended_at")), path, batch_id)
+    # Kept while they are counted and then numbered, so that the frames are parsed once.
+    placed = messages.withColumn("partition", topic_partition(F.col("key"))).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        numbered = with_offsets(placed, F.coalesce(F.floor(F.col("frame_no") / STRETCH), F.lit(-1)), ["frame_no", "elem_index"],
+                                next_offsets(spark, path))
+        return tb.write_batch(numbered.select("partition", "offset", *messages.columns, F.current_timestamp().alias("appended_at")), path, batch_id)
+    finally:
+        placed.unpersist()
 
 
 def republish(trades: DataFrame, path: str, partitions: int = 5) -> None:
