@@ -13,6 +13,8 @@ from tickflow.session import fresh_dir
 BLANKS = r"\x20\x09-\x0D"
 #: Links that one task joins by union-find, in about 200 MB.
 TASK_LINKS = 1_000_000
+#: Bytes of rows that Spark hands to a Python worker at once.
+BATCH_BYTES = 4 << 20
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -21,7 +23,12 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage, so a lost executor costs a reread and not a
     recomputation, and it lets later joins split skewed keys, which Spark
     only does for sides that are plain scans.
+
+    From then on the session hands rows to Python in batches of bounded size.
+    By default it counts rows only, and thousands of long texts at once take
+    hundreds of MB in the executor and again in its Python workers.
     """
+    df.sparkSession.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
     path = fresh_dir(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
