@@ -93,6 +93,24 @@ def test_runs_are_no_more_than_words():
     assert len(found) <= 39 + phrases.LONGEST and found["n"].sum() == len(x) - 1
 
 
+def test_pairs_that_are_rare_give_no_runs(spark, monkeypatch):
+    """Sixty words in random order: all are frequent, but of their pairs only one is."""
+    moved, begun = spark.sparkContext.accumulator(0), phrases._begun
+
+    def counted(least):
+        def rows(batches):
+            for batch in batches:
+                moved.add(batch.num_rows)
+                yield from begun(least)([batch])
+        return rows
+
+    monkeypatch.setattr(phrases, "_begun", counted)
+    words = [f"w{k}" for k in np.random.default_rng(4).integers(0, 60, 6000)]
+    rows = [(1, " ".join(words), None, "", "", 1), (2, "w1 w2. " * 50, None, "", "", 1)]
+    found = phrases.collocations(spark.createDataFrame(rows, SCHEMA), least=30).collect()
+    assert [r.phrase for r in found] == ["w1 w2"] and 0 < moved.value < 10
+
+
 def test_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).isEmpty()
     assert phrases.collocations(spark.createDataFrame([(1, "one two", None, "", "", 1)], SCHEMA)).isEmpty()

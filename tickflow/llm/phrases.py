@@ -1,23 +1,29 @@
 """Phrase collocations: word pairs to five-word phrases that occur together far more often than by chance.
 
 Texts are gathered into shards of one language, in which words are numbers.
-Every place where two frequent words stand side by side gives a run: these two
-and up to three frequent words that follow.  A part of a frequent phrase is
-frequent itself, so every occurrence of a frequent phrase begins one run.
-Equal runs of a shard are counted together, and all runs that begin with the
-same two words meet in one task, in order, where the phrases are counted.  So
-at most one row for each word of the texts is moved, and it is moved once.
+Pairs of frequent words are counted first, and a bitmap of fixed size marks
+those that are frequent.  Every place where a marked pair stands gives a run:
+these two words and up to three that follow, as long as the pairs are marked.
+A part of a frequent phrase is frequent itself, so every occurrence of a
+frequent phrase begins one run; pairs that are marked by chance add runs, but
+change no count.  Equal runs of a shard are counted together, and all runs that
+begin with the same two words meet in one task, in order, where the phrases are
+counted.  So most places in the texts move only a pair, once for each shard.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickflow.llm.common import stored
+from tickflow.llm.minhash import mix
 
 #: Least number of occurrences of a phrase, and most words in it.
 LEAST, LONGEST = 100, 5
@@ -29,6 +35,8 @@ SHARD = 1 << 21
 ROWS = 1 << 16
 #: Lanes in which numbers are given to frequent words; each has room for 33 million.
 LANES = 64
+#: Bits that mark the frequent pairs, as a power of two: 8 MB; beyond some 50 million pairs most others pass too.
+MARK_BITS = 26
 RUN = "pair long, middle long, last long, n long"
 #: Small letters for A-Z, and one mark for everything that ends a piece.
 _LETTERS = bytes(ord(".") if c in b".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -81,23 +89,60 @@ def _sharded(batches):
         made += 1
 
 
-def _runs(batches):
-    """Runs of two to five frequent words, with the number ``n`` of places where each begins in its shard.
-
-    ``pair`` holds the first two words, ``middle`` the next two and ``last``
-    the fifth; 0 stands where a run has no more words.
-    """
+def _numbered(batches):
+    """The text of every shard as numbers of frequent words, 0 for all else, with a few more at its end."""
     for batch in batches:
         for row in range(batch.num_rows):
             text = unpacked(batch.column("text")[row].as_py())
             here, ids = (batch.column(c)[row].values.to_numpy() for c in ("places", "ids"))
             number = np.zeros(int(max(text.max(), here.max())) + 1, "i8")
             number[here] = ids
-            x = np.append(number[text], np.zeros(LONGEST, "i8"))
-            at = np.flatnonzero((x[:-1] > 0) & (x[1:] > 0))
-            third = x[at + 2]
-            fourth = x[at + 3] * (third > 0)
-            run = [x[at] << 32 | x[at + 1], third << 32 | fourth, x[at + 4] * (fourth > 0)]
+            yield np.append(number[text], np.zeros(LONGEST, "i8"))
+
+
+def _pairs(batches):
+    """Pairs of frequent words, with the number ``n`` of places where each stands in its shard."""
+    for x in _numbered(batches):
+        at = np.flatnonzero((x[:-1] > 0) & (x[1:] > 0))
+        pairs, n = np.unique(x[at] << 32 | x[at + 1], return_counts=True)
+        for start in range(0, len(pairs), ROWS):
+            yield pa.RecordBatch.from_arrays([pa.array(c[start:start + ROWS]) for c in (pairs, n)], ["pair", "n"])
+
+
+def _mark(pairs: np.ndarray) -> np.ndarray:
+    """Places of pairs in the bitmap."""
+    return (mix(pairs.astype("u8")) >> np.uint64(64 - MARK_BITS)).astype("i8")
+
+
+def _marked(pairs: DataFrame) -> np.ndarray:
+    """Bitmap of ``pairs``, whose size does not depend on them."""
+    place = F.pandas_udf(lambda pair: pd.Series(_mark(pair.to_numpy())), "long")("pair")
+    parts = (pairs.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit(0x7FFF))).alias("marks")).toArrow())
+    marks = np.zeros((1 << MARK_BITS - 15, 1 << 12), "u1")
+    for part, own in zip(parts["part"].to_pylist(), parts["marks"]):
+        marks[part] = np.frombuffer(own.as_buffer(), "u1")
+    return marks.ravel()
+
+
+def _runs(batches, marks: np.ndarray | None = None):
+    """Runs of two to five frequent words, with the number ``n`` of places where each begins in its shard.
+
+    ``pair`` holds the first two words, ``middle`` the next two and ``last``
+    the fifth; 0 stands where a run has no more words.  With ``marks``, a run
+    goes on only while its pairs are marked.
+    """
+    for x in _numbered(batches):
+        joined = (x[:-1] > 0) & (x[1:] > 0)
+        if marks is not None:
+            at = np.flatnonzero(joined)
+            place = _mark(x[at] << 32 | x[at + 1])
+            joined[at] = marks[place >> 3] >> (place & 7).astype("u1") & 1
+        at = np.flatnonzero(joined)
+        if len(at):
+            third = x[at + 2] * joined[at + 1]
+            fourth = x[at + 3] * ((third > 0) & joined[at + 2])
+            run = [x[at] << 32 | x[at + 1], third << 32 | fourth, x[at + 4] * ((fourth > 0) & joined[at + 3])]
             order = np.lexsort(run[::-1])
             run = [column[order] for column in run]
             starts = np.flatnonzero(np.append(True, np.logical_or.reduce([c[1:] != c[:-1] for c in run]))[:len(order)])
@@ -158,7 +203,9 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
     own = (words.select("shard", "place", "id").join(known.select("id", "number"), "id").groupBy("shard")
            .agg(F.collect_list(F.struct("place", "number")).alias("w")).selectExpr("shard", "w.place as places", "w.number as ids"))
     tasks = (totals.agg(F.sum("n")).first()[0] or 0) // SHARD + 1
-    runs = shards.select("shard", "text").join(own, "shard").mapInArrow(_runs, RUN)
+    numbered = stored(shards.select("shard", "text").join(own, "shard"), "numbered")
+    pairs = numbered.mapInArrow(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    runs = numbered.mapInArrow(partial(_runs, marks=_marked(pairs)), RUN)
     begun = runs.repartition(tasks, "pair").sortWithinPartitions("pair", "middle", "last").mapInArrow(_begun(least), RUN)
     phrases = stored(begun.groupBy("pair", "middle", "last").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "phrases")
 
