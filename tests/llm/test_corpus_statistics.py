@@ -111,6 +111,24 @@ def test_pairs_that_are_rare_give_no_runs(spark, monkeypatch):
     assert [r.phrase for r in found] == ["w1 w2"] and 0 < moved.value < 10
 
 
+def test_triples_that_are_rare_lengthen_no_runs(spark, monkeypatch):
+    """Twelve words in random order: all their pairs are frequent, but of their triples only one is."""
+    moved, begun = spark.sparkContext.accumulator(0), phrases._begun
+
+    def counted(least):
+        def rows(batches):
+            for batch in batches:
+                moved.add(batch.num_rows)
+                yield from begun(least)([batch])
+        return rows
+
+    monkeypatch.setattr(phrases, "_begun", counted)
+    words = [f"w{k}" for k in np.random.default_rng(4).integers(0, 12, 12_000)]
+    rows = [(1, " ".join(words), None, "", "", 1), (2, "w1 w2 w3. " * 50, None, "", "", 1)]
+    found = phrases.collocations(spark.createDataFrame(rows, SCHEMA).coalesce(1), least=40).collect()
+    assert [r.phrase for r in found if r.phrase.count(" ") > 1] == ["w1 w2 w3"] and 144 <= moved.value < 160
+
+
 def test_no_phrases(spark):
     assert phrases.collocations(spark.createDataFrame([], SCHEMA)).isEmpty()
     assert phrases.collocations(spark.createDataFrame([(1, "one two", None, "", "", 1)], SCHEMA)).isEmpty()

@@ -2,11 +2,12 @@
 
 Texts are gathered into shards of one language, in which words are numbers.
 Pairs of frequent words are counted first, and a bitmap of fixed size marks
-those that are frequent.  Every place where a marked pair stands gives a run:
-these two words and up to three that follow, as long as the pairs are marked.
-A part of a frequent phrase is frequent itself, so every occurrence of a
-frequent phrase begins one run; pairs that are marked by chance add runs, but
-change no count.  Equal runs of a shard are counted together, and all runs that
+those that are frequent.  Triples of marked pairs are then tallied by hash, and
+a second bitmap marks those that may be frequent.  Every place where a marked
+triple stands gives a run: these three words and up to two that follow, as long
+as the triples are marked.  A part of a frequent phrase is frequent itself, so
+every longer frequent phrase begins one run wherever it stands; what is marked
+by chance adds runs or lengthens them, but changes no count.  Equal runs of a task's shards are counted together, and all runs that
 begin with the same two words meet in one task, in order, where the phrases are
 counted.  So most places in the texts move only a pair, once for each shard.
 """
@@ -37,6 +38,8 @@ ROWS = 1 << 16
 LANES = 64
 #: Bits that mark the frequent pairs, as a power of two: 8 MB; beyond some 50 million pairs most others pass too.
 MARK_BITS = 26
+#: Bits of a bitmap that one row holds.
+PART = 1 << 15
 RUN = "pair long, middle long, last long, n long"
 #: Small letters for A-Z, and one mark for everything that ends a piece.
 _LETTERS = bytes(ord(".") if c in b".,;:!?\n\v\f\r" else c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -109,52 +112,120 @@ def _pairs(batches):
             yield pa.RecordBatch.from_arrays([pa.array(c[start:start + ROWS]) for c in (pairs, n)], ["pair", "n"])
 
 
-def _mark(pairs: np.ndarray) -> np.ndarray:
-    """Places of pairs in the bitmap."""
-    return (mix(pairs.astype("u8")) >> np.uint64(64 - MARK_BITS)).astype("i8")
+def _mark(keys: np.ndarray) -> np.ndarray:
+    """Places of 64-bit keys in a bitmap."""
+    return (mix(keys.astype("u8")) >> np.uint64(64 - MARK_BITS)).astype("i8")
 
 
-def _marked(pairs: DataFrame) -> np.ndarray:
-    """Bitmap of ``pairs``, whose size does not depend on them."""
-    place = F.pandas_udf(lambda pair: pd.Series(_mark(pair.to_numpy())), "long")("pair")
-    parts = (pairs.select(place.alias("place")).groupBy(F.shiftright("place", 15).alias("part"))
-             .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit(0x7FFF))).alias("marks")).toArrow())
-    marks = np.zeros((1 << MARK_BITS - 15, 1 << 12), "u1")
+def _has(marks: np.ndarray, place: np.ndarray) -> np.ndarray:
+    return marks[place >> 3] >> (place & 7).astype("u1") & 1
+
+
+def _bitmap(parts: DataFrame) -> np.ndarray:
+    """Put a bitmap together from the ``marks`` of each ``part``; its size does not depend on the texts."""
+    parts = parts.toArrow()
+    marks = np.zeros(((1 << MARK_BITS) // PART, PART // 8), "u1")
     for part, own in zip(parts["part"].to_pylist(), parts["marks"]):
         marks[part] = np.frombuffer(own.as_buffer(), "u1")
     return marks.ravel()
 
 
-def _runs(batches, marks: np.ndarray | None = None):
-    """Runs of two to five frequent words, with the number ``n`` of places where each begins in its shard.
+def _marked(pairs: DataFrame) -> np.ndarray:
+    """Bitmap of ``pairs``."""
+    place = F.pandas_udf(lambda pair: pd.Series(_mark(pair.to_numpy())), "long")("pair")
+    return _bitmap(pairs.select(place.alias("place")).groupBy(F.floor(F.col("place") / PART).alias("part"))
+                   .agg(F.bitmap_construct_agg(F.col("place").bitwiseAND(F.lit(PART - 1))).alias("marks")))
+
+
+def _joined(x: np.ndarray, marks: np.ndarray | None) -> np.ndarray:
+    """Where two frequent words stand together and, with ``marks``, their pair is marked."""
+    joined = (x[:-1] > 0) & (x[1:] > 0)
+    if marks is not None:
+        at = np.flatnonzero(joined)
+        joined[at] = _has(marks, _mark(x[at] << 32 | x[at + 1]))
+    return joined
+
+
+def _triple_mark(x: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Places in a bitmap of the triples that begin ``at`` these words."""
+    return _mark(mix((x[at] << 32 | x[at + 1]).astype("u8")) ^ x[at + 2].astype("u8"))
+
+
+def _tallies(batches, marks: np.ndarray, enough: int):
+    """Tally the triples of marked pairs by their place in a bitmap, up to ``enough``.
+
+    Triples that share a place are tallied together, so none gets less than its own number.
+    """
+    tally = np.zeros(1 << MARK_BITS, "u1")
+    for x in _numbered(batches):
+        joined = _joined(x, marks)
+        places, n = np.unique(_triple_mark(x, np.flatnonzero(joined[:-1] & joined[1:])), return_counts=True)
+        tally[places] = np.minimum(tally[places] + n, enough)
+    tally = tally.reshape(-1, PART)
+    parts = np.flatnonzero(tally.any(axis=1))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(parts, pa.int64()), pa.array([pa.compress(tally[k], codec="zstd", asbytes=True) for k in parts], pa.binary())], ["part", "tally"])
+
+
+def _marked_triples(numbered: DataFrame, marks: np.ndarray, least: int) -> np.ndarray:
+    """Bitmap of all triples that occur ``least`` times, and of a few that share a place with others."""
+    enough = min(least, 255)  # a tally is one byte
+
+    def summed(rows: pa.Table) -> pa.Table:
+        total = np.zeros(PART, "i8")
+        for tally in rows["tally"]:
+            total += np.frombuffer(pa.decompress(tally.as_py(), PART, codec="zstd"), "u1")
+        return pa.table({"part": rows["part"][:1], "marks": pa.array([np.packbits(total >= enough, bitorder="little").tobytes()], pa.binary())})
+
+    tallies = numbered.mapInArrow(partial(_tallies, marks=marks, enough=enough), "part long, tally binary")
+    return _bitmap(tallies.groupBy("part").applyInArrow(summed, "part long, marks binary"))
+
+
+def _counted(run: list[np.ndarray]) -> list[np.ndarray]:
+    """Sort runs, and add up the last column where all others are equal."""
+    order = np.lexsort(run[-2::-1])
+    *run, n = (column[order] for column in run)
+    starts = np.flatnonzero(np.append(True, np.logical_or.reduce([c[1:] != c[:-1] for c in run])))
+    return [*(c[starts] for c in run), np.add.reduceat(n, starts)]
+
+
+def _runs(batches, marks: np.ndarray | None = None, triples: np.ndarray | None = None):
+    """Runs of two to five frequent words, with the number ``n`` of places where each begins in the task's shards.
 
     ``pair`` holds the first two words, ``middle`` the next two and ``last``
-    the fifth; 0 stands where a run has no more words.  With ``marks``, a run
-    goes on only while its pairs are marked.
+    the fifth; 0 stands where a run has no more words.  With ``marks`` and
+    ``triples``, a run has three words at least, and goes on only while its
+    pairs and triples are marked.
     """
+    def rows():
+        found = pa.RecordBatch.from_arrays([pa.array(c) for c in _counted([np.concatenate(c) for c in zip(*held)])], ["pair", "middle", "last", "n"])
+        for start in range(0, found.num_rows, ROWS):
+            yield found.slice(start, ROWS)
+
+    held = []
     for x in _numbered(batches):
-        joined = (x[:-1] > 0) & (x[1:] > 0)
-        if marks is not None:
-            at = np.flatnonzero(joined)
-            place = _mark(x[at] << 32 | x[at + 1])
-            joined[at] = marks[place >> 3] >> (place & 7).astype("u1") & 1
-        at = np.flatnonzero(joined)
+        joined = _joined(x, marks)
+        longer = joined[:-1] & joined[1:]
+        if triples is not None:
+            at = np.flatnonzero(longer)
+            longer[at] = _has(triples, _triple_mark(x, at))
+        at = np.flatnonzero(joined if triples is None else longer)
         if len(at):
-            third = x[at + 2] * joined[at + 1]
-            fourth = x[at + 3] * ((third > 0) & joined[at + 2])
-            run = [x[at] << 32 | x[at + 1], third << 32 | fourth, x[at + 4] * ((fourth > 0) & joined[at + 3])]
-            order = np.lexsort(run[::-1])
-            run = [column[order] for column in run]
-            starts = np.flatnonzero(np.append(True, np.logical_or.reduce([c[1:] != c[:-1] for c in run]))[:len(order)])
-            found = pa.RecordBatch.from_arrays(
-                [*(pa.array(c[starts]) for c in run), pa.array(np.diff(np.append(starts, len(order))))], ["pair", "middle", "last", "n"])
-            for start in range(0, found.num_rows, ROWS):
-                yield found.slice(start, ROWS)
+            third = x[at + 2] * longer[at]
+            fourth = x[at + 3] * ((third > 0) & longer[at + 1])
+            last = x[at + 4] * ((fourth > 0) & longer[at + 2])
+            held.append(_counted([x[at] << 32 | x[at + 1], third << 32 | fourth, last, np.ones(len(at), "i8")]))
+        if sum(len(run[0]) for run in held) >= SHARD:
+            yield from rows()
+            held = []
+    if held:
+        yield from rows()
 
 
 def _begun(least: int):
     """Count the phrases that sorted runs begin with, and keep those that occur ``least`` times.
 
+    Pairs come counted, as runs of two words; longer runs add nothing to them.
     A phrase at an end of a batch may go on in another one, so it is kept with any count.
     """
     def begun(batches):
@@ -162,16 +233,16 @@ def _begun(least: int):
             if not batch.num_rows:
                 continue
             pair, middle, last, n = (c.to_numpy() for c in batch.columns)
+            yield batch.filter(pa.array(middle == 0))
             changed, none = np.zeros(len(n) - 1, bool), np.zeros(len(n), "i8")
-            for phrase in ([pair, none, none], [pair, middle >> 32 << 32, none], [pair, middle, none], [pair, middle, last]):
+            for phrase, end in (([pair, middle >> 32 << 32, none], middle), ([pair, middle, none], middle & 0xFFFFFFFF), ([pair, middle, last], last)):
                 for column in phrase:
                     changed |= column[1:] != column[:-1]
                 starts = np.append(0, np.flatnonzero(changed) + 1)
                 counts = np.add.reduceat(n, starts)
                 keep = counts >= least
                 keep[[0, -1]] = True
-                if phrase[1] is not none:  # only runs that are long enough
-                    keep &= (last if phrase[2] is last else middle & 0xFFFFFFFF if phrase[1] is middle else middle)[starts] > 0
+                keep &= end[starts] > 0  # only runs that are long enough
                 yield pa.RecordBatch.from_arrays([*(pa.array(c[starts[keep]]) for c in phrase), pa.array(counts[keep])], batch.schema.names)
     return begun
 
@@ -204,8 +275,10 @@ def frequent_phrases(docs: DataFrame, text_col: str = "text", lang_col: str = "l
            .agg(F.collect_list(F.struct("place", "number")).alias("w")).selectExpr("shard", "w.place as places", "w.number as ids"))
     tasks = (totals.agg(F.sum("n")).first()[0] or 0) // SHARD + 1
     numbered = stored(shards.select("shard", "text").join(own, "shard"), "numbered")
-    pairs = numbered.mapInArrow(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    runs = numbered.mapInArrow(partial(_runs, marks=_marked(pairs)), RUN)
+    pairs = stored(numbered.mapInArrow(_pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).where(F.col("n") >= least), "pairs")
+    marks = _marked(pairs)
+    runs = numbered.mapInArrow(partial(_runs, marks=marks, triples=_marked_triples(numbered, marks, least)), RUN)
+    runs = runs.union(pairs.selectExpr("pair", "0L", "0L", "n"))
     begun = runs.repartition(tasks, "pair").sortWithinPartitions("pair", "middle", "last").mapInArrow(_begun(least), RUN)
     phrases = stored(begun.groupBy("pair", "middle", "last").agg(F.sum("n").alias("f")).where(F.col("f") >= least), "phrases")
 
