@@ -1,20 +1,21 @@
-"""Byte-level BPE over a corpus: every distinct word is encoded once, wherever it stands.
+"""Byte-level BPE over a corpus: frequent words are encoded once, wherever they stand.
 
-Splitting yields each text's words with their positions.  The distinct words
-are counted and encoded once each.  A bounded number of the most frequent ones
-goes to every task, which spares the hot words a shuffle; all others are
-joined back by word.  Each text is then put together by position and decoded
-through the table of token bytes.
+The words of all texts are counted.  A bounded number of the most frequent ones
+is encoded once, and goes to every task.  There the texts are split again; the
+few words that are not among these are encoded on the spot, which costs less
+than to move them to their ids and back.  So no text leaves its task.  The ids
+are decoded through the table of token bytes.
 """
 
 from __future__ import annotations
 
 import base64
 import heapq
+import itertools
 import os
-import zlib
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -27,12 +28,10 @@ _WS = r"\t-\r\x20\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205
 #: The vocabulary's split pattern.
 SPLIT = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+"
          rf"| ?[^{_WS}\p{{L}}\p{{N}}]+|[{_WS}]+(?![^{_WS}])|[{_WS}]+")
-#: Most words that every task holds, in about 30 MB; all others are joined.
+#: Most words that every task holds, in about 30 MB; all others are encoded where they stand.
 HEAD_WORDS = 1_000_000
 #: Most bytes of these words and their ids, and the longest of them in bytes.
 HEAD_BYTES, LONG_WORD = 1 << 26, 64
-#: Position of the row that carries a text's frame of frequent words; it sorts after all positions.
-_FRAME = 2**31 - 1
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -93,20 +92,37 @@ def unpacked(data: bytes) -> np.ndarray:
     return np.add.reduceat((sevens & 127) << 7 * places, lasts - sizes + 1) if len(lasts) else lasts
 
 
+def _cut(data: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """The bytes of ``data`` between each of ``ends`` and the next."""
+    return pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer(ends.astype("i4")), pa.py_buffer(data)])
+
+
 def pretokens(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(SPLIT), F.lit(0))
 
 
-def encode_vocabulary(texts: DataFrame, text_col: str, ranks) -> DataFrame:
-    """Every distinct word with its count ``n`` and its ids as little-endian 32-bit integers."""
+def encode_vocabulary(texts: DataFrame, text_col: str, ranks, head_words: int) -> DataFrame:
+    """The most frequent words, at most ``head_words``, with their number of tokens ``size`` and packed ``ids``."""
     def encoded(batches):
         table = ranks.value
         for batch in batches:
-            ids = [np.array(encode_word(w.encode(), table), "<u4").tobytes() for w in batch["word"]]
-            yield batch.assign(ids=ids)
+            ids = [np.array(encode_word(w.encode(), table)) for w in batch["word"]]
+            yield pd.DataFrame({"word": batch["word"], "size": [len(i) for i in ids], "ids": [packed(i) for i in ids]})
 
     words = texts.select(F.explode(pretokens(F.col(text_col))).alias("word")).groupBy("word").agg(F.count("*").alias("n"))
-    return stored(words.mapInPandas(encoded, "word string, n long, ids binary"), "vocabulary")
+    # Long words, and words that stand only once, are encoded where they stand.
+    words = stored(words.where((F.col("n") > 1) & (F.octet_length("word") <= LONG_WORD)), "vocabulary")
+    # Words are counted by size of their count, so that the head holds whole classes and stays within its bounds.
+    size = F.floor(F.log2(F.col("n").cast("double")) * 16).cast("int")
+    classes = words.groupBy(size.alias("size")).agg(F.count(F.lit(1)).alias("words"), F.sum(F.octet_length("word")).alias("bytes"))
+    left, room, cut = head_words, HEAD_BYTES, None
+    for row in classes.orderBy(F.desc("size")).collect():
+        left, room = left - row["words"], room - 5 * row["bytes"]  # a byte gives at most one id of four bytes
+        if min(left, room) < 0:
+            break
+        cut = row["size"]
+    head = words.where(size >= cut if cut is not None else F.lit(False))
+    return head.select("word").mapInPandas(encoded, "word string, size int, ids binary")
 
 
 def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -122,61 +138,12 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
     table = load_ranks(rank_path)
     ranks = spark.sparkContext.broadcast(table)
     texts = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-    texts = texts.withColumn("key", F.xxhash64("text"))
-    vocabulary = encode_vocabulary(texts, "text", ranks)
-
-    # Words are counted by size of their count, so that the head holds whole classes and stays within its bounds.
-    size = F.floor(F.log2(F.col("n").cast("double")) * 16).cast("int")
-    short = F.octet_length("word") <= LONG_WORD
-    classes = vocabulary.where(short).groupBy(size.alias("size")).agg(
-        F.count(F.lit(1)).alias("words"), F.sum(F.octet_length("word") + F.octet_length("ids")).alias("bytes"))
-    left, room, cut = head_words, HEAD_BYTES, None
-    for row in classes.orderBy(F.desc("size")).collect():
-        left, room = left - row["words"], room - row["bytes"]
-        if min(left, room) < 0:
-            break
-        cut = row["size"]
-    in_head = short & (size >= cut) if cut is not None else F.lit(False)
-    # Frequent words come first, so that most places are small numbers, which take a byte or two.
-    top = vocabulary.where(in_head).toArrow().sort_by([("n", "descending"), ("word", "ascending")]).combine_chunks()
-    sizes = pc.binary_length(top["ids"]).to_numpy().astype("int64") // 4
+    top = encode_vocabulary(texts, "text", ranks, head_words).toArrow().combine_chunks()
     head = spark.sparkContext.broadcast((
-        pa.array(top["word"].to_pylist(), pa.string()), np.frombuffer(b"".join(top["ids"].to_pylist()), "<u4"),
-        np.concatenate([[0], np.cumsum(sizes)]).astype("int64")))
+        pa.array(top["word"].to_pylist(), pa.string()), unpacked(b"".join(top["ids"].to_pylist())).astype("<u4"),
+        np.concatenate([[0], np.cumsum(top["size"].to_numpy())]).astype("int64")))
     del top
 
-    def coded(batch):
-        """The batch's words in one array, their places in the head (-1: not there) and the texts' bounds."""
-        words = batch.column("words")
-        flat = words.flatten()
-        codes = pc.fill_null(pc.index_in(flat, value_set=head.value[0]), -1).to_numpy(zero_copy_only=False)
-        return flat, codes, np.concatenate([[0], np.cumsum(pc.list_value_length(words).to_numpy(zero_copy_only=False))]).astype(int)
-
-    def rare_words(batches):
-        for batch in batches:
-            flat, codes, ends = coded(batch)
-            places = np.flatnonzero(codes < 0)
-            rows = np.searchsorted(ends, places, side="right") - 1
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id").take(pa.array(rows)), batch.column("key").take(pa.array(rows)),
-                 pa.array(places - ends[rows], pa.int32()), flat.take(pa.array(places))], ["id", "key", "pos", "word"])
-
-    def frames(batches):
-        for batch in batches:
-            _, codes, ends = coded(batch)
-            blobs = [zlib.compress(packed(codes[a:b] + 1), 1)
-                     for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), batch.column("key"), pa.array([_FRAME] * len(blobs), pa.int32()),
-                 pa.array(blobs, pa.binary())], ["id", "key", "pos", "ids"])
-
-    id_type = texts.schema["id"].dataType.simpleString()
-    split = texts.select("id", "key", pretokens(F.col("text")).alias("words"))
-    framed = split.mapInArrow(frames, f"id {id_type}, key long, pos int, ids binary")
-    rare = (split.mapInArrow(rare_words, f"id {id_type}, key long, pos int, word string")
-            .join(vocabulary.where(~in_head).select("word", "ids"), "word")
-            .select("id", "key", "pos", "ids"))
-
     token_bytes = sorted(table, key=table.get)
     slots = np.array(sorted(table.values()))
     sizes = np.zeros(int(slots[-1]) + 1, "int64")
@@ -184,42 +151,37 @@ def encode(docs: DataFrame, rank_path: str, id_col: str = "doc_id", text_col: st
     tokens = spark.sparkContext.broadcast((
         np.frombuffer(b"".join(token_bytes), "u1"), np.concatenate([[0], np.cumsum(sizes)])))
 
-    def assembled(batches):
-        _, head_ids, head_ends = head.value
-        found: dict[int, bytes] = {}
-        current = None
+    def encoded(batches):
+        known, head_ids, head_ends = head.value
         for batch in batches:
-            out: list[tuple] = []
-            for key, pos, ids, own in zip(*(batch.column(c).to_pylist() for c in ("key", "pos", "ids", "id"))):
-                if (own, key) != current:
-                    current, found = (own, key), {}
-                if pos != _FRAME:
-                    found[pos] = ids
-                    continue
-                codes = unpacked(zlib.decompress(ids)) - 1
-                holes = np.flatnonzero(codes < 0)
-                parts = [found[i] for i in holes.tolist()]
-                # The text's own rare words follow the frequent ones in the table to gather from.
-                rare_ids = np.frombuffer(b"".join(parts), "<u4")
-                lengths = np.array([len(p) // 4 for p in parts], "int64")
-                starts, counts = head_ends[codes], head_ends[codes + 1] - head_ends[codes]
-                counts[holes] = lengths
-                ends = np.cumsum(counts)
-                result = np.empty(int(ends[-1]) if len(ends) else 0, "<u4")
-                is_rare = np.zeros(len(codes), bool)
-                is_rare[holes] = True
-                at_rare = np.repeat(is_rare, counts)
-                result[at_rare] = rare_ids
-                result[~at_rare] = gather(head_ids, head_ends, codes[~is_rare])
-                out.append((own, result.tobytes(), gather(*tokens.value, result.astype("int64")).tobytes()))
-            if out:
-                ids_type = batch.schema.field("id").type
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out), (ids_type, pa.binary(), pa.binary()))],
-                    ["id", "ids", "decoded"])
-
-    return (framed.union(rare).repartition("id", "key").sortWithinPartitions("id", "key", "pos")
-            .mapInArrow(assembled, f"id {id_type}, ids binary, decoded binary")
+            words = batch.column("words")
+            flat = words.flatten()
+            codes = pc.fill_null(pc.index_in(flat, value_set=known), -1).to_numpy(zero_copy_only=False).astype("int64")
+            # The batch's own words follow the frequent ones.
+            is_rare = codes < 0
+            own = flat.filter(pa.array(is_rare)).dictionary_encode()
+            own_ids = [encode_word(w.encode(), ranks.value) for w in own.dictionary.to_pylist()]
+            own_ends = np.cumsum([0, *map(len, own_ids)])
+            own_ids = np.fromiter(itertools.chain.from_iterable(own_ids), "<u4", own_ends[-1])
+            rare = own.indices.to_numpy()
+            counts = np.empty(len(codes), "int64")
+            counts[~is_rare] = np.diff(head_ends)[codes[~is_rare]]
+            counts[is_rare] = np.diff(own_ends)[rare]
+            at_rare = np.repeat(is_rare, counts)
+            ids = np.empty(len(at_rare), "<u4")
+            ids[~at_rare] = gather(head_ids, head_ends, codes[~is_rare])
+            ids[at_rare] = gather(own_ids, own_ends, rare)
+            # Where each text ends, in words, in ids and in bytes.
+            ends = np.cumsum([0, *pc.list_value_length(words).to_pylist()])
+            ends = np.append(0, np.cumsum(counts))[ends]
+            token_text, token_ends = tokens.value
+            bytes_at = np.append(0, np.cumsum(np.diff(token_ends)[ids]))[ends]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), _cut(ids, 4 * ends), _cut(gather(token_text, token_ends, ids), bytes_at)], ["id", "ids", "decoded"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    return (texts.select("id", pretokens(F.col("text")).alias("words"))
+            .mapInArrow(encoded, f"id {id_type}, ids binary, decoded binary")
             .withColumnRenamed("id", id_col))
 
 
